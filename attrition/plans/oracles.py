@@ -1,0 +1,20 @@
+"""DuckDB SQL stating the result of the jobs whose output SQL can express.
+
+Each statement runs over the raw tables registered as views under their own
+names.  The tests compare every job with its statement.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+HERE = Path(__file__).parent
+
+
+def read_sql(name: str) -> str:
+    return (HERE / f"{name}.sql").read_text()
+
+
+def oracle_queries() -> dict[str, str]:
+    """Query name to SQL, for every ``<name>.sql`` beside the jobs."""
+    return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}

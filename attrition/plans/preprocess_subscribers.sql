@@ -1,0 +1,30 @@
+-- One row per subscriber record: exact-'yes' flags, usage per listed call type, numeric nulls and NaN to 0.
+WITH usage AS (
+  SELECT User_id,
+         sum(CASE WHEN Call_type = 'Day' THEN Duration END) AS Day_Mins,
+         count(CASE WHEN Call_type = 'Day' THEN Duration END) AS Day_Calls,
+         sum(CASE WHEN Call_type = 'Eve' THEN Duration END) AS Eve_Mins,
+         count(CASE WHEN Call_type = 'Eve' THEN Duration END) AS Eve_Calls,
+         sum(CASE WHEN Call_type = 'Night' THEN Duration END) AS Night_Mins,
+         count(CASE WHEN Call_type = 'Night' THEN Duration END) AS Night_Calls,
+         sum(CASE WHEN Call_type = 'Intl' THEN Duration END) AS Intl_Mins,
+         count(CASE WHEN Call_type = 'Intl' THEN Duration END) AS Intl_Calls
+  FROM call_records GROUP BY User_id
+)
+SELECT s.User_id AS User_id,
+       s.State AS State,
+       coalesce(s.Area_Code, 0) AS Area_Code,
+       CASE WHEN s.Intl_Plan = 'yes' THEN 1 ELSE 0 END AS Intl_Plan,
+       CASE WHEN s.VMail_Plan = 'yes' THEN 1 ELSE 0 END AS VMail_Plan,
+       coalesce(s.VMail_Message, 0) AS VMail_Message,
+       coalesce(s.CustServ_Calls, 0) AS CustServ_Calls,
+       CASE WHEN s.Churn = 'yes' THEN 1 ELSE 0 END AS Churn,
+       CASE WHEN isnan(u.Day_Mins) OR u.Day_Mins IS NULL THEN 0.0 ELSE u.Day_Mins END AS Day_Mins,
+       CAST(coalesce(u.Day_Calls, 0) AS BIGINT) AS Day_Calls,
+       CASE WHEN isnan(u.Eve_Mins) OR u.Eve_Mins IS NULL THEN 0.0 ELSE u.Eve_Mins END AS Eve_Mins,
+       CAST(coalesce(u.Eve_Calls, 0) AS BIGINT) AS Eve_Calls,
+       CASE WHEN isnan(u.Night_Mins) OR u.Night_Mins IS NULL THEN 0.0 ELSE u.Night_Mins END AS Night_Mins,
+       CAST(coalesce(u.Night_Calls, 0) AS BIGINT) AS Night_Calls,
+       CASE WHEN isnan(u.Intl_Mins) OR u.Intl_Mins IS NULL THEN 0.0 ELSE u.Intl_Mins END AS Intl_Mins,
+       CAST(coalesce(u.Intl_Calls, 0) AS BIGINT) AS Intl_Calls
+FROM subscribers s LEFT JOIN usage u ON s.User_id = u.User_id
