@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from attrition.operators import encode, profile, usage
 from attrition.plans import features as feat
 from attrition.session import job_folder
 from attrition.sources import tables
@@ -33,3 +34,104 @@ def preprocess_subscribers(spark: SparkSession, data_dir: str, output: str | Non
     path = output or job_folder(spark, "preprocess_subscribers")
     write_parquet(preprocessed(spark, data_dir), path, compression="gzip")
     return spark.read.parquet(path)
+
+
+# Profiling of the raw and preprocessed tables.
+
+def usage_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calling user, minutes and calls for each listed call type, from call records alone."""
+    return usage.usage_pivot(tables.call_records(spark, data_dir), SUBSCRIBER_SPEC.call_types)
+
+
+def usage_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes and calls per call type (as written) and user."""
+    return usage.usage_by_type(tables.call_records(spark, data_dir))
+
+
+def usage_pivot_discovered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes and calls per user for every call type found in the data."""
+    return usage.usage_pivot_discovered(tables.call_records(spark, data_dir))
+
+
+def state_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriber records per state code as written, most frequent first."""
+    return profile.value_counts(tables.subscribers(spark, data_dir).select("State"), "State")
+
+
+def call_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call records per call type as written, most frequent first."""
+    return profile.value_counts(tables.call_records(spark, data_dir).select("Call_type"), "Call_type")
+
+
+def churn_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriber records per raw churn label, most frequent first."""
+    return profile.value_counts(tables.subscribers(spark, data_dir).select("Churn"), "Churn")
+
+
+def distinct_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct state codes as written: the vocabulary a discovered encoding would use."""
+    return profile.distinct_values(tables.subscribers(spark, data_dir), "State")
+
+
+def active_subscriber_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows that batch scoring scores: label 0, null and misspelt labels included."""
+    rows = encode.filter_active(feature_table(spark, data_dir), SUBSCRIBER_SPEC.label)
+    return profile.row_count(rows, "n_active")
+
+
+def duration_histogram_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density histogram of call durations per listed call type."""
+    values = profile.listed_durations(tables.call_records(spark, data_dir))
+    return profile.histogram_by_group(values, "Call_type")
+
+
+def duration_density_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian kernel density of call durations per listed call type, 100 grid points."""
+    values = profile.listed_durations(tables.call_records(spark, data_dir))
+    return profile.density_by_group(values, "Call_type")
+
+
+def duration_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 1st, 25th, 50th, 75th and 99th percentiles of duration per listed call type."""
+    values = profile.listed_durations(tables.call_records(spark, data_dir))
+    return profile.quantiles_by_group(values, "Call_type", [0.01, 0.25, 0.5, 0.75, 0.99])
+
+
+def state_churn_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state with at least one churner: all records and churned records."""
+    return profile.segment_churn_counts(tables.subscribers(spark, data_dir), "State", "Churn")
+
+
+def preview_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five subscriber records with the smallest User_id."""
+    return profile.preview(tables.subscribers(spark, data_dir), "User_id", 5)
+
+
+def one_hot_discovered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preprocessed rows with State and Area_Code replaced by one indicator per value found."""
+    return encode.one_hot_discovered(preprocessed(spark, data_dir), ["Area_Code", "State"])
+
+
+def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature row's 66 inputs packed into one positional array."""
+    return encode.assemble_features(feature_table(spark, data_dir), SUBSCRIBER_SPEC)
+
+
+def churn_rate_by_service_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per number of customer-service calls."""
+    return profile.churn_rate_by(preprocessed(spark, data_dir), ["CustServ_Calls"])
+
+
+def churn_rate_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per international and voicemail plan combination."""
+    return profile.churn_rate_by(preprocessed(spark, data_dir), ["Intl_Plan", "VMail_Plan"])
+
+
+def usage_by_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average usage of churned and active subscribers."""
+    return profile.mean_by(preprocessed(spark, data_dir), "Churn", SUBSCRIBER_SPEC.usage_columns)
+
+
+def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """n, mean, sample standard deviation, min and max of the 12 numeric inputs."""
+    return profile.summary(feature_table(spark, data_dir), SUBSCRIBER_SPEC.numeric_features)
