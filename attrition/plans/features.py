@@ -27,14 +27,16 @@ def preprocess_subscribers(subscribers: DataFrame, calls: DataFrame,
     return fill_missing(ordered, 0)
 
 
-def build_feature_table(preprocessed: DataFrame, spec: FeatureSpec = SUBSCRIBER_SPEC) -> DataFrame:
+def build_feature_table(preprocessed: DataFrame, spec: FeatureSpec = SUBSCRIBER_SPEC,
+                        extra: list[str] | None = None) -> DataFrame:
     """The model inputs in contract order, then the label and key: 68 columns.
 
     Area-code and state indicators come from exact comparisons in one
-    projection; an unknown or null value gives all zeros.
+    projection; an unknown or null value gives all zeros.  ``extra`` columns
+    of the preprocessed rows are carried after the key.
     """
     sep = spec.indicator_separator
     areas = [indicator(spec.area_column, a, f"{spec.area_column}{sep}{a}") for a in spec.area_codes]
     states = [indicator(spec.state_column, s, f"{spec.state_column}{sep}{s}") for s in spec.states]
     wide = preprocessed.select(*[F.col(c) for c in preprocessed.columns], *areas, *states)
-    return select_features(wide, spec)
+    return select_features(wide, spec, [spec.label, spec.key, *(extra or [])])

@@ -10,12 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from attrition.operators import encode, profile, usage
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from attrition.functions.trees import TreeModel, load_model
+from attrition.operators import encode, metrics, profile, scoring, usage
 from attrition.plans import features as feat
-from attrition.session import job_folder
+from attrition.session import job_folder, materialize
 from attrition.sources import tables
-from attrition.sources.sinks import write_parquet
-from attrition.spec import SUBSCRIBER_SPEC
+from attrition.sources.sinks import read_csv, write_csv, write_parquet
+from attrition.spec import DEFAULT_MODEL_ID, SUBSCRIBER_SPEC
+
+SCORES_SCHEMA = T.StructType([T.StructField("User_id", T.LongType()),
+                              T.StructField("Prob", T.DoubleType())])
 
 
 def preprocessed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,3 +142,168 @@ def usage_by_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """n, mean, sample standard deviation, min and max of the 12 numeric inputs."""
     return profile.summary(feature_table(spark, data_dir), SUBSCRIBER_SPEC.numeric_features)
+
+
+# Scoring with frozen tree-table models and evaluating the scores.
+
+def _model(spark: SparkSession, data_dir: str, model_id: int) -> TreeModel:
+    return load_model(tables.tree_nodes(spark, data_dir), model_id)
+
+
+def score_all_subscribers(spark: SparkSession, data_dir: str,
+                          model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """Every feature row scored by model ``model_id``: (User_id, label, Prob)."""
+    feats = feature_table(spark, data_dir).withColumnRenamed("Churn", "label")
+    return scoring.score(feats, _model(spark, data_dir, model_id), ["User_id", "label"])
+
+
+def evaluated_scores(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """Scored rows written to the checkpoint folder: the boundary between scoring and evaluating.
+
+    Used where evaluation derives new columns from the score and then filters
+    and groups by them: reading the scores from a checkpoint keeps the
+    compiled model out of those plans, so it is neither copied into several
+    operators nor run twice.
+    """
+    return materialize(score_all_subscribers(spark, data_dir, model_id), "scores")
+
+
+def threshold_predictions(spark: SparkSession, data_dir: str,
+                          model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """Scored rows with the predicted class at the 0.5 cut."""
+    return encode.threshold_label(score_all_subscribers(spark, data_dir, model_id), "Prob", 0.5)
+
+
+def active_scores(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID,
+                  keep: tuple[str, ...] = ("User_id",)) -> DataFrame:
+    """Active feature rows (label 0) scored by model ``model_id``."""
+    active = encode.filter_active(feature_table(spark, data_dir), "Churn")
+    return scoring.score(active, _model(spark, data_dir, model_id), list(keep))
+
+
+def batch_score_active(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID,
+                       output: str | None = None) -> DataFrame:
+    """Score active subscribers, write (User_id, Prob) as CSV with a header, return the written rows."""
+    path = output or job_folder(spark, "batch_score_active")
+    write_csv(active_scores(spark, data_dir, model_id), path)
+    return read_csv(spark, path, SCORES_SCHEMA)
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """Actual by predicted class counts at the 0.5 cut."""
+    return metrics.confusion_matrix(score_all_subscribers(spark, data_dir, model_id))
+
+
+def classification_metrics(spark: SparkSession, data_dir: str,
+                           model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """Accuracy, precision, recall and F1 at the 0.5 cut."""
+    return metrics.classification_metrics(score_all_subscribers(spark, data_dir, model_id))
+
+
+def classification_report(spark: SparkSession, data_dir: str,
+                          model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """Per-class precision, recall, F1 and support with accuracy and means."""
+    return metrics.classification_report(score_all_subscribers(spark, data_dir, model_id))
+
+
+def threshold_table(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """TP, FP, FN and TN at every distinct score."""
+    return (metrics.threshold_table(score_all_subscribers(spark, data_dir, model_id))
+            .select("threshold", "tp", "fp", "fn", "tn"))
+
+
+def roc_curve(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """ROC points at every distinct score, from the origin."""
+    return metrics.roc_curve(score_all_subscribers(spark, data_dir, model_id))
+
+
+def roc_auc(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """Area under the ROC curve, ties counting half."""
+    return metrics.roc_auc(score_all_subscribers(spark, data_dir, model_id))
+
+
+def pr_curve(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """Precision-recall points at every distinct score, with recall 0 at precision 1."""
+    return metrics.pr_curve(score_all_subscribers(spark, data_dir, model_id))
+
+
+def average_precision(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """Step-wise area under the precision-recall curve."""
+    return metrics.average_precision(score_all_subscribers(spark, data_dir, model_id))
+
+
+def log_loss(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """Mean binary cross-entropy of the churn probabilities."""
+    return metrics.log_loss(score_all_subscribers(spark, data_dir, model_id))
+
+
+def hard_label_ranking_metrics(spark: SparkSession, data_dir: str,
+                               model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """ROC AUC and average precision of the 0/1 predictions."""
+    return metrics.hard_label_ranking_metrics(evaluated_scores(spark, data_dir, model_id))
+
+
+def roc_auc_binned(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """ROC AUC over finely binned probabilities: bounded work whatever the table size."""
+    return metrics.binned_roc_auc(evaluated_scores(spark, data_dir, model_id))
+
+
+def release_quality_gate(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """Whether the model passes recall > 0.7, accuracy > 0.9 and precision > 0.9."""
+    return metrics.quality_gate(score_all_subscribers(spark, data_dir, model_id))
+
+
+def metrics_by_state(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """Accuracy, precision, recall and F1 per state as written (null its own group)."""
+    rows = feat.build_feature_table(preprocessed(spark, data_dir), SUBSCRIBER_SPEC, extra=["State"])
+    scored = scoring.score(rows.withColumnRenamed("Churn", "label"),
+                           _model(spark, data_dir, model_id), ["State", "label"])
+    return metrics.classification_metrics(scored, group=["State"])
+
+
+def top_risk_subscribers(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID,
+                         k: int = 100) -> DataFrame:
+    """The k active subscribers most likely to churn, each at its highest score."""
+    return scoring.top_k_by_key(active_scores(spark, data_dir, model_id), "User_id", "Prob", k)
+
+
+def risk_by_state(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """Expected churners among active subscribers per state."""
+    rows = feat.build_feature_table(preprocessed(spark, data_dir), SUBSCRIBER_SPEC, extra=["State"])
+    active = encode.filter_active(rows, "Churn")
+    scored = scoring.score(active, _model(spark, data_dir, model_id), ["State"])
+    return scoring.expected_by_group(scored, "State")
+
+
+def latest_successful_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pipeline, the latest successful run and its artefact."""
+    return scoring.latest_successful_run(tables.training_runs(spark, data_dir))
+
+
+def score_with_latest_model(spark: SparkSession, data_dir: str,
+                            pipeline: str = "churn-train-nightly") -> DataFrame:
+    """Active subscribers scored by the model of the pipeline's latest successful run."""
+    nodes = tables.tree_nodes(spark, data_dir)
+    run = scoring.latest_model_run(tables.training_runs(spark, data_dir), nodes, pipeline).first()
+    if run is None:
+        return spark.createDataFrame([], "User_id bigint, Prob double, model_id bigint")
+    model_id = int(run.artefact_id)
+    return (active_scores(spark, data_dir, model_id)
+            .withColumn("model_id", F.lit(model_id).cast("long")))
+
+
+def shap_base_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, the expected log-odds output over its training rows."""
+    return scoring.base_values(tables.tree_nodes(spark, data_dir))
+
+
+def learning_curve(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """Log loss and ROC AUC of the model after each tree."""
+    feats = feature_table(spark, data_dir).withColumnRenamed("Churn", "label")
+    return scoring.learning_curve(feats, _model(spark, data_dir, model_id), "label")
+
+
+def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every frozen model compared by ROC AUC, average precision and log loss."""
+    feats = feature_table(spark, data_dir).withColumnRenamed("Churn", "label")
+    return scoring.compare_models(feats, tables.tree_nodes(spark, data_dir), "label")

@@ -194,6 +194,205 @@ FROM g JOIN v ON g.Call_type = v.Call_type
 GROUP BY g.Call_type, g.point, g.gx, g.n, g.h
 """
 
+
+_DEFAULT_MODEL = 8000000000003
+_FEATURE_DOUBLES = ", ".join(f'CAST("{c}" AS DOUBLE) AS "{c}"' for c in _S.feature_columns)
+_FEATURE_NAMES = ", ".join(f'"{c}"' for c in _S.feature_columns)
+
+
+def scored_rows(model_id: int = _DEFAULT_MODEL, source: str = FEATURE_TABLE, extra: str = "") -> str:
+    """Rows of ``source`` scored by walking each tree of the model node by node.
+
+    Output: rid, User_id, label, Prob and the ``extra`` columns.
+    """
+    extra_sel = f", {extra}" if extra else ""
+    return f"""
+WITH RECURSIVE f AS (
+  SELECT row_number() OVER () AS rid, * FROM ({source}) src
+),
+vals AS (
+  UNPIVOT (SELECT rid, {_FEATURE_DOUBLES} FROM f) ON {_FEATURE_NAMES} INTO NAME feature VALUE v
+),
+nodes AS (
+  SELECT DISTINCT tree, node, feature, threshold, "left", "right", value
+  FROM tree_nodes WHERE model_id = {model_id}
+),
+walk(rid, tree, node) AS (
+  SELECT f.rid, t.tree, 0 FROM f, (SELECT DISTINCT tree FROM nodes) t
+  UNION ALL
+  SELECT w.rid, w.tree, CASE WHEN x.v <= n.threshold THEN n."left" ELSE n."right" END
+  FROM walk w JOIN nodes n ON n.tree = w.tree AND n.node = w.node
+  JOIN vals x ON x.rid = w.rid AND x.feature = n.feature
+  WHERE n.feature IS NOT NULL
+),
+margins AS (
+  SELECT w.rid, list_reduce(list(n.value ORDER BY n.tree), lambda a, b: a + b) AS m
+  FROM walk w JOIN nodes n ON n.tree = w.tree AND n.node = w.node
+  WHERE n.feature IS NULL GROUP BY w.rid
+)
+SELECT f.rid, f.User_id, f.Churn AS label, 1 / (1 + exp(-coalesce(m.m, 0.0))) AS Prob{extra_sel}
+FROM f LEFT JOIN margins m ON m.rid = f.rid
+"""
+
+
+SCORED = scored_rows()
+
+SCORE_ALL_SUBSCRIBERS = f"SELECT User_id, label, Prob FROM ({SCORED}) s"
+
+THRESHOLD_PREDICTIONS = f"""
+SELECT User_id, label, Prob, CASE WHEN Prob > 0.5 THEN 1 ELSE 0 END AS predicted FROM ({SCORED}) s
+"""
+
+BATCH_SCORE_ACTIVE = f"SELECT User_id, Prob FROM ({SCORED}) s WHERE label = 0"
+
+_COUNTS = f"""
+SELECT count(CASE WHEN label = 1 AND Prob > 0.5 THEN 1 END) AS tp,
+       count(CASE WHEN label = 0 AND Prob > 0.5 THEN 1 END) AS fp,
+       count(CASE WHEN label = 1 AND NOT Prob > 0.5 THEN 1 END) AS fn,
+       count(CASE WHEN label = 0 AND NOT Prob > 0.5 THEN 1 END) AS tn,
+       count(*) AS n
+FROM ({SCORED}) s
+"""
+
+
+def _r(num: str, den: str) -> str:
+    return f"CASE WHEN ({den}) = 0 THEN 0.0 ELSE ({num}) / CAST(({den}) AS DOUBLE) END"
+
+
+CONFUSION_MATRIX = f"""
+WITH c AS ({_COUNTS})
+SELECT 0 AS actual, 0 AS predicted, tn AS count FROM c UNION ALL
+SELECT 0, 1, fp FROM c UNION ALL SELECT 1, 0, fn FROM c UNION ALL SELECT 1, 1, tp FROM c
+"""
+
+CLASSIFICATION_METRICS = f"""
+WITH c AS ({_COUNTS})
+SELECT {_r("tp + tn", "n")} AS accuracy, {_r("tp", "tp + fp")} AS precision,
+       {_r("tp", "tp + fn")} AS recall, {_r("2 * tp", "2 * tp + fp + fn")} AS f1 FROM c
+"""
+
+CLASSIFICATION_REPORT = f"""
+WITH c AS ({_COUNTS}),
+k AS (
+  SELECT {_r("tn", "tn + fn")} AS p0, {_r("tn", "tn + fp")} AS r0, {_r("2 * tn", "2 * tn + fn + fp")} AS f0,
+         {_r("tp", "tp + fp")} AS p1, {_r("tp", "tp + fn")} AS r1, {_r("2 * tp", "2 * tp + fp + fn")} AS f1,
+         tn + fp AS s0, tp + fn AS s1, n, {_r("tp + tn", "n")} AS acc FROM c
+)
+SELECT '0' AS row_label, p0 AS precision, r0 AS recall, f0 AS f1, s0 AS support FROM k UNION ALL
+SELECT '1', p1, r1, f1, s1 FROM k UNION ALL
+SELECT 'accuracy', NULL, NULL, acc, n FROM k UNION ALL
+SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n FROM k UNION ALL
+SELECT 'weighted avg', {_r("p0 * s0 + p1 * s1", "n")}, {_r("r0 * s0 + r1 * s1", "n")},
+       {_r("f0 * s0 + f1 * s1", "n")}, n FROM k
+"""
+
+
+def _threshold_rows(scored: str, score: str = "Prob") -> str:
+    return f"""
+WITH g AS (
+  SELECT {score} AS threshold, count(CASE WHEN label = 1 THEN 1 END) AS pos,
+         count(CASE WHEN label = 0 THEN 1 END) AS neg
+  FROM ({scored}) s WHERE {score} IS NOT NULL GROUP BY {score}
+),
+t AS (
+  SELECT threshold, pos, neg,
+         sum(pos) OVER (ORDER BY threshold DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tp,
+         sum(neg) OVER (ORDER BY threshold DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fp,
+         sum(pos) OVER () AS P, sum(neg) OVER () AS N
+  FROM g
+)
+SELECT threshold, pos, neg, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp,
+       CAST(P - tp AS BIGINT) AS fn, CAST(N - fp AS BIGINT) AS tn, P, N FROM t
+"""
+
+
+THRESHOLD_TABLE = f"SELECT threshold, tp, fp, fn, tn FROM ({_threshold_rows(SCORED)}) t"
+
+ROC_CURVE = f"""
+SELECT threshold, CASE WHEN N = 0 THEN NULL ELSE fp / N END AS fpr,
+       CASE WHEN P = 0 THEN NULL ELSE tp / P END AS tpr FROM ({_threshold_rows(SCORED)}) t
+UNION ALL SELECT NULL, 0.0, 0.0
+"""
+
+PR_CURVE = f"""
+SELECT threshold, tp / (tp + fp) AS precision, CASE WHEN P = 0 THEN NULL ELSE tp / P END AS recall
+FROM ({_threshold_rows(SCORED)}) t
+UNION ALL SELECT NULL, 1.0, 0.0
+"""
+
+
+def _ranking(scored: str, score: str = "Prob") -> str:
+    return f"""
+SELECT CASE WHEN max(P) > 0 AND max(N) > 0
+            THEN sum(neg * (tp - pos + pos / 2.0)) / (max(P) * max(N)) END AS roc_auc,
+       CASE WHEN max(P) > 0 THEN sum(pos * tp / (tp + fp)) / max(P) END AS average_precision
+FROM ({_threshold_rows(scored, score)}) t
+"""
+
+
+ROC_AUC = f"SELECT roc_auc FROM ({_ranking(SCORED)}) r"
+AVERAGE_PRECISION = f"SELECT average_precision FROM ({_ranking(SCORED)}) r"
+
+LOG_LOSS = f"""
+SELECT avg(CASE WHEN label = 1 THEN -ln(least(greatest(Prob, 1e-15), 1 - 1e-15))
+                ELSE -ln(1 - least(greatest(Prob, 1e-15), 1 - 1e-15)) END) AS log_loss
+FROM ({SCORED}) s
+"""
+
+HARD_LABEL_RANKING_METRICS = _ranking(
+    f"SELECT label, CAST(CASE WHEN Prob > 0.5 THEN 1 ELSE 0 END AS DOUBLE) AS hard FROM ({SCORED}) s", "hard")
+
+RELEASE_QUALITY_GATE = f"""
+WITH m AS ({CLASSIFICATION_METRICS})
+SELECT accuracy, precision, recall, recall > 0.7 AS recall_ok, accuracy > 0.9 AS accuracy_ok,
+       precision > 0.9 AS precision_ok, recall > 0.7 AND accuracy > 0.9 AND precision > 0.9 AS passed
+FROM m
+"""
+
+_FEATURES_WITH_STATE = FEATURE_TABLE.replace("Churn, User_id\nFROM", "Churn, User_id, State\nFROM")
+_SCORED_WITH_STATE = scored_rows(_DEFAULT_MODEL, _FEATURES_WITH_STATE, "f.State")
+
+METRICS_BY_STATE = f"""
+WITH c AS (
+  SELECT State, count(CASE WHEN label = 1 AND Prob > 0.5 THEN 1 END) AS tp,
+         count(CASE WHEN label = 0 AND Prob > 0.5 THEN 1 END) AS fp,
+         count(CASE WHEN label = 1 AND NOT Prob > 0.5 THEN 1 END) AS fn,
+         count(CASE WHEN label = 0 AND NOT Prob > 0.5 THEN 1 END) AS tn, count(*) AS n
+  FROM ({_SCORED_WITH_STATE}) s GROUP BY State
+)
+SELECT State, n AS rows, {_r("tp + tn", "n")} AS accuracy, {_r("tp", "tp + fp")} AS precision,
+       {_r("tp", "tp + fn")} AS recall, {_r("2 * tp", "2 * tp + fp + fn")} AS f1 FROM c
+"""
+
+RISK_BY_STATE = f"""
+SELECT State, count(*) AS active, sum(Prob) AS expected_churners, sum(Prob) / count(*) AS mean_prob
+FROM ({_SCORED_WITH_STATE}) s WHERE label = 0 GROUP BY State
+"""
+
+TOP_RISK_SUBSCRIBERS = f"""
+WITH b AS (SELECT User_id, max(Prob) AS Prob FROM ({SCORED}) s WHERE label = 0 GROUP BY User_id)
+SELECT CAST(row_number() OVER (ORDER BY Prob DESC, User_id) AS INTEGER) AS rank, User_id, Prob
+FROM b ORDER BY Prob DESC, User_id LIMIT 100
+"""
+
+LATEST_SUCCESSFUL_RUN = """
+SELECT pipeline_id, entity_id, updated_at, artefact_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY pipeline_id
+        ORDER BY updated_at DESC NULLS LAST, entity_id, artefact_id NULLS LAST) AS rn
+  FROM training_runs WHERE status = 'Succeeded') r
+WHERE rn = 1
+"""
+
+SHAP_BASE_VALUE = """
+WITH n AS (SELECT DISTINCT * FROM tree_nodes),
+t AS (
+  SELECT model_id, tree, sum(CASE WHEN feature IS NULL THEN cover * value END) AS w,
+         max(CASE WHEN node = 0 THEN cover END) AS root
+  FROM n GROUP BY model_id, tree
+)
+SELECT model_id, sum(w / root) AS base_value FROM t GROUP BY model_id
+"""
+
 # Query name to its SQL.
 RESULT_SQL = {
     "preprocess_subscribers": PREPROCESS_SUBSCRIBERS,
@@ -213,4 +412,23 @@ RESULT_SQL = {
     "churn_rate_by_plan": CHURN_RATE_BY_PLAN,
     "usage_by_churn": USAGE_BY_CHURN,
     "feature_summary": FEATURE_SUMMARY,
+    "score_all_subscribers": SCORE_ALL_SUBSCRIBERS,
+    "threshold_predictions": THRESHOLD_PREDICTIONS,
+    "batch_score_active": BATCH_SCORE_ACTIVE,
+    "confusion_matrix": CONFUSION_MATRIX,
+    "classification_metrics": CLASSIFICATION_METRICS,
+    "classification_report": CLASSIFICATION_REPORT,
+    "threshold_table": THRESHOLD_TABLE,
+    "roc_curve": ROC_CURVE,
+    "roc_auc": ROC_AUC,
+    "pr_curve": PR_CURVE,
+    "average_precision": AVERAGE_PRECISION,
+    "log_loss": LOG_LOSS,
+    "hard_label_ranking_metrics": HARD_LABEL_RANKING_METRICS,
+    "release_quality_gate": RELEASE_QUALITY_GATE,
+    "metrics_by_state": METRICS_BY_STATE,
+    "risk_by_state": RISK_BY_STATE,
+    "top_risk_subscribers": TOP_RISK_SUBSCRIBERS,
+    "latest_successful_run": LATEST_SUCCESSFUL_RUN,
+    "shap_base_value": SHAP_BASE_VALUE,
 }

@@ -10,7 +10,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -48,3 +48,15 @@ def job_folder(spark: SparkSession, name: str) -> str:
 def shared_folder(spark: SparkSession, *parts: str) -> str:
     """A stable folder under the checkpoint folder, e.g. for a model store."""
     return os.path.join(checkpoint_dir(spark), "attrition", *parts)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the checkpoint folder and read it back.
+
+    Cuts the lineage: later stages read the written files, so the upstream
+    plan runs once and a lost executor costs a re-read, not a recompute.
+    """
+    spark = df.sparkSession
+    path = job_folder(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
