@@ -8,16 +8,19 @@ the written table read back.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attrition.functions.trees import TreeModel, load_model
-from attrition.operators import encode, metrics, profile, scoring, usage
+from attrition.operators import encode, explain, metrics, profile, requests, scoring, usage
 from attrition.plans import features as feat
 from attrition.session import job_folder, materialize
 from attrition.sources import tables
+from attrition.streaming import serving
 from attrition.sources.sinks import read_csv, write_csv, write_parquet
 from attrition.spec import DEFAULT_MODEL_ID, SUBSCRIBER_SPEC
 
@@ -307,3 +310,74 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every frozen model compared by ROC AUC, average precision and log loss."""
     feats = feature_table(spark, data_dir).withColumnRenamed("Churn", "label")
     return scoring.compare_models(feats, tables.tree_nodes(spark, data_dir), "label")
+
+
+# Explanations of frozen models.
+
+def shap_values(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """Per feature row and model input, the TreeSHAP value of the model's log-odds."""
+    return explain.shap_values(feature_table(spark, data_dir), _model(spark, data_dir, model_id),
+                               SUBSCRIBER_SPEC.feature_columns)
+
+
+def global_importance(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """Mean |SHAP| and SHAP-value correlation per class and feature."""
+    return explain.global_importance(shap_values(spark, data_dir, model_id))
+
+
+def top_features(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """The ten most important class-1 features."""
+    return explain.top_features(global_importance(spark, data_dir, model_id), 10)
+
+
+def shap_summary_points(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """SHAP and input values of the ten most important features, per row."""
+    shap = materialize(shap_values(spark, data_dir, model_id), "shap-values")
+    top = materialize(explain.top_features(explain.global_importance(shap), 10), "top-features")
+    return explain.summary_points(shap, top)
+
+
+# Scoring requests: validation in batch, scoring as streams.
+
+def parse_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct request: its error, or its 66 model inputs."""
+    reqs = tables.score_requests(spark, data_dir).dropDuplicates(["request_id"])
+    return requests.parse_requests(reqs, SUBSCRIBER_SPEC)
+
+
+def request_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected requests per error reason."""
+    return requests.reject_counts(parse_score_requests(spark, data_dir))
+
+
+def stream_score_requests(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID,
+                          folder: str | None = None,
+                          options: serving.StreamOptions = serving.StreamOptions()) -> DataFrame:
+    """Score the request table as a stream; return the appended scores (rejects beside them)."""
+    folder = folder or job_folder(spark, "stream_score_requests")
+    model = _model(spark, data_dir, model_id)
+    serving.run_to_end(serving.start_scoring(
+        spark, tables.table_path(data_dir, "score_requests"), model, folder, options))
+    return spark.read.parquet(os.path.join(folder, "scores"))
+
+
+def stream_prediction_log(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID,
+                          folder: str | None = None,
+                          options: serving.StreamOptions = serving.StreamOptions()) -> DataFrame:
+    """Log every served prediction as a stream; return the appended log."""
+    folder = folder or job_folder(spark, "stream_prediction_log")
+    model = _model(spark, data_dir, model_id)
+    serving.run_to_end([serving.start_prediction_log(
+        spark, tables.table_path(data_dir, "score_requests"), model, folder, options)])
+    return spark.read.parquet(os.path.join(folder, "log"))
+
+
+def stream_live_distributions(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID,
+                              folder: str | None = None,
+                              options: serving.StreamOptions = serving.StreamOptions()) -> DataFrame:
+    """Keep running counts of served inputs and scores; return the latest complete counts."""
+    folder = folder or job_folder(spark, "stream_live_distributions")
+    model = _model(spark, data_dir, model_id)
+    serving.run_to_end([serving.start_live_distributions(
+        spark, tables.table_path(data_dir, "score_requests"), model, folder, options)])
+    return spark.read.parquet(os.path.join(folder, "counts"))

@@ -200,10 +200,11 @@ _FEATURE_DOUBLES = ", ".join(f'CAST("{c}" AS DOUBLE) AS "{c}"' for c in _S.featu
 _FEATURE_NAMES = ", ".join(f'"{c}"' for c in _S.feature_columns)
 
 
-def scored_rows(model_id: int = _DEFAULT_MODEL, source: str = FEATURE_TABLE, extra: str = "") -> str:
+def scored_rows(model_id: int = _DEFAULT_MODEL, source: str = FEATURE_TABLE, extra: str = "",
+                keys: str = "f.User_id, f.Churn AS label") -> str:
     """Rows of ``source`` scored by walking each tree of the model node by node.
 
-    Output: rid, User_id, label, Prob and the ``extra`` columns.
+    Output: rid, the ``keys`` columns, Prob and the ``extra`` columns.
     """
     extra_sel = f", {extra}" if extra else ""
     return f"""
@@ -230,7 +231,7 @@ margins AS (
   FROM walk w JOIN nodes n ON n.tree = w.tree AND n.node = w.node
   WHERE n.feature IS NULL GROUP BY w.rid
 )
-SELECT f.rid, f.User_id, f.Churn AS label, 1 / (1 + exp(-coalesce(m.m, 0.0))) AS Prob{extra_sel}
+SELECT f.rid, {keys}, 1 / (1 + exp(-coalesce(m.m, 0.0))) AS Prob{extra_sel}
 FROM f LEFT JOIN margins m ON m.rid = f.rid
 """
 
@@ -393,6 +394,82 @@ t AS (
 SELECT model_id, sum(w / root) AS base_value FROM t GROUP BY model_id
 """
 
+
+_REQUEST_FIELDS = (_S.state_column, _S.area_column) + _S.numeric_features
+
+
+def _j(field: str) -> str:
+    return f"json_extract(body, '$.{field}')"
+
+
+_MISSING = " OR ".join(f"{_j(f)} IS NULL" for f in _REQUEST_FIELDS)
+_NULLS = " OR ".join(f"json_type({_j(f)}) = 'NULL'" for f in _REQUEST_FIELDS)
+_INTS = "('BIGINT', 'UBIGINT')"
+_NUMS = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+
+
+def _typed(field: str) -> str:
+    if field == _S.state_column:
+        return f"json_type({_j(field)}) = 'VARCHAR'"
+    if field.endswith("_Mins"):
+        return f"json_type({_j(field)}) IN {_NUMS}"
+    return f"json_type({_j(field)}) IN {_INTS}"
+
+
+_WRONG = " OR ".join(f"NOT ({_typed(f)})" for f in _REQUEST_FIELDS)
+_REQ_VALUES = ", ".join(f"CAST({_j(f)} AS DOUBLE)" for f in _S.numeric_features)
+_REQ_AREAS = ", ".join(
+    f"CASE WHEN CAST({_j(_S.area_column)} AS BIGINT) = {a} THEN 1.0 ELSE 0.0 END" for a in _S.area_codes)
+_REQ_STATES = ", ".join(
+    f"CASE WHEN json_extract_string(body, '$.{_S.state_column}') = '{s}' THEN 1.0 ELSE 0.0 END"
+    for s in _S.states)
+
+# One row per distinct request: the first error that applies, or the 66 inputs.
+PARSE_SCORE_REQUESTS = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) request_id, received_at, body FROM score_requests),
+e AS (
+  SELECT request_id, received_at, body,
+         CASE WHEN NOT coalesce(json_valid(body), false) OR json_type(body) <> 'OBJECT' THEN 'not_json'
+              WHEN {_MISSING} THEN 'missing_field'
+              WHEN {_NULLS} THEN 'null_field'
+              WHEN {_WRONG} THEN 'wrong_type' END AS error
+  FROM r
+)
+SELECT request_id, received_at, error,
+       CASE WHEN error IS NULL THEN [{_REQ_VALUES}, {_REQ_AREAS}, {_REQ_STATES}] END AS features
+FROM e
+"""
+
+REQUEST_REJECT_COUNTS = f"""
+SELECT error, count(*) AS requests FROM ({PARSE_SCORE_REQUESTS}) p WHERE error IS NOT NULL GROUP BY error
+"""
+
+_REQUEST_INPUTS = f"""
+SELECT request_id, received_at, features,
+       {", ".join(f'features[{i + 1}] AS "{c}"' for i, c in enumerate(_S.feature_columns))}
+FROM ({PARSE_SCORE_REQUESTS}) p WHERE error IS NULL
+"""
+
+_SCORED_REQUESTS = scored_rows(_DEFAULT_MODEL, _REQUEST_INPUTS, extra="f.features",
+                               keys="f.request_id, f.received_at")
+
+STREAM_SCORE_REQUESTS = f"""
+SELECT request_id, received_at, Prob AS churn_prob FROM ({_SCORED_REQUESTS}) s
+"""
+
+_FEATURE_NAME_LIST = "[" + ", ".join(f"'{c}'" for c in _S.feature_columns) + "]"
+
+STREAM_LIVE_DISTRIBUTIONS = f"""
+WITH s AS ({_SCORED_REQUESTS}),
+v AS (
+  SELECT {_FEATURE_NAME_LIST}[i] AS feature, features[i] AS bin_value
+  FROM s, range(1, {len(_S.feature_columns) + 1}) t(i)
+  UNION ALL
+  SELECT 'churn_prob', floor(Prob * 100) / 100.0 FROM s
+)
+SELECT feature, bin_value, count(*) AS count FROM v GROUP BY feature, bin_value
+"""
+
 # Query name to its SQL.
 RESULT_SQL = {
     "preprocess_subscribers": PREPROCESS_SUBSCRIBERS,
@@ -431,4 +508,8 @@ RESULT_SQL = {
     "top_risk_subscribers": TOP_RISK_SUBSCRIBERS,
     "latest_successful_run": LATEST_SUCCESSFUL_RUN,
     "shap_base_value": SHAP_BASE_VALUE,
+    "parse_score_requests": PARSE_SCORE_REQUESTS,
+    "request_reject_counts": REQUEST_REJECT_COUNTS,
+    "stream_score_requests": STREAM_SCORE_REQUESTS,
+    "stream_live_distributions": STREAM_LIVE_DISTRIBUTIONS,
 }
