@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from attrition.operators.encode import encode_flags, fill_missing, indicator, select_features
 from attrition.operators.usage import usage_pivot
@@ -40,3 +41,19 @@ def build_feature_table(preprocessed: DataFrame, spec: FeatureSpec = SUBSCRIBER_
     states = [indicator(spec.state_column, s, f"{spec.state_column}{sep}{s}") for s in spec.states]
     wide = preprocessed.select(*[F.col(c) for c in preprocessed.columns], *areas, *states)
     return select_features(wide, spec, [spec.label, spec.key, *(extra or [])])
+
+
+def feature_table_schema(spec: FeatureSpec = SUBSCRIBER_SPEC) -> T.StructType:
+    """Schema of the feature table, for reading it back from CSV."""
+    fields = []
+    for c in spec.flags:
+        fields.append(T.StructField(c, T.IntegerType()))
+    for c in spec.counts:
+        fields.append(T.StructField(c, T.LongType()))
+    for c in spec.usage_columns:
+        fields.append(T.StructField(c, T.DoubleType() if c.endswith("_Mins") else T.LongType()))
+    for c in spec.area_indicators + spec.state_indicators:
+        fields.append(T.StructField(c, T.IntegerType()))
+    fields.append(T.StructField(spec.label, T.IntegerType()))
+    fields.append(T.StructField(spec.key, T.LongType()))
+    return T.StructType(fields)

@@ -9,19 +9,22 @@ the written table read back.
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from attrition.functions.trees import TreeModel, load_model
-from attrition.operators import encode, explain, metrics, profile, requests, scoring, usage
+from attrition.functions.columns import sigmoid
+from attrition.functions.trees import TreeModel, load_model, margin_column
+from attrition.operators import (
+    encode, explain, metrics, monitor, ordered, profile, requests, scoring, usage)
 from attrition.plans import features as feat
+from attrition.plans import training
 from attrition.session import job_folder, materialize
 from attrition.sources import tables
-from attrition.streaming import serving
 from attrition.sources.sinks import read_csv, write_csv, write_parquet
+from attrition.streaming import serving
 from attrition.spec import DEFAULT_MODEL_ID, SUBSCRIBER_SPEC
 
 SCORES_SCHEMA = T.StructType([T.StructField("User_id", T.LongType()),
@@ -381,3 +384,148 @@ def stream_live_distributions(spark: SparkSession, data_dir: str, model_id: int
     serving.run_to_end([serving.start_live_distributions(
         spark, tables.table_path(data_dir, "score_requests"), model, folder, options)])
     return spark.read.parquet(os.path.join(folder, "counts"))
+
+
+# Training, scoring with the trained model, and monitoring baselines.
+
+# Model id given to models fitted by these jobs.
+TRAINED_MODEL_ID = 9000000000001
+
+
+@dataclass(frozen=True)
+class TrainingRun:
+    """Where one fit keeps its outputs: the saved pipeline, its tree table, the split rows."""
+
+    model_path: str
+    tree_table_path: str
+    split_path: str
+    model_id: int
+
+
+# Fits already made in this process, by session, tables and settings.
+_TRAINED: dict[tuple, TrainingRun] = {}
+
+
+def _features_from_csv(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Write the feature table as CSV with a header, as handed to training, and read it back."""
+    path = os.path.join(folder, "features_csv")
+    write_csv(feature_table(spark, data_dir), path)
+    return read_csv(spark, path, feat.feature_table_schema(SUBSCRIBER_SPEC))
+
+
+def training_run(spark: SparkSession, data_dir: str,
+                 settings: training.GbtSettings = training.GbtSettings(),
+                 model_id: int = TRAINED_MODEL_ID) -> TrainingRun:
+    """Split the feature table, fit and save the model; once per session, tables and settings."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), settings, model_id)
+    if key in _TRAINED:
+        return _TRAINED[key]
+    folder = job_folder(spark, "training")
+    rows = ordered.with_row_ids(_features_from_csv(spark, data_dir, folder))
+    split = ordered.split_train_validation(rows, 0.2, seed=settings.seed)
+    split_path = os.path.join(folder, "split")
+    write_parquet(split, split_path, compression="snappy")
+    split = spark.read.parquet(split_path)
+    model = training.fit_gbt(split.where(F.col("split") == "train"), SUBSCRIBER_SPEC, settings)
+    model_path = os.path.join(folder, "model")
+    training.save_model(model, model_path)
+    nodes_path = os.path.join(folder, "tree_nodes")
+    write_parquet(training.saved_tree_table(spark, model_path, model_id), nodes_path, compression="snappy")
+    run = TrainingRun(model_path, nodes_path, split_path, model_id)
+    _TRAINED[key] = run
+    return run
+
+
+def train_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the churn model on the training split; return it as a tree table."""
+    run = training_run(spark, data_dir)
+    return spark.read.parquet(run.tree_table_path)
+
+
+def batch_score_trained(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Score active subscribers with the saved trained model, write CSV, return the written rows."""
+    run = training_run(spark, data_dir)
+    model = training.load_pipeline(run.model_path)
+    active = encode.filter_active(feature_table(spark, data_dir), "Churn")
+    path = output or job_folder(spark, "batch_score_trained")
+    write_csv(training.mllib_probability(model, active, ["User_id"]), path)
+    return read_csv(spark, path, SCORES_SCHEMA)
+
+
+def shap_values_trained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TreeSHAP values of the validation rows under the trained model."""
+    run = training_run(spark, data_dir)
+    model = load_model(spark.read.parquet(run.tree_table_path), run.model_id)
+    validation = spark.read.parquet(run.split_path).where(F.col("split") == "validation")
+    return explain.shap_values(validation, model, SUBSCRIBER_SPEC.feature_columns)
+
+
+METRIC_NAMES = ["Accuracy", "Precision", "Recall", "F1 score", "ROC AUC", "Avg precision"]
+
+
+def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split, fit and report six validation metrics; side outputs are written beside the model.
+
+    Side outputs: the saved model and its tree table, SHAP values of the
+    validation rows, baseline distributions on a 1,000-row sample, and the
+    per-threshold counts of the validation scores.
+    """
+    run = training_run(spark, data_dir)
+    folder = os.path.dirname(run.model_path)
+    model = load_model(spark.read.parquet(run.tree_table_path), run.model_id)
+    split = spark.read.parquet(run.split_path)
+    validation = split.where(F.col("split") == "validation")
+    scored = materialize(scoring.score(validation.withColumnRenamed("Churn", "label"), model,
+                                       ["User_id", "label"]), "validation-scores")
+    m = metrics.classification_metrics(scored).first()
+    r = metrics.ranking_metrics(scored).first()
+    write_parquet(metrics.threshold_table(scored), os.path.join(folder, "threshold_table"),
+                  compression="snappy")
+    write_parquet(explain.shap_values(validation, model, SUBSCRIBER_SPEC.feature_columns),
+                  os.path.join(folder, "shap_values"), compression="snappy")
+    sample = _scored_sample(split, model)
+    write_parquet(_distribution(sample, _edges(sample)), os.path.join(folder, "baseline"),
+                  compression="snappy")
+    values = [m.accuracy, m.precision, m.recall, m.f1, r.roc_auc, r.average_precision]
+    rows = [(n, float(v) if v is not None else None) for n, v in zip(METRIC_NAMES, values)]
+    return spark.createDataFrame(rows, "metric string, value double")
+
+
+MONITORED = list(SUBSCRIBER_SPEC.feature_columns) + ["churn_prob"]
+
+
+def _scored_sample(rows: DataFrame, model: TreeModel, sample_size: int = 1000, seed: int = 42) -> DataFrame:
+    """A seeded sample of exactly min(n, rows) feature rows with the model's score, written once."""
+    sample = ordered.sample_exact(rows, sample_size, seed)
+    scored = sample.select(*[F.col(f"`{c}`") for c in SUBSCRIBER_SPEC.feature_columns],
+                           sigmoid(margin_column(model)).alias("churn_prob"))
+    return materialize(scored, "baseline-sample")
+
+
+def _edges(sample: DataFrame) -> DataFrame:
+    return monitor.bin_edges(monitor.long_values(sample, MONITORED))
+
+
+def _distribution(wide: DataFrame, edges: DataFrame) -> DataFrame:
+    return monitor.distribution(monitor.long_values(wide, MONITORED), edges)
+
+
+def monitoring_baseline(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """Distribution of each model input and of the score on a 1,000-row sample of the feature rows."""
+    rows = ordered.with_row_ids(feature_table(spark, data_dir))
+    sample = _scored_sample(rows, _model(spark, data_dir, model_id))
+    return _distribution(sample, _edges(sample))
+
+
+def feature_drift_by_bin(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """Live share of each baseline bin among served requests against its training-time share."""
+    model = _model(spark, data_dir, model_id)
+    rows = ordered.with_row_ids(feature_table(spark, data_dir))
+    sample = _scored_sample(rows, model)
+    edges = materialize(_edges(sample), "baseline-edges")
+    baseline = _distribution(sample, edges)
+    reqs = tables.score_requests(spark, data_dir).dropDuplicates(["request_id"])
+    served = serving.scored_requests(reqs, model, SUBSCRIBER_SPEC).where(F.col("error").isNull())
+    live_wide = served.select(*requests.feature_columns(F.col("features"), SUBSCRIBER_SPEC), "churn_prob")
+    live = _distribution(live_wide, edges)
+    return monitor.drift(baseline, live)
