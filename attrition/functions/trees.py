@@ -88,13 +88,23 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def tree_sql(tree: dict[int, Node], node_id: int = 0) -> str:
-    """SQL text of the leaf value a row reaches in one tree, as nested CASE WHEN."""
+def tree_sql(tree: dict[int, Node], node_id: int | None = 0, depth: int = 0) -> str:
+    """SQL text of the leaf value a row reaches in one tree, as nested CASE WHEN.
+
+    Damaged trees stay scoreable: a node without a feature is a leaf, a
+    null leaf value or a missing child contributes 0, and a null threshold
+    (like a null input) sends the row right.  A walk longer than the tree's
+    node count is a cycle and contributes 0.
+    """
+    if node_id is None or node_id not in tree or depth > len(tree):
+        return "0.0D"
     node = tree[node_id]
     if node.is_leaf:
-        return repr(float(node.value if node.value is not None else 0.0))
-    return (f"CASE WHEN {_quoted(node.feature)} <= {float(node.threshold)!r} "
-            f"THEN {tree_sql(tree, node.left)} ELSE {tree_sql(tree, node.right)} END")
+        return repr(float(node.value if node.value is not None else 0.0)) + "D"
+    thr = "CAST(NULL AS DOUBLE)" if node.threshold is None else repr(float(node.threshold)) + "D"
+    return (f"CASE WHEN {_quoted(node.feature)} <= {thr} "
+            f"THEN {tree_sql(tree, node.left, depth + 1)} "
+            f"ELSE {tree_sql(tree, node.right, depth + 1)} END")
 
 
 def tree_sqls(model: TreeModel, first: int | None = None) -> list[str]:
@@ -115,7 +125,8 @@ def margin_column(model: TreeModel, first: int | None = None) -> Column:
     """Summed leaf values: the model's log-odds output.
 
     The model is handed to Spark as one SQL expression text, which the JVM
-    parses in one call instead of one call per node.
+    parses in one call instead of one call per node.  Leaves are double
+    literals, so sums keep double precision.
     """
     return F.expr(margin_sql(model, first))
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+import math
 from math import factorial
 
 import numpy as np
@@ -51,6 +52,9 @@ def leaf_paths(model: TreeModel, feature_names: Sequence[str]) -> list[LeafPath]
         stack = [(0, [])]
         while stack:
             nid, path = stack.pop()
+            # A missing child, or a walk longer than the tree (a cycle), reaches no leaf.
+            if nid is None or nid not in tree or len(path) > len(tree):
+                continue
             node = tree[nid]
             if node.is_leaf:
                 per: dict[int, list] = {}
@@ -69,10 +73,12 @@ def leaf_paths(model: TreeModel, feature_names: Sequence[str]) -> list[LeafPath]
                 raise ValueError(f"model splits on {node.feature}, which is not an input")
             fidx = index[node.feature]
             cover = float(node.cover) if node.cover else 0.0
+            # A null threshold sends every row right, as in scoring.
+            thr = float(node.threshold) if node.threshold is not None else -math.inf
             for child, left in ((node.left, True), (node.right, False)):
-                c = tree[child]
-                ratio = (float(c.cover) / cover) if cover > 0 else 0.5
-                stack.append((child, path + [(fidx, float(node.threshold), left, ratio)]))
+                c = tree.get(child) if child is not None else None
+                ratio = (float(c.cover) / cover) if (c is not None and cover > 0) else 0.0
+                stack.append((child, path + [(fidx, thr, left, ratio)]))
     return out
 
 

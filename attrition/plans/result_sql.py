@@ -218,16 +218,18 @@ nodes AS (
   SELECT DISTINCT tree, node, feature, threshold, "left", "right", value
   FROM tree_nodes WHERE model_id = {model_id}
 ),
-walk(rid, tree, node) AS (
-  SELECT f.rid, t.tree, 0 FROM f, (SELECT DISTINCT tree FROM nodes) t
+sizes AS (SELECT tree, count(*) AS n_nodes FROM nodes GROUP BY tree),
+walk(rid, tree, node, depth) AS (
+  SELECT f.rid, t.tree, 0, 0 FROM f, (SELECT DISTINCT tree FROM nodes) t
   UNION ALL
-  SELECT w.rid, w.tree, CASE WHEN x.v <= n.threshold THEN n."left" ELSE n."right" END
+  SELECT w.rid, w.tree, CASE WHEN x.v <= n.threshold THEN n."left" ELSE n."right" END, w.depth + 1
   FROM walk w JOIN nodes n ON n.tree = w.tree AND n.node = w.node
+  JOIN sizes z ON z.tree = w.tree
   JOIN vals x ON x.rid = w.rid AND x.feature = n.feature
-  WHERE n.feature IS NOT NULL
+  WHERE n.feature IS NOT NULL AND w.depth < z.n_nodes
 ),
 margins AS (
-  SELECT w.rid, list_reduce(list(n.value ORDER BY n.tree), lambda a, b: a + b) AS m
+  SELECT w.rid, list_reduce(list(coalesce(n.value, 0.0) ORDER BY n.tree), lambda a, b: a + b) AS m
   FROM walk w JOIN nodes n ON n.tree = w.tree AND n.node = w.node
   WHERE n.feature IS NULL GROUP BY w.rid
 )
