@@ -104,7 +104,7 @@ def positions(df: DataFrame, order: str, tie: str, rows_per_bucket: int = ROWS_P
             .drop("__off", BUCKET))
 
 
-def with_row_ids(df: DataFrame, name: str = "__row_id") -> DataFrame:
+def with_row_ids(df: DataFrame, name: str = "row_id") -> DataFrame:
     """Give every row a unique id and write the result once, so ids never change on re-reads.
 
     ``monotonically_increasing_id`` depends on how rows land in partitions;
@@ -114,13 +114,13 @@ def with_row_ids(df: DataFrame, name: str = "__row_id") -> DataFrame:
     return materialize(df.withColumn(name, F.monotonically_increasing_id()), "row-ids")
 
 
-def seeded_order(seed: int, row_id: str = "__row_id") -> F.Column:
+def seeded_order(seed: int, row_id: str = "row_id") -> F.Column:
     """A uniform pseudo-random order key that an independent engine can reproduce."""
     return F.xxhash64(F.lit(int(seed)), F.col(row_id))
 
 
 def split_by_position(df: DataFrame, cuts: Sequence[float], names: Sequence[str], seed: int,
-                      row_id: str = "__row_id", column: str = "split",
+                      row_id: str = "row_id", column: str = "split",
                       round_up_first: bool = True) -> DataFrame:
     """Assign each row to a named slice of a seeded random order with exact slice sizes.
 
@@ -138,18 +138,18 @@ def split_by_position(df: DataFrame, cuts: Sequence[float], names: Sequence[str]
 
 
 def split_train_validation(df: DataFrame, validation_fraction: float = 0.2, seed: int = 1729,
-                           row_id: str = "__row_id") -> DataFrame:
+                           row_id: str = "row_id") -> DataFrame:
     """Random, unstratified split: ``ceil(fraction * n)`` rows get 'validation', the rest 'train'."""
     return split_by_position(df, [validation_fraction], ["validation", "train"], seed, row_id)
 
 
-def split_three_way(df: DataFrame, seed: int = 1729, row_id: str = "__row_id") -> DataFrame:
+def split_three_way(df: DataFrame, seed: int = 1729, row_id: str = "row_id") -> DataFrame:
     """Seeded shuffle cut at int(0.7 n) and int(0.9 n): 'train', 'eval' and 'test'."""
     return split_by_position(df, [0.7, 0.9], ["train", "eval", "test"], seed, row_id,
                              round_up_first=False)
 
 
-def sample_exact(df: DataFrame, n: int, seed: int = 42, row_id: str = "__row_id") -> DataFrame:
+def sample_exact(df: DataFrame, n: int, seed: int = 42, row_id: str = "row_id") -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement, chosen by a seeded hash order.
 
     Planned as a distributed top-k: each task keeps its ``n`` best rows.
