@@ -529,3 +529,20 @@ def feature_drift_by_bin(spark: SparkSession, data_dir: str, model_id: int = DEF
     live_wide = served.select(*requests.feature_columns(F.col("features"), SUBSCRIBER_SPEC), "churn_prob")
     live = _distribution(live_wide, edges)
     return monitor.drift(baseline, live)
+
+
+def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 68-column feature table: 12 numeric inputs, 54 indicators, label and key."""
+    return feature_table(spark, data_dir)
+
+
+def split_train_validation(spark: SparkSession, data_dir: str, seed: int = 1729) -> DataFrame:
+    """Feature rows with ``split``: a random ceil(0.2 n) rows 'validation', the rest 'train'."""
+    rows = ordered.with_row_ids(feature_table(spark, data_dir))
+    return ordered.split_train_validation(rows, 0.2, seed=seed)
+
+
+def split_three_way(spark: SparkSession, data_dir: str, seed: int = 1729) -> DataFrame:
+    """Feature rows cut 70/20/10 into 'train', 'eval' and 'test' by a seeded shuffle."""
+    rows = ordered.with_row_ids(feature_table(spark, data_dir))
+    return ordered.split_three_way(rows, seed=seed)

@@ -487,6 +487,7 @@ RESULT_SQL = {
     "state_churn_counts": STATE_CHURN_COUNTS,
     "preview_subscribers": PREVIEW_SUBSCRIBERS,
     "feature_vectors": FEATURE_VECTORS,
+    "build_feature_table": FEATURE_TABLE,
     "churn_rate_by_service_calls": CHURN_RATE_BY_SERVICE_CALLS,
     "churn_rate_by_plan": CHURN_RATE_BY_PLAN,
     "usage_by_churn": USAGE_BY_CHURN,
