@@ -49,3 +49,20 @@ def quoted(name: str) -> str:
 def normal_density(z: Column) -> Column:
     """Standard normal density."""
     return F.exp(F.lit(-0.5) * z * z) / F.lit(math.sqrt(2.0 * math.pi))
+
+
+def keep_where(df, condition: Column, columns: list[str] | None = None):
+    """Rows of ``df`` where ``condition`` holds, routed through a generator instead of a filter.
+
+    The optimizer pushes a filter below the projections that compute its
+    columns and copies their definitions into the predicate.  When those
+    columns are costly (a parsed request's validation, a compiled model's
+    score) that evaluates them twice or more per row.  A one-element
+    generator keeps them computed once: each row yields itself when the
+    condition holds and nothing otherwise.
+    """
+    from pyspark.sql import functions as F
+
+    cols = columns if columns is not None else df.columns
+    row = F.struct(*[F.col(f"`{c}`") for c in cols])
+    return df.select(F.inline(F.when(condition, F.array(row))))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from attrition.functions.columns import cross_entropy, ratio, ratio_or_null
+from attrition.functions.columns import cross_entropy, keep_where, ratio, ratio_or_null
 from attrition.operators.ordered import sums_above
 from attrition.spec import GATE_ACCURACY, GATE_PRECISION, GATE_RECALL
 
@@ -92,8 +92,8 @@ def score_counts(df: DataFrame, label: str = "label", score: str = "Prob",
                  group: Sequence[str] = ()) -> DataFrame:
     """One row per distinct score (per group): label-1 rows ``pos`` and label-0 rows ``neg``."""
     y = F.col(label)
-    return (df.where(F.col(score).isNotNull())
-            .groupBy(*group, F.col(score).alias("threshold"))
+    rows = keep_where(df, F.col(score).isNotNull(), [*group, label, score])
+    return (rows.groupBy(*group, F.col(score).alias("threshold"))
             .agg(F.count(F.when(y == 1, 1)).alias("pos"), F.count(F.when(y == 0, 1)).alias("neg")))
 
 
@@ -136,12 +136,14 @@ def pr_curve(df: DataFrame, label: str = "label", score: str = "Prob") -> DataFr
 
 
 def ranking_metrics(df: DataFrame, label: str = "label", score: str = "Prob",
-                    group: Sequence[str] = ()) -> DataFrame:
+                    group: Sequence[str] = (), with_log_loss: bool = False) -> DataFrame:
     """ROC AUC (ties count half) and average precision, per group when given.
 
     AUC = sum over scores t of neg(t) * (pos above t + pos(t) / 2) / (P * N);
     AP = sum over t of pos(t) * precision(t) / P.  Null when a needed class
-    is absent.
+    is absent.  With ``with_log_loss`` the score is a probability and the
+    mean cross-entropy comes from the same per-score counts, so the rows are
+    read once for all three.
     """
     counts = score_counts(df, label, score, group)
     acc = sums_above(counts, group, "threshold", ["pos", "neg"])
@@ -152,6 +154,10 @@ def ranking_metrics(df: DataFrame, label: str = "label", score: str = "Prob",
     P = F.max("pos_total")
     N = F.max("neg_total")
     aggs = [ratio_or_null(auc_num, P * N).alias("roc_auc"), ratio_or_null(ap_num, P).alias("average_precision")]
+    if with_log_loss:
+        t = F.col("threshold")
+        ce = F.col("pos") * cross_entropy(F.lit(1), t) + F.col("neg") * cross_entropy(F.lit(0), t)
+        aggs.append(ratio_or_null(F.sum(ce), F.sum(F.col("pos") + F.col("neg"))).alias("log_loss"))
     out = acc.groupBy(*group).agg(*aggs) if group else acc.agg(*aggs)
     return out
 

@@ -149,10 +149,14 @@ def split_three_way(df: DataFrame, seed: int = 1729, row_id: str = "row_id") ->
                              round_up_first=False)
 
 
-def sample_exact(df: DataFrame, n: int, seed: int = 42, row_id: str = "row_id") -> DataFrame:
-    """Exactly ``min(n, rows)`` rows without replacement, chosen by a seeded hash order.
+def sample_exact(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
+    """Exactly ``min(n, rows)`` rows without replacement, chosen by a seeded hash of the row.
 
-    Planned as a distributed top-k: each task keeps its ``n`` best rows.
+    Rows are ordered by a hash of the seed and all their columns, then by the
+    columns themselves; only identical rows tie, and those are
+    interchangeable, so the sample's content does not depend on partitioning
+    or retries.  Planned as a distributed top-k: each task keeps ``n`` rows.
     """
-    return (df.withColumn("__order", seeded_order(seed, row_id))
-            .orderBy("__order", row_id).limit(n).drop("__order"))
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    return (df.withColumn("__order", F.xxhash64(F.lit(int(seed)), *cols))
+            .orderBy("__order", *cols).limit(n).drop("__order"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from attrition.functions.columns import cross_entropy, sigmoid
+from attrition.functions.columns import sigmoid
 from attrition.functions.trees import (
     TreeModel, cumulative_margins_column, load_models, margin_column)
 from attrition.operators.metrics import ranking_metrics
@@ -77,9 +77,8 @@ def learning_curve(df: DataFrame, model: TreeModel, label: str = "label") -> Dat
                           F.posexplode(cumulative_margins_column(model)).alias("i", "m"))
                 .select((F.col("i") + 1).cast("int").alias("iteration"), "label",
                         sigmoid(F.col("m")).alias("p")))
-    ll = per_iter.groupBy("iteration").agg(F.avg(cross_entropy(F.col("label"), F.col("p"))).alias("log_loss"))
-    auc = ranking_metrics(per_iter, "label", "p", group=["iteration"]).select("iteration", "roc_auc")
-    return ll.join(auc, on="iteration", how="left").select("iteration", "log_loss", "roc_auc")
+    out = ranking_metrics(per_iter, "label", "p", group=["iteration"], with_log_loss=True)
+    return out.select("iteration", "log_loss", "roc_auc")
 
 
 def score_models(df: DataFrame, nodes: DataFrame, label: str = "label") -> DataFrame:
@@ -99,11 +98,10 @@ def score_models(df: DataFrame, nodes: DataFrame, label: str = "label") -> DataF
 def compare_models(df: DataFrame, nodes: DataFrame, label: str = "label") -> DataFrame:
     """Per model: tree count, ROC AUC, average precision and log loss over the labelled rows."""
     scored = score_models(df, nodes, label)
-    ranks = ranking_metrics(scored, "label", "Prob", group=["model_id"])
-    ll = scored.groupBy("model_id").agg(F.avg(cross_entropy(F.col("label"), F.col("Prob"))).alias("log_loss"))
+    ranks = ranking_metrics(scored, "label", "Prob", group=["model_id"], with_log_loss=True)
     trees = (nodes.groupBy("model_id")
              .agg(F.count_distinct("tree").cast("int").alias("trees")))
-    return (trees.join(ranks, on="model_id", how="left").join(ll, on="model_id", how="left")
+    return (trees.join(ranks, on="model_id", how="left")
             .select("model_id", "trees", "roc_auc", "average_precision", "log_loss"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from attrition.functions.columns import sigmoid
+from attrition.functions.columns import keep_where, sigmoid
 from attrition.functions.trees import TreeModel, load_model, margin_column
 from attrition.operators import (
     encode, explain, metrics, monitor, ordered, profile, requests, scoring, usage)
@@ -483,7 +483,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
                   compression="snappy")
     write_parquet(explain.shap_values(validation, model, SUBSCRIBER_SPEC.feature_columns),
                   os.path.join(folder, "shap_values"), compression="snappy")
-    sample = _scored_sample(split, model)
+    sample = _scored_sample(split.drop("row_id", "split"), model)
     write_parquet(_distribution(sample, _edges(sample)), os.path.join(folder, "baseline"),
                   compression="snappy")
     values = [m.accuracy, m.precision, m.recall, m.f1, r.roc_auc, r.average_precision]
@@ -512,20 +512,19 @@ def _distribution(wide: DataFrame, edges: DataFrame) -> DataFrame:
 
 def monitoring_baseline(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
     """Distribution of each model input and of the score on a 1,000-row sample of the feature rows."""
-    rows = ordered.with_row_ids(feature_table(spark, data_dir))
-    sample = _scored_sample(rows, _model(spark, data_dir, model_id))
+    sample = _scored_sample(feature_table(spark, data_dir), _model(spark, data_dir, model_id))
     return _distribution(sample, _edges(sample))
 
 
 def feature_drift_by_bin(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
     """Live share of each baseline bin among served requests against its training-time share."""
     model = _model(spark, data_dir, model_id)
-    rows = ordered.with_row_ids(feature_table(spark, data_dir))
-    sample = _scored_sample(rows, model)
+    sample = _scored_sample(feature_table(spark, data_dir), model)
     edges = materialize(_edges(sample), "baseline-edges")
     baseline = _distribution(sample, edges)
     reqs = tables.score_requests(spark, data_dir).dropDuplicates(["request_id"])
-    served = serving.scored_requests(reqs, model, SUBSCRIBER_SPEC).where(F.col("error").isNull())
+    scored = serving.scored_requests(reqs, model, SUBSCRIBER_SPEC)
+    served = materialize(keep_where(scored, F.col("error").isNull(), ["features", "churn_prob"]), "served")
     live_wide = served.select(*requests.feature_columns(F.col("features"), SUBSCRIBER_SPEC), "churn_prob")
     live = _distribution(live_wide, edges)
     return monitor.drift(baseline, live)

@@ -200,13 +200,14 @@ _FEATURE_DOUBLES = ", ".join(f'CAST("{c}" AS DOUBLE) AS "{c}"' for c in _S.featu
 _FEATURE_NAMES = ", ".join(f'"{c}"' for c in _S.feature_columns)
 
 
-def scored_rows(model_id: int = _DEFAULT_MODEL, source: str = FEATURE_TABLE, extra: str = "",
-                keys: str = "f.User_id, f.Churn AS label") -> str:
-    """Rows of ``source`` scored by walking each tree of the model node by node.
+def _walk(source: str, model_filter: str) -> str:
+    """CTEs that walk every row of ``source`` down every tree of the selected models.
 
-    Output: rid, the ``keys`` columns, Prob and the ``extra`` columns.
+    Defines f (the rows with a row id), nodes, and leaf_values(rid, model_id,
+    tree, value) for the leaf each row reaches in each tree.  Damaged trees
+    follow the scoring rules: no feature means leaf, a null threshold goes
+    right, a missing child or null value adds nothing.
     """
-    extra_sel = f", {extra}" if extra else ""
     return f"""
 WITH RECURSIVE f AS (
   SELECT row_number() OVER () AS rid, * FROM ({source}) src
@@ -215,29 +216,102 @@ vals AS (
   UNPIVOT (SELECT rid, {_FEATURE_DOUBLES} FROM f) ON {_FEATURE_NAMES} INTO NAME feature VALUE v
 ),
 nodes AS (
-  SELECT DISTINCT tree, node, feature, threshold, "left", "right", value
-  FROM tree_nodes WHERE model_id = {model_id}
+  SELECT DISTINCT model_id, tree, node, feature, threshold, "left", "right", value
+  FROM tree_nodes WHERE {model_filter}
 ),
-sizes AS (SELECT tree, count(*) AS n_nodes FROM nodes GROUP BY tree),
-walk(rid, tree, node, depth) AS (
-  SELECT f.rid, t.tree, 0, 0 FROM f, (SELECT DISTINCT tree FROM nodes) t
+sizes AS (SELECT model_id, tree, count(*) AS n_nodes FROM nodes GROUP BY model_id, tree),
+walk(rid, model_id, tree, node, depth) AS (
+  SELECT f.rid, t.model_id, t.tree, 0, 0 FROM f, (SELECT DISTINCT model_id, tree FROM nodes) t
   UNION ALL
-  SELECT w.rid, w.tree, CASE WHEN x.v <= n.threshold THEN n."left" ELSE n."right" END, w.depth + 1
-  FROM walk w JOIN nodes n ON n.tree = w.tree AND n.node = w.node
-  JOIN sizes z ON z.tree = w.tree
+  SELECT w.rid, w.model_id, w.tree, CASE WHEN x.v <= n.threshold THEN n."left" ELSE n."right" END,
+         w.depth + 1
+  FROM walk w JOIN nodes n ON n.model_id = w.model_id AND n.tree = w.tree AND n.node = w.node
+  JOIN sizes z ON z.model_id = w.model_id AND z.tree = w.tree
   JOIN vals x ON x.rid = w.rid AND x.feature = n.feature
   WHERE n.feature IS NOT NULL AND w.depth < z.n_nodes
 ),
+leaf_values AS (
+  SELECT w.rid, w.model_id, w.tree, coalesce(n.value, 0.0) AS value
+  FROM walk w JOIN nodes n ON n.model_id = w.model_id AND n.tree = w.tree AND n.node = w.node
+  WHERE n.feature IS NULL
+)"""
+
+
+def scored_rows(model_id: int = _DEFAULT_MODEL, source: str = FEATURE_TABLE, extra: str = "",
+                keys: str = "f.User_id, f.Churn AS label") -> str:
+    """Rows of ``source`` scored by walking each tree of the model node by node.
+
+    Output: rid, the ``keys`` columns, Prob and the ``extra`` columns.  Leaves
+    are added in tree order, as the compiled model adds them.
+    """
+    extra_sel = f", {extra}" if extra else ""
+    return _walk(source, f"model_id = {model_id}") + f""",
 margins AS (
-  SELECT w.rid, list_reduce(list(coalesce(n.value, 0.0) ORDER BY n.tree), lambda a, b: a + b) AS m
-  FROM walk w JOIN nodes n ON n.tree = w.tree AND n.node = w.node
-  WHERE n.feature IS NULL GROUP BY w.rid
+  SELECT rid, list_reduce(list(value ORDER BY tree), lambda a, b: a + b) AS m
+  FROM leaf_values GROUP BY rid
 )
 SELECT f.rid, {keys}, 1 / (1 + exp(-coalesce(m.m, 0.0))) AS Prob{extra_sel}
 FROM f LEFT JOIN margins m ON m.rid = f.rid
 """
 
 
+def _grouped_ranking(scored: str, group: str, score: str = "p") -> str:
+    """ROC AUC, average precision and log loss per group of (group, label, score) rows."""
+    return f"""
+WITH g AS (
+  SELECT {group}, {score} AS t, count(CASE WHEN label = 1 THEN 1 END) AS pos,
+         count(CASE WHEN label = 0 THEN 1 END) AS neg
+  FROM ({scored}) s GROUP BY {group}, {score}
+),
+c AS (
+  SELECT {group}, t, pos, neg,
+         sum(pos) OVER (PARTITION BY {group} ORDER BY t DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tp,
+         sum(neg) OVER (PARTITION BY {group} ORDER BY t DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS fp,
+         sum(pos) OVER (PARTITION BY {group}) AS P, sum(neg) OVER (PARTITION BY {group}) AS N
+  FROM g
+)
+SELECT {group},
+       CASE WHEN max(P) > 0 AND max(N) > 0 THEN sum(neg * (tp - pos + pos / 2.0)) / (max(P) * max(N)) END AS roc_auc,
+       CASE WHEN max(P) > 0 THEN sum(pos * tp / (tp + fp)) / max(P) END AS average_precision,
+       sum(pos * -ln(least(greatest(t, 1e-15), 1 - 1e-15))
+           + neg * -ln(1 - least(greatest(t, 1e-15), 1 - 1e-15))) / sum(pos + neg) AS log_loss
+FROM c GROUP BY {group}
+"""
+
+
+_CURVE_POINTS = _walk(FEATURE_TABLE, f"model_id = {_DEFAULT_MODEL}") + """,
+trees AS (SELECT DISTINCT tree FROM nodes),
+per_tree AS (
+  SELECT f.rid, f.Churn AS label, t.tree, coalesce(l.value, 0.0) AS value
+  FROM f CROSS JOIN trees t LEFT JOIN leaf_values l ON l.rid = f.rid AND l.tree = t.tree
+),
+per_row AS (SELECT rid, label, list(value ORDER BY tree) AS vals FROM per_tree GROUP BY rid, label)
+SELECT CAST(k AS INTEGER) AS iteration, label,
+       1 / (1 + exp(-list_reduce(list_slice(vals, 1, k), lambda a, b: a + b))) AS p
+FROM per_row, range(1, (SELECT count(*) FROM trees) + 1) r(k)
+"""
+
+LEARNING_CURVE = f"""
+SELECT iteration, log_loss, roc_auc FROM ({_grouped_ranking(_CURVE_POINTS, "iteration")}) r
+"""
+
+_ALL_MODEL_SCORES = _walk(FEATURE_TABLE, "true") + """,
+margins AS (
+  SELECT rid, model_id, list_reduce(list(value ORDER BY tree), lambda a, b: a + b) AS m
+  FROM leaf_values GROUP BY rid, model_id
+)
+SELECT m.model_id, f.Churn AS label, 1 / (1 + exp(-m.m)) AS p
+FROM f JOIN margins m ON m.rid = f.rid
+"""
+
+COMPARE_MODEL_VERSIONS = f"""
+WITH r AS ({_grouped_ranking(_ALL_MODEL_SCORES, "model_id")}),
+t AS (SELECT model_id, CAST(count(DISTINCT tree) AS INTEGER) AS trees FROM tree_nodes GROUP BY model_id)
+SELECT t.model_id, t.trees, r.roc_auc, r.average_precision, r.log_loss
+FROM t LEFT JOIN r ON r.model_id = t.model_id
+"""
+
+
 SCORED = scored_rows()
 
 SCORE_ALL_SUBSCRIBERS = f"SELECT User_id, label, Prob FROM ({SCORED}) s"
@@ -511,6 +585,8 @@ RESULT_SQL = {
     "top_risk_subscribers": TOP_RISK_SUBSCRIBERS,
     "latest_successful_run": LATEST_SUCCESSFUL_RUN,
     "shap_base_value": SHAP_BASE_VALUE,
+    "learning_curve": LEARNING_CURVE,
+    "compare_model_versions": COMPARE_MODEL_VERSIONS,
     "parse_score_requests": PARSE_SCORE_REQUESTS,
     "request_reject_counts": REQUEST_REJECT_COUNTS,
     "stream_score_requests": STREAM_SCORE_REQUESTS,
