@@ -113,12 +113,22 @@ def tree_sqls(model: TreeModel, first: int | None = None) -> list[str]:
     return [tree_sql(model.trees[t]) for t in ids]
 
 
+# Trees are added in chunks of this many: each chunk left to right, then the chunk sums left to right.
+SUM_CHUNK = 8
+
+
 def margin_sql(model: TreeModel, first: int | None = None) -> str:
-    """SQL text of the summed leaf values, added in tree order."""
-    parts = tree_sqls(model, first)
+    """SQL text of the summed leaf values.
+
+    Trees are summed in tree order within chunks of ``SUM_CHUNK``, then the
+    chunk sums in order.  The shallow sum keeps each generated method small
+    enough for the JIT compiler, several times faster than one long chain.
+    """
+    parts = [f"({p})" for p in tree_sqls(model, first)]
     if not parts:
         return "0.0D"
-    return " + ".join(f"({p})" for p in parts)
+    chunks = ["(" + " + ".join(parts[i:i + SUM_CHUNK]) + ")" for i in range(0, len(parts), SUM_CHUNK)]
+    return " + ".join(chunks)
 
 
 def margin_column(model: TreeModel, first: int | None = None) -> Column:

@@ -21,7 +21,7 @@ from attrition.operators import (
     encode, explain, metrics, monitor, ordered, profile, requests, scoring, usage)
 from attrition.plans import features as feat
 from attrition.plans import training
-from attrition.session import job_folder, materialize
+from attrition.session import job_folder, materialize, tune_codegen
 from attrition.sources import tables
 from attrition.sources.sinks import read_csv, write_csv, write_parquet
 from attrition.streaming import serving
@@ -153,6 +153,7 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # Scoring with frozen tree-table models and evaluating the scores.
 
 def _model(spark: SparkSession, data_dir: str, model_id: int) -> TreeModel:
+    tune_codegen(spark)
     return load_model(tables.tree_nodes(spark, data_dir), model_id)
 
 
@@ -289,6 +290,7 @@ def latest_successful_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_latest_model(spark: SparkSession, data_dir: str,
                             pipeline: str = "churn-train-nightly") -> DataFrame:
     """Active subscribers scored by the model of the pipeline's latest successful run."""
+    tune_codegen(spark)
     nodes = tables.tree_nodes(spark, data_dir)
     run = scoring.latest_model_run(tables.training_runs(spark, data_dir), nodes, pipeline).first()
     if run is None:
@@ -311,6 +313,7 @@ def learning_curve(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_M
 
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every frozen model compared by ROC AUC, average precision and log loss."""
+    tune_codegen(spark)
     feats = feature_table(spark, data_dir).withColumnRenamed("Churn", "label")
     return scoring.compare_models(feats, tables.tree_nodes(spark, data_dir), "label")
 
@@ -455,6 +458,7 @@ def batch_score_trained(spark: SparkSession, data_dir: str, output: str | None =
 def shap_values_trained(spark: SparkSession, data_dir: str) -> DataFrame:
     """TreeSHAP values of the validation rows under the trained model."""
     run = training_run(spark, data_dir)
+    tune_codegen(spark)
     model = load_model(spark.read.parquet(run.tree_table_path), run.model_id)
     validation = spark.read.parquet(run.split_path).where(F.col("split") == "validation")
     return explain.shap_values(validation, model, SUBSCRIBER_SPEC.feature_columns)
@@ -472,6 +476,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = training_run(spark, data_dir)
     folder = os.path.dirname(run.model_path)
+    tune_codegen(spark)
     model = load_model(spark.read.parquet(run.tree_table_path), run.model_id)
     split = spark.read.parquet(run.split_path)
     validation = split.where(F.col("split") == "validation")

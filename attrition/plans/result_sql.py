@@ -237,19 +237,33 @@ leaf_values AS (
 )"""
 
 
+# Per row (and model): leaf values summed in tree order within chunks of 8 trees, then chunk sums in order.
+_CHUNKED_MARGINS = """ordinals AS (
+  SELECT model_id, tree, (dense_rank() OVER (PARTITION BY model_id ORDER BY tree) - 1) // 8 AS chunk
+  FROM (SELECT DISTINCT model_id, tree FROM nodes) t
+),
+chunk_sums AS (
+  SELECT l.rid, l.model_id, o.chunk, list_reduce(list(l.value ORDER BY l.tree), lambda a, b: a + b) AS s
+  FROM leaf_values l JOIN ordinals o ON o.model_id = l.model_id AND o.tree = l.tree
+  GROUP BY l.rid, l.model_id, o.chunk
+),
+margins AS (
+  SELECT rid, model_id, list_reduce(list(s ORDER BY chunk), lambda a, b: a + b) AS m
+  FROM chunk_sums GROUP BY rid, model_id
+)"""
+
+
 def scored_rows(model_id: int = _DEFAULT_MODEL, source: str = FEATURE_TABLE, extra: str = "",
                 keys: str = "f.User_id, f.Churn AS label") -> str:
     """Rows of ``source`` scored by walking each tree of the model node by node.
 
     Output: rid, the ``keys`` columns, Prob and the ``extra`` columns.  Leaves
-    are added in tree order, as the compiled model adds them.
+    are added as the compiled model adds them: in tree order within chunks of
+    8 trees, then the chunk sums in order.
     """
     extra_sel = f", {extra}" if extra else ""
     return _walk(source, f"model_id = {model_id}") + f""",
-margins AS (
-  SELECT rid, list_reduce(list(value ORDER BY tree), lambda a, b: a + b) AS m
-  FROM leaf_values GROUP BY rid
-)
+{_CHUNKED_MARGINS}
 SELECT f.rid, {keys}, 1 / (1 + exp(-coalesce(m.m, 0.0))) AS Prob{extra_sel}
 FROM f LEFT JOIN margins m ON m.rid = f.rid
 """
@@ -295,11 +309,8 @@ LEARNING_CURVE = f"""
 SELECT iteration, log_loss, roc_auc FROM ({_grouped_ranking(_CURVE_POINTS, "iteration")}) r
 """
 
-_ALL_MODEL_SCORES = _walk(FEATURE_TABLE, "true") + """,
-margins AS (
-  SELECT rid, model_id, list_reduce(list(value ORDER BY tree), lambda a, b: a + b) AS m
-  FROM leaf_values GROUP BY rid, model_id
-)
+_ALL_MODEL_SCORES = _walk(FEATURE_TABLE, "true") + f""",
+{_CHUNKED_MARGINS}
 SELECT m.model_id, f.Churn AS label, 1 / (1 + exp(-m.m)) AS p
 FROM f JOIN margins m ON m.rid = f.rid
 """

@@ -60,3 +60,21 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = job_folder(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+HUGE_METHOD_CONF = "spark.sql.codegen.hugeMethodLimit"
+HUGE_METHOD_DEFAULT = "65535"
+# The JVM does not JIT-compile methods above 8000 bytes of bytecode.
+JIT_METHOD_LIMIT = "8000"
+
+
+def tune_codegen(spark: SparkSession) -> None:
+    """Keep generated methods small enough to be JIT-compiled, unless the user chose a limit.
+
+    A compiled tree model makes a whole-stage method of tens of kilobytes,
+    which the JVM would interpret.  With the limit at 8000 bytes Spark falls
+    back to per-expression code split into small methods; scoring runs
+    several times faster.
+    """
+    if spark.conf.get(HUGE_METHOD_CONF, HUGE_METHOD_DEFAULT) == HUGE_METHOD_DEFAULT:
+        spark.conf.set(HUGE_METHOD_CONF, JIT_METHOD_LIMIT)
