@@ -185,3 +185,40 @@ def quantiles_by_group(values: DataFrame, group: str, probabilities: Sequence[fl
 def rate_columns(num: str, den: str, name: str):
     """Ratio column, null when the denominator is 0."""
     return ratio_or_null(F.col(num), F.col(den)).alias(name)
+
+
+def call_record_quality(calls: DataFrame, type_col: str = "Call_type", duration: str = "Duration",
+                        stuck_minutes: float = 1440.0, late_after: str = "1 day") -> DataFrame:
+    """Per call type as written (null its own group), the anomalies that preprocessing passes through.
+
+    rows; null, NaN, non-positive and stuck (``stuck_minutes``) durations;
+    rows beyond the first per Call_id (copies and re-loads); and late loads,
+    loaded more than ``late_after`` after the call started.
+    """
+    d = F.col(duration)
+    late = F.col("Loaded_at") > F.col("Start_time") + F.expr(f"INTERVAL {late_after}")
+    return (calls.groupBy(type_col)
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count(F.when(d.isNull(), 1)).alias("null_duration"),
+                 F.count(F.when(F.isnan(d), 1)).alias("nan_duration"),
+                 F.count(F.when(~F.isnan(d) & (d <= 0), 1)).alias("nonpositive_duration"),
+                 F.count(F.when(d == F.lit(stuck_minutes), 1)).alias("stuck_duration"),
+                 (F.count(F.lit(1)) - F.count_distinct("Call_id")).alias("repeated_call_ids"),
+                 F.count(F.when(late, 1)).alias("late_loads")))
+
+
+def subscriber_record_quality(subscribers: DataFrame, key: str = "User_id") -> DataFrame:
+    """One row: record counts, repeated records, and keys that carry conflicting records.
+
+    Each key's records are first reduced to distinct records (a partial
+    aggregation), so a key repeated a million times costs one row per task.
+    """
+    per_record = subscribers.groupBy(*subscribers.columns).agg(F.count(F.lit(1)).alias("copies"))
+    per_key = per_record.groupBy(key).agg(F.count(F.lit(1)).alias("versions"),
+                                          F.sum("copies").alias("rows"))
+    return per_key.agg(
+        F.sum("rows").cast("long").alias("rows"),
+        F.sum("versions").cast("long").alias("distinct_rows"),
+        F.count(F.lit(1)).alias("distinct_keys"),
+        (F.sum("rows") - F.sum("versions")).cast("long").alias("repeated_rows"),
+        F.count(F.when(F.col("versions") > 1, 1)).alias("conflicting_keys"))

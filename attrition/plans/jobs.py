@@ -550,3 +550,13 @@ def split_three_way(spark: SparkSession, data_dir: str, seed: int = 1729) -> Dat
     """Feature rows cut 70/20/10 into 'train', 'eval' and 'test' by a seeded shuffle."""
     rows = ordered.with_row_ids(feature_table(spark, data_dir))
     return ordered.split_three_way(rows, seed=seed)
+
+
+def call_record_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duration anomalies, repeated call ids and late loads per call type as written."""
+    return profile.call_record_quality(tables.call_records(spark, data_dir))
+
+
+def subscriber_record_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated subscriber records and keys that carry conflicting records."""
+    return profile.subscriber_record_quality(tables.subscribers(spark, data_dir))

@@ -557,6 +557,29 @@ v AS (
 SELECT feature, bin_value, count(*) AS count FROM v GROUP BY feature, bin_value
 """
 
+CALL_RECORD_QUALITY = """
+SELECT Call_type, count(*) AS rows,
+       count(CASE WHEN Duration IS NULL THEN 1 END) AS null_duration,
+       count(CASE WHEN isnan(Duration) THEN 1 END) AS nan_duration,
+       count(CASE WHEN NOT isnan(Duration) AND Duration <= 0 THEN 1 END) AS nonpositive_duration,
+       count(CASE WHEN Duration = 1440 THEN 1 END) AS stuck_duration,
+       count(*) - count(DISTINCT Call_id) AS repeated_call_ids,
+       count(CASE WHEN Loaded_at > Start_time + INTERVAL 1 DAY THEN 1 END) AS late_loads
+FROM call_records GROUP BY Call_type
+"""
+
+SUBSCRIBER_RECORD_QUALITY = """
+WITH r AS (
+  SELECT User_id, count(*) AS copies FROM subscribers
+  GROUP BY User_id, State, Area_Code, Intl_Plan, VMail_Plan, VMail_Message, CustServ_Calls, Churn
+),
+k AS (SELECT User_id, count(*) AS versions, sum(copies) AS rows FROM r GROUP BY User_id)
+SELECT CAST(sum(rows) AS BIGINT) AS rows, CAST(sum(versions) AS BIGINT) AS distinct_rows,
+       count(*) AS distinct_keys, CAST(sum(rows) - sum(versions) AS BIGINT) AS repeated_rows,
+       count(CASE WHEN versions > 1 THEN 1 END) AS conflicting_keys
+FROM k
+"""
+
 # Query name to its SQL.
 RESULT_SQL = {
     "preprocess_subscribers": PREPROCESS_SUBSCRIBERS,
@@ -598,6 +621,8 @@ RESULT_SQL = {
     "shap_base_value": SHAP_BASE_VALUE,
     "learning_curve": LEARNING_CURVE,
     "compare_model_versions": COMPARE_MODEL_VERSIONS,
+    "call_record_quality": CALL_RECORD_QUALITY,
+    "subscriber_record_quality": SUBSCRIBER_RECORD_QUALITY,
     "parse_score_requests": PARSE_SCORE_REQUESTS,
     "request_reject_counts": REQUEST_REJECT_COUNTS,
     "stream_score_requests": STREAM_SCORE_REQUESTS,
