@@ -118,9 +118,6 @@ def shap_matrix(x: np.ndarray, paths: Sequence[LeafPath]) -> np.ndarray:
     return phi
 
 
-SHAP_SCHEMA = "User_id bigint, feature string, value double, shap double"
-
-
 def shap_values(df: DataFrame, model: TreeModel, feature_names: Sequence[str],
                 key: str = "User_id") -> DataFrame:
     """Long-form SHAP values: one row per input row and model input (key, feature, value, shap).

@@ -1,8 +1,9 @@
 """Profiling operators: value counts, vocabularies, rates, summaries and duration distributions.
 
 Each is one or two aggregations with map-side partial aggregation, so a hot
-value costs one partial row per task.  Per-group statistics tables are tiny
-(one row per listed call type) and are joined back by broadcast.
+value costs one partial row per task.  The distribution operators broadcast
+their per-group statistics (one row per group); they are meant for group
+columns with a bounded vocabulary, such as the listed call types.
 """
 
 from __future__ import annotations
@@ -12,11 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attrition.functions.columns import normal_density, ratio, ratio_or_null
+from attrition.functions.columns import normal_density, ratio
 from attrition.spec import CALL_TYPES
 
-# Listed call types are few, so their per-type statistics may always be broadcast.
-MAX_BROADCAST_GROUPS = 10_000
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
@@ -182,10 +181,6 @@ def quantiles_by_group(values: DataFrame, group: str, probabilities: Sequence[fl
             .select(group, F.element_at(qs, F.col("i") + 1).alias("q"), "value"))
 
 
-def rate_columns(num: str, den: str, name: str):
-    """Ratio column, null when the denominator is 0."""
-    return ratio_or_null(F.col(num), F.col(den)).alias(name)
-
 
 def call_record_quality(calls: DataFrame, type_col: str = "Call_type", duration: str = "Duration",
                         stuck_minutes: float = 1440.0, late_after: str = "1 day") -> DataFrame:
