@@ -493,7 +493,9 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
                   compression="snappy")
     values = [m.accuracy, m.precision, m.recall, m.f1, r.roc_auc, r.average_precision]
     rows = [(n, float(v) if v is not None else None) for n, v in zip(METRIC_NAMES, values)]
-    return spark.createDataFrame(rows, "metric string, value double")
+    path = os.path.join(folder, "metrics")
+    write_parquet(spark.createDataFrame(rows, "metric string, value double"), path, compression="snappy")
+    return spark.read.parquet(path)
 
 
 MONITORED = list(SUBSCRIBER_SPEC.feature_columns) + ["churn_prob"]
