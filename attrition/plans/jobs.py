@@ -562,3 +562,8 @@ def call_record_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscriber_record_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated subscriber records and keys that carry conflicting records."""
     return profile.subscriber_record_quality(tables.subscribers(spark, data_dir))
+
+
+def sample_feature_rows(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
+    """Exactly min(n, rows) feature rows without replacement, chosen by a seeded hash of the row."""
+    return ordered.sample_exact(feature_table(spark, data_dir), n, seed)
