@@ -567,3 +567,13 @@ def subscriber_record_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_feature_rows(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
     """Exactly min(n, rows) feature rows without replacement, chosen by a seeded hash of the row."""
     return ordered.sample_exact(feature_table(spark, data_dir), n, seed)
+
+
+def learning_curve_trained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation log loss and ROC AUC of the trained model after each tree, as training tracks them."""
+    run = training_run(spark, data_dir)
+    tune_codegen(spark)
+    model = load_model(spark.read.parquet(run.tree_table_path), run.model_id)
+    validation = (spark.read.parquet(run.split_path).where(F.col("split") == "validation")
+                  .withColumnRenamed("Churn", "label"))
+    return scoring.learning_curve(validation, model, "label")

@@ -62,3 +62,15 @@ def test_trained_shap_adds_up(spark, fitted):
     assert np.allclose(base + phi.sum(axis=1), margins, atol=1e-9)
     unused = [i for i, c in enumerate(S.feature_columns) if c not in tree_model.features()]
     assert np.all(phi[:, unused] == 0)
+
+
+def test_learning_curve_ends_at_full_model(spark, fitted):
+    split, _, _, nodes = fitted
+    tree_model = load_model(nodes, 77)
+    rows = split.withColumnRenamed("Churn", "label")
+    curve = {r.iteration: r for r in scoring.learning_curve(rows, tree_model, "label").collect()}
+    assert sorted(curve) == list(range(1, 6))
+    from attrition.operators import metrics
+    full = metrics.ranking_metrics(scoring.score(rows, tree_model, ["label"]), with_log_loss=True).first()
+    assert curve[5].roc_auc == pytest.approx(full.roc_auc)
+    assert curve[5].log_loss == pytest.approx(full.log_loss)
