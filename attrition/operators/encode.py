@@ -69,7 +69,7 @@ def one_hot_discovered(df: DataFrame, columns: Sequence[str], separator: str = "
 
 def select_features(df: DataFrame, spec: FeatureSpec = SUBSCRIBER_SPEC,
                     extra: Sequence[str] | None = None) -> DataFrame:
-    """Project the model inputs in contract order, then the label and key."""
+    """Project the model inputs in model order, then the label and key."""
     tail = list(extra) if extra is not None else [spec.label, spec.key]
     return df.select(*[F.col(f"`{c}`") for c in list(spec.feature_columns) + tail])
 
@@ -82,7 +82,7 @@ def filter_active(df: DataFrame, label: str = "Churn", active_value: int = 0,
 
 
 def feature_array(spec: FeatureSpec = SUBSCRIBER_SPEC) -> Column:
-    """The model inputs as an ``array<double>`` in contract order."""
+    """The model inputs as an ``array<double>`` in model order."""
     return F.array(*[F.col(f"`{c}`").cast(T.DoubleType()) for c in spec.feature_columns])
 
 

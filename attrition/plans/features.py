@@ -30,7 +30,7 @@ def preprocess_subscribers(subscribers: DataFrame, calls: DataFrame,
 
 def build_feature_table(preprocessed: DataFrame, spec: FeatureSpec = SUBSCRIBER_SPEC,
                         extra: list[str] | None = None) -> DataFrame:
-    """The model inputs in contract order, then the label and key: 68 columns.
+    """The model inputs in model order, then the label and key: 68 columns.
 
     Area-code and state indicators come from exact comparisons in one
     projection; an unknown or null value gives all zeros.  ``extra`` columns

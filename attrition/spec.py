@@ -1,4 +1,4 @@
-"""The feature contract shared by batch jobs, training and the request stream.
+"""The feature layout shared by batch jobs, training and the request stream.
 
 Serving is positional, so the order of ``feature_columns`` is part of the
 model's interface: 12 numeric inputs, then one indicator per listed area code,
@@ -31,7 +31,7 @@ GATE_RECALL = 0.7
 GATE_ACCURACY = 0.9
 GATE_PRECISION = 0.9
 
-# The reference training settings: learning rate, trees, leaves per tree.
+# Default training settings: learning rate, trees, leaves per tree.
 LEARNING_RATE = 0.05
 N_TREES = 100
 NUM_LEAVES = 10

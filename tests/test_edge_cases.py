@@ -14,6 +14,7 @@ from attrition.plans.features import build_feature_table, preprocess_subscribers
 from attrition.sources.tables import CALL_RECORDS, SUBSCRIBERS, TREE_NODES
 from attrition.spec import SUBSCRIBER_SPEC as S
 
+# Made-up subscriber and call records covering each preprocessing rule.
 SUBS = [
     (1, "ME", 408, "yes", "no", 0, 4, "yes"),
     (2, "ZZ", 999, "Yes", None, None, 1, "no"),
