@@ -21,7 +21,7 @@ from attrition.operators import (
     encode, explain, metrics, monitor, ordered, profile, requests, scoring, usage)
 from attrition.plans import features as feat
 from attrition.plans import training
-from attrition.session import job_folder, materialize, tune_codegen
+from attrition.session import job_folder, materialize, session_id, tune_codegen
 from attrition.sources import tables
 from attrition.sources.sinks import read_csv, write_csv, write_parquet
 from attrition.streaming import serving
@@ -420,7 +420,7 @@ def training_run(spark: SparkSession, data_dir: str,
                  settings: training.GbtSettings = training.GbtSettings(),
                  model_id: int = TRAINED_MODEL_ID) -> TrainingRun:
     """Split the feature table, fit and save the model; once per session, tables and settings."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), settings, model_id)
+    key = (session_id(spark), os.path.abspath(data_dir), settings, model_id)
     if key in _TRAINED:
         return _TRAINED[key]
     folder = job_folder(spark, "training")

@@ -22,7 +22,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     saved models and stream checkpoints must live on storage every executor
     can reach.  A local-mode session without one gets a fresh scratch folder.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Connect) session has no SparkContext; its configuration names the folder.
+        configured = spark.conf.get(CHECKPOINT_CONF, None)
+        if not configured:
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at shared storage")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
@@ -78,3 +85,11 @@ def tune_codegen(spark: SparkSession) -> None:
     """
     if spark.conf.get(HUGE_METHOD_CONF, HUGE_METHOD_DEFAULT) == HUGE_METHOD_DEFAULT:
         spark.conf.set(HUGE_METHOD_CONF, JIT_METHOD_LIMIT)
+
+
+def session_id(spark: SparkSession) -> str:
+    """An id of the running application, for caches that must not outlive it."""
+    try:
+        return spark.sparkContext.applicationId
+    except Exception:
+        return spark.conf.get("spark.app.id", "") or str(id(spark))
