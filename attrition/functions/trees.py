@@ -146,10 +146,27 @@ def probability_column(model: TreeModel) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin_column(model)))
 
 
-def cumulative_margins_column(model: TreeModel) -> Column:
-    """Array whose element k-1 is the margin of the first k trees, summed in tree order."""
-    per_tree = "array(" + ", ".join(f"CAST(({p}) AS DOUBLE)" for p in tree_sqls(model)) + ")"
-    return F.expr(
-        f"aggregate({per_tree}, named_struct('s', 0.0D, 'acc', CAST(array() AS array<double>)), "
-        "(st, x) -> named_struct('s', st.s + x, 'acc', concat(st.acc, array(st.s + x))), "
-        "st -> st.acc)")
+def with_running_margins(df: DataFrame, model: TreeModel) -> tuple[DataFrame, list[str]]:
+    """Add one column per tree k holding the margin of the first k trees; return them in order.
+
+    Running sums follow the scoring sum: the margin after k trees is the
+    total of the chunks before k's chunk plus the trees of k's chunk up to k,
+    so the last column equals the full margin exactly.  One projection per
+    chunk carries the total forward; within a projection repeated trees are
+    evaluated once (common subexpressions), so a row costs O(trees).
+    """
+    parts = [f"({p})" for p in tree_sqls(model)]
+    names: list[str] = []
+    carry: str | None = None
+    out = df
+    for start in range(0, len(parts), SUM_CHUNK):
+        chunk = parts[start:start + SUM_CHUNK]
+        cols = {}
+        for i in range(len(chunk)):
+            inner = "(" + " + ".join(chunk[:i + 1]) + ")"
+            name = f"__running{start + i}"
+            cols[name] = F.expr(inner if carry is None else f"`{carry}` + {inner}")
+            names.append(name)
+        out = out.withColumns(cols)
+        carry = names[-1]
+    return out, names

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrition.functions.columns import sigmoid
-from attrition.functions.trees import (
-    TreeModel, cumulative_margins_column, load_models, margin_column)
+from attrition.functions.trees import TreeModel, load_models, margin_column, with_running_margins
 from attrition.operators.metrics import ranking_metrics
 
 
@@ -73,8 +72,9 @@ def learning_curve(df: DataFrame, model: TreeModel, label: str = "label") -> Dat
     Each row carries the running margins of the first k trees; exploding them
     gives (iteration, score) rows whose metrics are grouped by iteration.
     """
-    per_iter = (df.select(F.col(label).alias("label"),
-                          F.posexplode(cumulative_margins_column(model)).alias("i", "m"))
+    running, names = with_running_margins(df.withColumnRenamed(label, "__label"), model)
+    per_iter = (running.select(F.col("__label").alias("label"),
+                               F.posexplode(F.array(*[F.col(n) for n in names])).alias("i", "m"))
                 .select((F.col("i") + 1).cast("int").alias("iteration"), "label",
                         sigmoid(F.col("m")).alias("p")))
     out = ranking_metrics(per_iter, "label", "p", group=["iteration"], with_log_loss=True)

@@ -299,10 +299,22 @@ per_tree AS (
   SELECT f.rid, f.Churn AS label, t.tree, coalesce(l.value, 0.0) AS value
   FROM f CROSS JOIN trees t LEFT JOIN leaf_values l ON l.rid = f.rid AND l.tree = t.tree
 ),
-per_row AS (SELECT rid, label, list(value ORDER BY tree) AS vals FROM per_tree GROUP BY rid, label)
+per_row AS (SELECT rid, label, list(value ORDER BY tree) AS vals FROM per_tree GROUP BY rid, label),
+chunked AS (
+  SELECT rid, label, vals,
+         list_transform(range(0, CAST(ceil(len(vals) / 8) AS BIGINT)),
+                        lambda j: list_reduce(list_slice(vals, 8 * j + 1, 8 * j + 8), lambda a, b: a + b)) AS cs
+  FROM per_row
+),
+running AS (
+  SELECT label, k, (k - 1) // 8 AS j,
+         list_reduce(list_slice(vals, 8 * ((k - 1) // 8) + 1, k), lambda a, b: a + b) AS inner_sum, cs
+  FROM chunked, range(1, (SELECT count(*) FROM trees) + 1) r(k)
+)
 SELECT CAST(k AS INTEGER) AS iteration, label,
-       1 / (1 + exp(-list_reduce(list_slice(vals, 1, k), lambda a, b: a + b))) AS p
-FROM per_row, range(1, (SELECT count(*) FROM trees) + 1) r(k)
+       1 / (1 + exp(-(CASE WHEN j = 0 THEN inner_sum
+                           ELSE list_reduce(list_slice(cs, 1, j), lambda a, b: a + b) + inner_sum END))) AS p
+FROM running
 """
 
 LEARNING_CURVE = f"""
