@@ -9,9 +9,9 @@ one signature, and similar sets are certain to share one.
 
 Sharing a signature only nominates a pair.  Pairs are then sifted with a
 parity bitmap, whose differing bits never exceed the true set difference, and
-verified on the whole sets.  Large groups are not expanded into pairs: members
-are compared with a few leaders, joined members count as settled, and only
-members still apart are compared further.
+verified on the whole sets.  Groups are not expanded into pairs: members are
+compared with one leader, and only those still apart afterwards are compared
+with each other, in blocks of bounded size that pass on likely pairs alone.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ from attrition.session import materialize
 
 #: 64-bit words of the parity bitmap of a set.
 BITMAP_WORDS = 16
-#: Each round of comparisons takes this many times the leaders of the round before.
-LEADER_GROWTH = 8
+#: Members of a group are compared in blocks of about this many.
+BLOCK_MEMBERS = 500
 
 
 def size_bands(largest: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -158,6 +158,37 @@ def _verified(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, words: in
             .select("a", "b"))
 
 
+def _compared(members: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of one signature but different components whose bitmaps allow the similarity.
+
+    ``members`` has signature, id, component and ``left``, the members of the
+    group.  A group is dealt into blocks, and each pair of blocks is one row.
+    """
+    blocks = F.ceil(F.col("left") / BLOCK_MEMBERS)
+    dealt = (members.withColumn("block", F.pmod(F.xxhash64("id"), blocks))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+             .join(profiles.select("id", "n_shingles", "bitmap"), "id"))
+    cells = (dealt.groupBy("signature", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
+             .agg(F.collect_list(F.struct("id", "component", "n_shingles", "block", "bitmap")).alias("members")))
+
+    def compare(batches):
+        for batch in batches:
+            x, y = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            for i, cell in enumerate(batch.column(2)):
+                ids, component, size, block = (cell.values.field(k).to_numpy() for k in range(4))
+                bits = cell.values.field(4).flatten().to_numpy().reshape(-1, BITMAP_WORDS)
+                one, two = np.flatnonzero(block == x[i]), np.flatnonzero(block == y[i])
+                flipped = np.zeros((len(one), len(two)), np.int64)
+                for k in range(BITMAP_WORDS):
+                    flipped += np.bitwise_count((bits[one, k, None] ^ bits[None, two, k]).view(np.uint64))
+                likely = flipped * (100 + percent) <= (size[one, None] + size[None, two]) * (100 - percent)
+                a, b = np.nonzero(likely & (component[one, None] != component[None, two]))
+                a, b = ids[one[a]], ids[two[b]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    return cells.select("x", "y", "members").mapInArrow(compare, "a long, b long")
+
+
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                   percent: int = 80) -> DataFrame:
     """(id, n_shingles, component_id) per row of ``docs``: the group of texts that it is linked with.
@@ -186,29 +217,18 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                .agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("a")))
     pairs = groups.join(leaders, "signature").where("a <> id").select("a", F.col("id").alias("b")).distinct()
     links = materialize(_verified(pairs, unique, texts, words, percent), "set-links")
-    open_rows = groups.join(leaders, "signature").where("a <> id").drop("a")
-    leading = 1
     found = connected_components(links)
-    while True:
-        open_rows = (open_rows.drop("component").join(found.withColumnRenamed("node", "id"), "id", "left")
-                     .withColumn("component", F.coalesce("component", "id")))
-        apart = (open_rows.groupBy("signature")
-                 .agg(F.count(F.lit(1)).alias("left"), F.min("component").alias("low"), F.max("component").alias("high"))
-                 .where("low < high").select("signature", "left"))
-        open_rows = materialize(open_rows.drop("left").join(apart, "signature"), "open-groups")
-        if open_rows.isEmpty():
-            break
-        # Each member leads with a chance that gives about ``leading`` leaders a group; in the end all lead.
-        leading *= LEADER_GROWTH
-        leads = F.pmod(F.xxhash64("id", "signature", F.lit(leading)), F.greatest(F.lit(1), F.floor(F.col("left") / leading))) == 0
-        first = open_rows.where(leads).select("signature", F.col("id").alias("a"), F.col("component").alias("component_a"))
-        pairs = (open_rows.join(first, "signature").where("component <> component_a")
-                 .select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct())
-        more = materialize(_verified(pairs, unique, texts, words, percent), "set-links")
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            found = connected_components(links)
-        open_rows = open_rows.where(~leads)
+    # Members that their leader did not bring together are compared with each other.
+    others = (groups.join(leaders, "signature").where("a <> id").select("signature", "id")
+              .join(found.withColumnRenamed("node", "id"), "id", "left")
+              .withColumn("component", F.coalesce("component", "id")))
+    apart = (others.groupBy("signature")
+             .agg(F.count(F.lit(1)).alias("left"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("signature", "left"))
+    pairs = _compared(others.join(apart, "signature"), unique, percent).distinct()
+    more = materialize(_verified(pairs, unique, texts, words, percent), "set-links")
+    if not more.isEmpty():
+        found = connected_components(links.unionByName(more))
 
     found = found.withColumnRenamed("node", "id")
     classes = classes.join(found, "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
