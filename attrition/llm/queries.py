@@ -5,14 +5,35 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from attrition.llm.jaccard_join import similar_texts
+from attrition.llm.mixing import mixed
+from attrition.llm.packing import pack_documents
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def _tokenizer(folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token pieces of all documents and their places in sequences of 1024 tokens.
+
+    The tokenizer folder defaults to the environment variable TOKENIZER_DIR.
+    """
+    return pack_documents(_table(spark, data_dir, "documents"), _tokenizer(tokenizer_dir))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, size, source_size, target, taken): words that the mix takes of each document."""
+    plan = mixed(_table(spark, data_dir, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """(doc_id, n_shingles, component_id): documents grouped by 90% overlap of their 3-word shingles."""
     return similar_texts(_table(spark, data_dir, "documents"), words=3, percent=90)
