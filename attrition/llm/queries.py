@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrition.llm.jaccard_join import similar_texts
+from attrition.llm.language import identify_languages, learn_languages
+from attrition.llm.line_dedup import without_repeats
 from attrition.llm.mixing import mixed
 from attrition.llm.packing import pack_documents
 
@@ -37,3 +39,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """(doc_id, n_shingles, component_id): documents grouped by 90% overlap of their 3-word shingles."""
     return similar_texts(_table(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, text, removed): texts without the passages that an earlier document has."""
+    return without_repeats(_table(spark, data_dir, "documents")).select("doc_id", "text", "removed")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, held_out, lang_pred, score): languages learned from four fifths of the documents, predicted for all."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = identify_languages(docs.select("doc_id", "text"), learn_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
