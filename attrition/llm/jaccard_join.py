@@ -121,22 +121,44 @@ def shingle_sets(docs: DataFrame, id_col: str, text_col: str, words: int) -> Dat
         sets, "id long, shingles array<long>")
 
 
-def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per text: set size, 128-bit set hash, parity bitmap and signatures."""
+def _set_hashes(hashes: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
+    """A 64-bit hash of each set."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes + np.uint64(seed)))])
+    return (sums[ends[1:]] - sums[ends[:-1]]).view(np.int64)
+
+
+def _profiles(docs: DataFrame, words: int) -> DataFrame:
+    """Per text: set size, 128-bit set hash and parity bitmap."""
     def profile(batches):
         for batch in batches:
             for first, last, data, offsets in slices(batch.column(1)):
                 hashes, ends = word_shingles(data, offsets, words)
-                sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes + np.uint64(i)))]) for i in (1, 2)]
-                whole = [(s[ends[1:]] - s[ends[:-1]]).view(np.int64) for s in sums]
+                whole = [pa.array(_set_hashes(hashes, ends, i)) for i in (1, 2)]
                 step = np.arange(last - first + 1) * BITMAP_WORDS
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[first:last], pa.array(np.diff(ends)), pa.array(whole[0]), pa.array(whole[1]),
-                     lists(_bitmaps(hashes, ends), step), lists(*signatures(hashes, ends, percent))],
-                    ["id", "n_shingles", "set_a", "set_b", "bitmap", "signatures"])
+                    [batch.column(0)[first:last], pa.array(np.diff(ends)), *whole, lists(_bitmaps(hashes, ends), step)],
+                    ["id", "n_shingles", "set_a", "set_b", "bitmap"])
+
+    return docs.mapInArrow(profile, "id long, n_shingles long, set_a long, set_b long, bitmap array<long>")
+
+
+def _emitted(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """(signature, set_a) of the texts' sets; equal sets of one task emit once."""
+    def emit(batches):
+        seen: set[int] = set()
+        for batch in batches:
+            for _, _, data, offsets in slices(batch.column(0)):
+                hashes, ends = word_shingles(data, offsets, words)
+                sets = _set_hashes(hashes, ends, 1)
+                fresh = np.zeros(len(sets), bool)
+                for i, key in enumerate(sets.tolist()):
+                    fresh[i] = key not in seen
+                    seen.add(key)
+                values, rows = signatures(*_select(hashes, ends, fresh), percent)
+                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(np.repeat(sets[fresh], np.diff(rows)))],
+                                                 ["signature", "set_a"])
 
-    return docs.mapInArrow(profile, "id long, n_shingles long, set_a long, set_b long, bitmap array<long>, "
-                                    "signatures array<long>")
+    return docs.select("text").mapInArrow(emit, "signature long, set_a long")
 
 
 def _verified(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -201,15 +223,19 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Other columns of ``docs`` are not read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    profiles = materialize(_profiles(texts, words, percent), "set-profiles")
+    profiles = materialize(_profiles(texts, words), "set-profiles")
     filled = profiles.where("n_shingles > 0 and id is not null")
     # Equal sets are one set from here on, known by its smallest id.
-    classes = materialize(filled.groupBy("set_a", "set_b").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")),
+    classes = materialize(filled.groupBy("set_a", "set_b").agg(F.min("id").alias("id")),
                           "set-classes")
-    unique = filled.join(classes.select("id"), "id", "left_semi")
-    emitted = unique.select("id", F.explode("signatures").alias("signature"))
-    shared = emitted.groupBy("signature").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    groups = materialize(emitted.join(shared, "signature"), "signature-groups")
+    unique = filled.join(classes.select("id"), "id", "left_semi").select("id", "n_shingles", "bitmap")
+    # One exchange serves both the search for shared signatures and their members.
+    emitted = _emitted(texts.where("id is not null"), words, percent).repartition("signature")
+    shared = (emitted.groupBy("signature").agg(F.min("set_a").alias("low"), F.max("set_a").alias("high"))
+              .where("low <> high").select("signature"))
+    members = emitted.join(shared, "signature").distinct()
+    groups = materialize(members.join(classes.select("set_a", "id"), "set_a").select("signature", "id"), "signature-groups")
+    groups = groups.join(groups.groupBy("signature").agg(F.count(F.lit(1)).alias("members")), "signature")
 
     # The member with most company is compared first: copies of one text gather around it.
     weights = groups.groupBy("id").agg(F.sum("members").alias("weight"))
