@@ -7,11 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from attrition.llm.chat import rendered_conversations
+from attrition.llm.fingerprints import as_text, likeness, with_fingerprint, with_next
 from attrition.llm.jaccard_join import similar_texts
 from attrition.llm.language import identify_languages, learn_languages
 from attrition.llm.line_dedup import without_repeats
+from attrition.llm.licences import document_licences
 from attrition.llm.mixing import mixed
 from attrition.llm.packing import pack_documents
+from attrition.llm.token_counts import count_tokens
+from attrition.llm.vector_search import top_k
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,3 +57,42 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     found = identify_languages(docs.select("doc_id", "text"), learn_languages(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents and of edited ones, with their likeness.
+
+    The edited text ends in the first half's worth of the document with the
+    next smaller id.  near_edited and near_next compare a document with its
+    edited text and with that next document.
+    """
+    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = with_next(with_fingerprint(docs, "text", "own"), "doc_id", ["text", "own"])
+    half = F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.substring(F.col("text"), F.lit(1), F.length("text") - half), F.substring(F.col("next.text"), F.lit(1), half))
+    rows = with_fingerprint(rows.select("doc_id", F.length("text").cast("long").alias("n_chars"), edited.alias("edited"), "own",
+                                        F.col("next.own").alias("following")), "edited", "changed")
+    return rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), as_text(F.col("own")).alias("fingerprint"),
+                       as_text(F.col("changed")).alias("edited_fingerprint"), likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+                       likeness(F.col("own"), F.col("following")).alias("near_next"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(query_id, rank, vec_id, score): the 20 best matches of every twentieth vector among all others."""
+    return top_k(_table(spark, data_dir, "embeddings"), "id % 20 = 0")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """(doc_id, n_tokens): unigram tokens of every document, over the pieces of the 32,000-piece vocabulary."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return count_tokens(_table(spark, data_dir, "documents"), model)
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, licences, sentences): licences that each document states, and the licence sentences found."""
+    return document_licences(_table(spark, data_dir, "documents"))
+
+
+def maximal_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(conv_id, turns, snapshots, text): logged conversations that no longer one continues, rendered for training."""
+    return rendered_conversations(_table(spark, data_dir, "conversations"))
