@@ -39,12 +39,13 @@ def with_fingerprint(df: DataFrame, text_col: str, name: str, words: int = 5) ->
     empty = F.array(*[F.lit((i << _SHIFT) | _NO_HASH) for i in range(-BINS // 2, BINS // 2)])
     starts = F.sequence(F.lit(0), F.greatest(F.size("__words") - words, F.lit(0)))
     shingles = F.transform(starts, lambda i: F.xxhash64(*[F.get("__words", i + k) for k in range(words)]))
-    step = step.select(*columns, (F.size("__words") > 0).alias("__filled"), F.sort_array(F.concat(shingles, empty)).alias("__hashes"))
+    shingles = F.when(F.size("__words") > 0, shingles).otherwise(F.array().cast("array<bigint>"))
+    step = step.select(*columns, F.sort_array(F.concat(shingles, empty)).alias("__hashes"))
     bin_of = lambda x: F.shiftright(x, _SHIFT)
     first = F.filter("__hashes", lambda x, i: (i == 0) | (bin_of(x) != bin_of(F.get("__hashes", i - 1))))
-    step = step.select(*columns, "__filled", first.alias("__bins"))
+    step = step.select(*columns, first.alias("__bins"))
     has_hash = lambda x: x.bitwiseAND(F.lit(_NO_HASH)) != _NO_HASH
-    step = step.select(*columns, "__filled", "__bins", F.filter("__bins", has_hash).alias("__full"))
+    step = step.select(*columns, "__bins", F.filter("__bins", has_hash).alias("__full"))
 
     def filled(x: Column, i: Column) -> Column:
         tries = [F.get("__bins", F.pmod(F.xxhash64(i, F.lit(k)), F.lit(BINS)).cast("int")) for k in range(PROBES)]
@@ -53,11 +54,12 @@ def with_fingerprint(df: DataFrame, text_col: str, name: str, words: int = 5) ->
         # Hashed with the bin, so that bins with copies of one hash agree by chance one by one.
         return F.xxhash64(kept, i)
 
-    step = step.select(*columns, "__filled", F.when(F.col("__filled"), F.transform("__bins", filled)).alias("__bins"))
-    pack = lambda i: F.aggregate(F.slice("__bins", i * 16 + 1, F.lit(16)), F.lit(0).cast("long"),
-                                 lambda bits, x: F.shiftleft(bits, KEPT_BITS).bitwiseOR(x.bitwiseAND(F.lit((1 << KEPT_BITS) - 1))))
-    packed = F.transform(F.sequence(F.lit(0), F.lit(PACKED - 1)), pack)
-    return step.select(*columns, F.when(F.col("__filled"), packed).otherwise(F.array().cast("array<bigint>")).alias(name))
+    step = step.select(*columns, F.when(F.size("__full") > 0, F.transform("__bins", filled)).alias("__bins"))
+    # Written out word by word: a column that is used once inside a lambda would be computed anew for each element.
+    pack = lambda i: F.aggregate(F.sequence(F.lit(16 * i), F.lit(16 * i + 15)), F.lit(0).cast("long"),
+                                 lambda bits, k: F.shiftleft(bits, KEPT_BITS).bitwiseOR(F.get("__bins", k).bitwiseAND(F.lit((1 << KEPT_BITS) - 1))))
+    packed = F.array(*[pack(i) for i in range(PACKED)])
+    return step.select(*columns, F.when(F.col("__bins").isNotNull(), packed).otherwise(F.array().cast("array<bigint>")).alias(name))
 
 
 def as_text(fingerprint: Column) -> Column:
