@@ -5,8 +5,8 @@ A tree table has one row per node: ``tree``, ``node`` (0 is the root),
 feature value is <= threshold), ``value`` (leaf log-odds) and ``cover``
 (training rows reaching the node).  Scoring compiles each tree into a nested
 ``CASE WHEN`` on the feature columns, so it runs inside whole-stage codegen
-with no Python on the executors.  Only the model itself, whose size is
-bounded and checked, is brought to the driver.
+with no Python on the executors.  Only the model itself is brought to the
+driver, which has to compile it.
 """
 
 from __future__ import annotations
@@ -16,9 +16,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A model larger than this is refused rather than compiled on the driver.
-MAX_MODEL_NODES = 2_000_000
-
 
 @dataclass(frozen=True)
 class Node:
@@ -57,17 +54,14 @@ class TreeModel:
 def load_models(nodes: DataFrame, model_ids: list[int] | None = None) -> dict[int, TreeModel]:
     """Bring the listed models (all when ``model_ids`` is None) to the driver.
 
-    Repeated node rows are copies and collapse.  Refuses models beyond
-    ``MAX_MODEL_NODES`` nodes.
+    Repeated node rows are copies and collapse.
     """
     src = nodes
     if model_ids is not None:
         src = src.where(F.col("model_id").isin([int(m) for m in model_ids]))
     src = src.dropDuplicates(["model_id", "tree", "node"])
     cols = ["model_id", "tree", "node", "feature", "threshold", "left", "right", "value", "cover"]
-    rows = src.select(*cols).limit(MAX_MODEL_NODES + 1).collect()
-    if len(rows) > MAX_MODEL_NODES:
-        raise ValueError(f"tree table holds more than {MAX_MODEL_NODES} nodes")
+    rows = src.select(*cols).toLocalIterator()
     models: dict[int, TreeModel] = {}
     for r in rows:
         m = models.setdefault(int(r.model_id), TreeModel(int(r.model_id)))

@@ -12,9 +12,6 @@ from pyspark.ml.functions import array_to_vector
 from attrition.functions.columns import yes_flag
 from attrition.spec import SUBSCRIBER_SPEC, FeatureSpec
 
-# Most distinct values a discovered encoding may turn into columns.
-MAX_DISCOVERED_LEVELS = 1000
-
 
 def encode_flags(df: DataFrame, columns: Sequence[str], yes: str = "yes") -> DataFrame:
     """Replace each yes/no text column by 1 for the exact text ``yes`` and 0 otherwise."""
@@ -42,28 +39,47 @@ def one_hot_fixed(df: DataFrame, column: str, values: Sequence, separator: str =
     return df.select(*base, *cols)
 
 
-def discovered_levels(df: DataFrame, column: str, limit: int = MAX_DISCOVERED_LEVELS) -> list:
-    """Sorted distinct non-null values of ``column``, refusing more than ``limit``."""
-    rows = (df.select(column).where(F.col(column).isNotNull()).distinct()
-            .orderBy(column).limit(limit + 1).collect())
-    if len(rows) > limit:
-        raise ValueError(f"{column} has more than {limit} distinct values; too many to encode")
+def discovered_levels(df: DataFrame, column: str) -> list:
+    """Sorted distinct non-null values of ``column``.
+
+    They become column names, which the driver holds anyway.  For large
+    vocabularies use a long form such as ``usage.usage_by_type``.
+    """
+    rows = df.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column).collect()
     return [r[0] for r in rows]
 
 
-def one_hot_discovered(df: DataFrame, columns: Sequence[str], separator: str = "_",
-                       limit: int = MAX_DISCOVERED_LEVELS) -> DataFrame:
+def distinct_names(names: Sequence[str], taken: Sequence[str] = ()) -> list[str]:
+    """The names, made unique whatever their case, also against those in ``taken``.
+
+    The first of several names that differ only in case stays as it is; later
+    ones get a numbered suffix.
+    """
+    used = {n.lower() for n in taken}
+    plain = {n.lower() for n in names}
+    out = []
+    for name in names:
+        unique, i = name, 2
+        while unique.lower() in used or (i > 2 and unique.lower() in plain):
+            unique, i = f"{name}_{i}", i + 1
+        used.add(unique.lower())
+        out.append(unique)
+    return out
+
+
+def one_hot_discovered(df: DataFrame, columns: Sequence[str], separator: str = "_") -> DataFrame:
     """Replace each column by one 0/1 column per value found in the data, named ``<column>_<value>``.
 
     Values are compared as written and sorted; a null gives all zeros.  The
-    vocabulary is discovered with one distinct aggregation per column and
-    capped at ``limit`` levels so that the output schema stays bounded.
+    vocabulary is discovered with one distinct aggregation per column.  Names
+    that differ only in case are told apart by a suffix (``distinct_names``).
     """
     out = df
     for column in columns:
-        levels = discovered_levels(out, column, limit)
-        cols = [indicator(column, v, f"{column}{separator}{v}") for v in levels]
-        out = out.select(*[F.col(f"`{c}`") for c in out.columns if c != column], *cols)
+        levels = discovered_levels(out, column)
+        kept = [c for c in out.columns if c != column]
+        names = distinct_names([f"{column}{separator}{v}" for v in levels], kept)
+        out = out.select(*[F.col(f"`{c}`") for c in kept], *[indicator(column, v, n) for v, n in zip(levels, names)])
     return out
 
 

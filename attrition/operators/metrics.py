@@ -153,7 +153,7 @@ def ranking_metrics(df: DataFrame, label: str = "label", score: str = "Prob",
     ap_num = F.sum(F.col("pos") * ratio(tp, tp + fp))
     P = F.max("pos_total")
     N = F.max("neg_total")
-    aggs = [ratio_or_null(auc_num, P * N).alias("roc_auc"), ratio_or_null(ap_num, P).alias("average_precision")]
+    aggs = [ratio_or_null(auc_num, P.cast("double") * N.cast("double")).alias("roc_auc"), ratio_or_null(ap_num, P).alias("average_precision")]
     if with_log_loss:
         t = F.col("threshold")
         ce = F.col("pos") * cross_entropy(F.lit(1), t) + F.col("neg") * cross_entropy(F.lit(0), t)

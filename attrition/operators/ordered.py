@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from attrition.session import materialize
 
 ROWS_PER_BUCKET = 1_000_000
-# At most this many buckets, so the bucket table stays small enough to broadcast.
-MAX_BUCKETS = 100_000
 BUCKET = "__bucket"
 
 
@@ -41,7 +39,7 @@ def with_order_buckets(df: DataFrame, column: str, rows_per_bucket: int = ROWS_P
     """
     if n_rows is None:
         n_rows = df.count()
-    n_buckets = max(1, min(MAX_BUCKETS, math.ceil(n_rows / rows_per_bucket)))
+    n_buckets = max(1, math.ceil(n_rows / rows_per_bucket))
     if n_buckets == 1:
         return df.withColumn(BUCKET, F.when(F.col(column).isNull(), F.lit(-1)).otherwise(F.lit(0)))
     edges = _edges(df, column, n_buckets)
@@ -87,20 +85,22 @@ def sums_above(df: DataFrame, group: Sequence[str], order: str, values: Sequence
     return out
 
 
-def positions(df: DataFrame, order: str, tie: str, rows_per_bucket: int = ROWS_PER_BUCKET,
-              n_rows: int | None = None) -> DataFrame:
-    """Add ``position``: 0-based rank of each row in ascending (order, tie), exact and gap-free.
+def positions(df: DataFrame, order: str, tie: Sequence[str], rows_per_bucket: int = ROWS_PER_BUCKET,
+              n_rows: int | None = None, weight: str | None = None) -> DataFrame:
+    """Add ``position``: the number of rows before each row in ascending (order, tie), exact and gap-free.
 
-    ``order`` should be spread evenly (a hash) so buckets balance; ``tie``
-    must make (order, tie) unique.
+    ``order`` must be a 64-bit hash: its range is cut evenly, so buckets
+    balance without a pass for quantiles.  ``tie`` must make (order, tie)
+    unique.  With ``weight`` a row stands for that many rows.
     """
-    b = with_order_buckets(df, order, rows_per_bucket, n_rows)
-    counts = b.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("__n"))
+    n_buckets = max(1, math.ceil((df.count() if n_rows is None else n_rows) / rows_per_bucket))
+    size = F.col(weight) if weight else F.lit(1)
+    b = df.withColumn(BUCKET, F.floor(F.col(order).cast("double") / F.lit(2.0 ** 64) * n_buckets))
+    counts = b.groupBy(BUCKET).agg(F.sum(size).alias("__n"))
     w = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(BUCKET, F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__off"))
-    joined = b.join(F.broadcast(offsets), on=BUCKET)
-    w_in = Window.partitionBy(BUCKET).orderBy(order, tie)
-    return (joined.withColumn("position", F.col("__off") + F.row_number().over(w_in) - 1)
+    w_in = Window.partitionBy(BUCKET).orderBy(order, *[F.col(f"`{c}`") for c in tie])
+    return (b.join(offsets, on=BUCKET).withColumn("position", F.col("__off") + F.sum(size).over(w_in) - size)
             .drop("__off", BUCKET))
 
 
@@ -114,39 +114,48 @@ def with_row_ids(df: DataFrame, name: str = "row_id") -> DataFrame:
     return materialize(df.withColumn(name, F.monotonically_increasing_id()), "row-ids")
 
 
-def seeded_order(seed: int, row_id: str = "row_id") -> F.Column:
-    """A uniform pseudo-random order key that an independent engine can reproduce."""
-    return F.xxhash64(F.lit(int(seed)), F.col(row_id))
+def content_hash(df: DataFrame, seed: int) -> F.Column:
+    """A seeded hash of a row's content.
+
+    Numbers are hashed as doubles rounded to six decimals, because the last
+    bits of a sum depend on the order in which Spark adds.
+    """
+    parts = [F.round(F.col(f"`{c}`").cast("double"), 6) + F.lit(0.0) if kind != "string" else F.col(f"`{c}`")
+             for c, kind in df.dtypes]
+    return F.xxhash64(F.lit(int(seed)), *parts)
 
 
 def split_by_position(df: DataFrame, cuts: Sequence[float], names: Sequence[str], seed: int,
-                      row_id: str = "row_id", column: str = "split",
-                      round_up_first: bool = True) -> DataFrame:
+                      column: str = "split", round_up_first: bool = True) -> DataFrame:
     """Assign each row to a named slice of a seeded random order with exact slice sizes.
 
     With n rows, slice i ends at ``ceil(cuts[i] * n)`` (or ``int(...)`` when
-    ``round_up_first`` is false).  The result does not depend on partitioning.
+    ``round_up_first`` is false).  The order is a hash of the row's content,
+    so the result depends neither on partitioning nor on where rows are
+    stored.  Identical rows are interchangeable; they are counted first and
+    ordered as one, so a record repeated millions of times is one row there.
+    ``df`` holds numbers and text.
     """
-    n = df.count()
-    ends = [(math.ceil(c * n) if round_up_first else int(c * n)) for c in cuts]
-    keyed = df.withColumn("__order", seeded_order(seed, row_id))
-    ranked = positions(keyed, "__order", row_id, n_rows=n)
-    label = F.lit(names[-1])
-    for end, name in reversed(list(zip(ends, names[:-1]))):
-        label = F.when(F.col("position") < end, F.lit(name)).otherwise(label)
-    return ranked.withColumn(column, label).drop("__order", "position")
-
-
-def split_train_validation(df: DataFrame, validation_fraction: float = 0.2, seed: int = 1729,
-                           row_id: str = "row_id") -> DataFrame:
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    same = materialize(df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__rows")), "distinct-rows")
+    distinct, n = same.agg(F.count(F.lit(1)), F.coalesce(F.sum("__rows"), F.lit(0))).first()
+    ranked = positions(same.withColumn("__order", content_hash(df, seed)), "__order", df.columns, n_rows=distinct, weight="__rows")
+    ends = [0, *[(math.ceil(c * n) if round_up_first else int(c * n)) for c in cuts], n]
+    first, last = F.col("position"), F.col("position") + F.col("__rows")
+    slices = F.array(*[F.struct(F.lit(name).alias(column), (F.least(last, F.lit(b)) - F.greatest(first, F.lit(a))).cast("int").alias("__copies"))
+                       for name, a, b in zip(names, ends, ends[1:])])
+    return (ranked.select(*cols, F.inline(F.filter(slices, lambda x: x["__copies"] > 0)))
+            .select(*cols, column, F.explode(F.array_repeat(F.lit(1), F.col("__copies"))).alias("__copy")).drop("__copy"))
+
+
+def split_train_validation(df: DataFrame, validation_fraction: float = 0.2, seed: int = 1729) -> DataFrame:
     """Random, unstratified split: ``ceil(fraction * n)`` rows get 'validation', the rest 'train'."""
-    return split_by_position(df, [validation_fraction], ["validation", "train"], seed, row_id)
+    return split_by_position(df, [validation_fraction], ["validation", "train"], seed)
 
 
-def split_three_way(df: DataFrame, seed: int = 1729, row_id: str = "row_id") -> DataFrame:
+def split_three_way(df: DataFrame, seed: int = 1729) -> DataFrame:
     """Seeded shuffle cut at int(0.7 n) and int(0.9 n): 'train', 'eval' and 'test'."""
-    return split_by_position(df, [0.7, 0.9], ["train", "eval", "test"], seed, row_id,
-                             round_up_first=False)
+    return split_by_position(df, [0.7, 0.9], ["train", "eval", "test"], seed, round_up_first=False)
 
 
 def sample_exact(df: DataFrame, n: int, seed: int = 42) -> DataFrame:

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from attrition.operators.ordered import sums_above
+
 from attrition.functions.columns import normal_density, ratio
 from attrition.spec import CALL_TYPES
 
@@ -99,6 +101,23 @@ def listed_durations(calls: DataFrame, call_types: Sequence[str] = CALL_TYPES,
             .select(F.col(type_col).alias(type_col), d.alias("x")))
 
 
+def exact_quantiles_by_group(values: DataFrame, group: str, value: str, shares: Sequence[float]) -> DataFrame:
+    """Per group: n, lo, hi and ``qs``, the exact quantiles with linear interpolation.
+
+    Rows are first counted per distinct value; running totals of the counts
+    then tell which values surround each quantile.
+    """
+    counts = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("n"))
+    ranked = sums_above(counts, [group], value, ["n"]).withColumn("before", F.col("n_total") - F.col("n_above") - F.col("n"))
+    x, found = F.col(value), []
+    for share in shares:
+        at = share * (F.col("n_total") - 1)
+        low = F.max(F.when(F.col("before") <= F.floor(at), x))
+        high = F.max(F.when(F.col("before") <= F.ceil(at), x))
+        found.append(low + F.max(at - F.floor(at)) * (high - low))
+    return ranked.groupBy(group).agg(F.max("n_total").alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi"), F.array(*found).alias("qs"))
+
+
 def histogram_by_group(values: DataFrame, group: str, value: str = "x", max_bins: int = 50) -> DataFrame:
     """Density histogram per group with a Freedman-Diaconis bin count capped at ``max_bins``.
 
@@ -109,9 +128,7 @@ def histogram_by_group(values: DataFrame, group: str, value: str = "x", max_bins
     Every bin appears, empty ones with count 0.
     """
     x = F.col(value)
-    stats = (values.groupBy(group)
-             .agg(F.count(F.lit(1)).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi"),
-                  F.percentile(x, F.array(F.lit(0.25), F.lit(0.75))).alias("qs")))
+    stats = exact_quantiles_by_group(values, group, value, (0.25, 0.75))
     r = F.col("qs")[1] - F.col("qs")[0]
     n = F.col("n").cast("double")
     fd = F.ceil((F.col("hi") - F.col("lo")) / (F.lit(2.0) * r * F.pow(n, F.lit(-1.0 / 3.0))))

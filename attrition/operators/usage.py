@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attrition.operators.encode import MAX_DISCOVERED_LEVELS, discovered_levels
+from attrition.operators.encode import discovered_levels, distinct_names
 from attrition.spec import CALL_TYPES
 
 
@@ -31,13 +31,14 @@ def usage_pivot(calls: DataFrame, call_types: Sequence[str] = CALL_TYPES, key: s
     src = calls.select(key, type_col, duration)
     if restrict:
         src = src.where(F.col(type_col).isin(list(call_types)))
+    names = iter(distinct_names([f"{t}_{what}" for t in call_types for what in ("Mins", "Calls")], [key]))
     aggs = []
     for t in call_types:
         is_t = F.col(type_col) == F.lit(t)
         rows_t = F.count(F.when(is_t, F.lit(1)))
-        aggs.append(F.sum(F.when(is_t, F.col(duration))).alias(f"{t}_Mins"))
+        aggs.append(F.sum(F.when(is_t, F.col(duration))).alias(next(names)))
         aggs.append(F.when(rows_t > 0, F.count(F.when(is_t, F.col(duration))))
-                    .alias(f"{t}_Calls"))
+                    .alias(next(names)))
     return src.groupBy(key).agg(*aggs)
 
 
@@ -53,8 +54,11 @@ def usage_by_type(calls: DataFrame, key: str = "User_id", type_col: str = "Call_
 
 
 def usage_pivot_discovered(calls: DataFrame, key: str = "User_id", type_col: str = "Call_type",
-                           duration: str = "Duration",
-                           limit: int = MAX_DISCOVERED_LEVELS) -> DataFrame:
-    """Long-to-wide usage over the call types found in the data (as written), not a fixed list."""
-    types = discovered_levels(calls, type_col, limit)
+                           duration: str = "Duration") -> DataFrame:
+    """Long-to-wide usage over the call types found in the data (as written), not a fixed list.
+
+    Types that differ only in case get columns told apart by a suffix.  With
+    very many types, ``usage_by_type`` gives the same figures in long form.
+    """
+    types = discovered_levels(calls, type_col)
     return usage_pivot(calls, types, key, type_col, duration)

@@ -8,9 +8,12 @@ the written table read back.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +24,7 @@ from attrition.operators import (
     encode, explain, metrics, monitor, ordered, profile, requests, scoring, usage)
 from attrition.plans import features as feat
 from attrition.plans import training
-from attrition.session import job_folder, materialize, session_id, tune_codegen
+from attrition.session import job_folder, materialize, shared_folder
 from attrition.sources import tables
 from attrition.sources.sinks import read_csv, write_csv, write_parquet
 from attrition.streaming import serving
@@ -153,7 +156,6 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # Scoring with frozen tree-table models and evaluating the scores.
 
 def _model(spark: SparkSession, data_dir: str, model_id: int) -> TreeModel:
-    tune_codegen(spark)
     return load_model(tables.tree_nodes(spark, data_dir), model_id)
 
 
@@ -290,7 +292,6 @@ def latest_successful_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_latest_model(spark: SparkSession, data_dir: str,
                             pipeline: str = "churn-train-nightly") -> DataFrame:
     """Active subscribers scored by the model of the pipeline's latest successful run."""
-    tune_codegen(spark)
     nodes = tables.tree_nodes(spark, data_dir)
     run = scoring.latest_model_run(tables.training_runs(spark, data_dir), nodes, pipeline).first()
     if run is None:
@@ -313,7 +314,6 @@ def learning_curve(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_M
 
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every frozen model compared by ROC AUC, average precision and log loss."""
-    tune_codegen(spark)
     feats = feature_table(spark, data_dir).withColumnRenamed("Churn", "label")
     return scoring.compare_models(feats, tables.tree_nodes(spark, data_dir), "label")
 
@@ -405,10 +405,6 @@ class TrainingRun:
     model_id: int
 
 
-# Fits already made in this process, by session, tables and settings.
-_TRAINED: dict[tuple, TrainingRun] = {}
-
-
 def _features_from_csv(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """Write the feature table as CSV with a header, as handed to training, and read it back."""
     path = os.path.join(folder, "features_csv")
@@ -416,27 +412,41 @@ def _features_from_csv(spark: SparkSession, data_dir: str, folder: str) -> DataF
     return read_csv(spark, path, feat.feature_table_schema(SUBSCRIBER_SPEC))
 
 
+def _version(spark: SparkSession, data_dir: str, names: list[str]) -> list[tuple]:
+    """What tells one state of the tables' files from another: paths, sizes and times of change."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return [tuple(spark.read.parquet(tables.table_path(data_dir, n)).select(file.alias("file")).distinct()
+                  .agg(F.count(F.lit(1)), F.expr("bit_xor(file)")).first()) for n in names]
+
+
 def training_run(spark: SparkSession, data_dir: str,
                  settings: training.GbtSettings = training.GbtSettings(),
                  model_id: int = TRAINED_MODEL_ID) -> TrainingRun:
-    """Split the feature table, fit and save the model; once per session, tables and settings."""
-    key = (session_id(spark), os.path.abspath(data_dir), settings, model_id)
-    if key in _TRAINED:
-        return _TRAINED[key]
-    folder = job_folder(spark, "training")
-    rows = ordered.with_row_ids(_features_from_csv(spark, data_dir, folder))
-    split = ordered.split_train_validation(rows, 0.2, seed=settings.seed)
+    """The saved fit for these tables and settings; fits and saves the model if there is none.
+
+    Models lie in a folder of the checkpoint folder that any process finds.
+    Its name follows from the settings and the state of the table files, so
+    changed tables lead to a new fit.
+    """
+    key = repr((settings, model_id, _version(spark, data_dir, ["subscribers", "call_records"])))
+    store = shared_folder(spark, "models", hashlib.sha256(key.encode()).hexdigest()[:32])
+    finished = os.path.join(store, "finished")
+    try:
+        return TrainingRun(*spark.read.parquet(finished).first(), model_id)
+    except AnalysisException:
+        pass  # no finished fit yet
+    folder = os.path.join(store, uuid.uuid4().hex)
     split_path = os.path.join(folder, "split")
-    write_parquet(split, split_path, compression="snappy")
+    write_parquet(ordered.split_train_validation(_features_from_csv(spark, data_dir, folder), 0.2), split_path, compression="snappy")
     split = spark.read.parquet(split_path)
     model = training.fit_gbt(split.where(F.col("split") == "train"), SUBSCRIBER_SPEC, settings)
     model_path = os.path.join(folder, "model")
     training.save_model(model, model_path)
     nodes_path = os.path.join(folder, "tree_nodes")
     write_parquet(training.saved_tree_table(spark, model_path, model_id), nodes_path, compression="snappy")
-    run = TrainingRun(model_path, nodes_path, split_path, model_id)
-    _TRAINED[key] = run
-    return run
+    paths = spark.createDataFrame([(model_path, nodes_path, split_path)], "model_path string, tree_table_path string, split_path string")
+    write_parquet(paths.coalesce(1), finished, compression="snappy")
+    return TrainingRun(model_path, nodes_path, split_path, model_id)
 
 
 def train_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -458,7 +468,6 @@ def batch_score_trained(spark: SparkSession, data_dir: str, output: str | None =
 def shap_values_trained(spark: SparkSession, data_dir: str) -> DataFrame:
     """TreeSHAP values of the validation rows under the trained model."""
     run = training_run(spark, data_dir)
-    tune_codegen(spark)
     model = load_model(spark.read.parquet(run.tree_table_path), run.model_id)
     validation = spark.read.parquet(run.split_path).where(F.col("split") == "validation")
     return explain.shap_values(validation, model, SUBSCRIBER_SPEC.feature_columns)
@@ -476,7 +485,6 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = training_run(spark, data_dir)
     folder = os.path.dirname(run.model_path)
-    tune_codegen(spark)
     model = load_model(spark.read.parquet(run.tree_table_path), run.model_id)
     split = spark.read.parquet(run.split_path)
     validation = split.where(F.col("split") == "validation")
@@ -488,7 +496,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
                   compression="snappy")
     write_parquet(explain.shap_values(validation, model, SUBSCRIBER_SPEC.feature_columns),
                   os.path.join(folder, "shap_values"), compression="snappy")
-    sample = _scored_sample(split.drop("row_id", "split"), model)
+    sample = _scored_sample(split.drop("split"), model)
     write_parquet(_distribution(sample, _edges(sample)), os.path.join(folder, "baseline"),
                   compression="snappy")
     values = [m.accuracy, m.precision, m.recall, m.f1, r.roc_auc, r.average_precision]
@@ -510,7 +518,7 @@ def _scored_sample(rows: DataFrame, model: TreeModel, sample_size: int = 1000, s
 
 
 def _edges(sample: DataFrame) -> DataFrame:
-    return monitor.bin_edges(monitor.long_values(sample, MONITORED))
+    return monitor.bin_edges(monitor.long_values(sample, MONITORED), [*SUBSCRIBER_SPEC.ranged_features, "churn_prob"])
 
 
 def _distribution(wide: DataFrame, edges: DataFrame) -> DataFrame:
@@ -544,14 +552,12 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_train_validation(spark: SparkSession, data_dir: str, seed: int = 1729) -> DataFrame:
     """Feature rows with ``split``: a random ceil(0.2 n) rows 'validation', the rest 'train'."""
-    rows = ordered.with_row_ids(feature_table(spark, data_dir))
-    return ordered.split_train_validation(rows, 0.2, seed=seed)
+    return ordered.split_train_validation(feature_table(spark, data_dir), 0.2, seed=seed)
 
 
 def split_three_way(spark: SparkSession, data_dir: str, seed: int = 1729) -> DataFrame:
     """Feature rows cut 70/20/10 into 'train', 'eval' and 'test' by a seeded shuffle."""
-    rows = ordered.with_row_ids(feature_table(spark, data_dir))
-    return ordered.split_three_way(rows, seed=seed)
+    return ordered.split_three_way(feature_table(spark, data_dir), seed=seed)
 
 
 def call_record_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -572,7 +578,6 @@ def sample_feature_rows(spark: SparkSession, data_dir: str, n: int = 1000, seed:
 def learning_curve_trained(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation log loss and ROC AUC of the trained model after each tree, as training tracks them."""
     run = training_run(spark, data_dir)
-    tune_codegen(spark)
     model = load_model(spark.read.parquet(run.tree_table_path), run.model_id)
     validation = (spark.read.parquet(run.split_path).where(F.col("split") == "validation")
                   .withColumnRenamed("Churn", "label"))

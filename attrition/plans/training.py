@@ -14,7 +14,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,7 +101,3 @@ def mllib_probability(model: PipelineModel, df: DataFrame, keep: list[str],
 
     out = model.transform(df)
     return out.select(*keep, vector_to_array(F.col("__probability"))[1].alias(output))
-
-
-def gbt_model(model: PipelineModel) -> GBTClassificationModel:
-    return model.stages[-1]

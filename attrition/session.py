@@ -7,7 +7,6 @@ Jobs never pick a machine-local folder themselves.  They read
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     On a cluster it raises when the session names none, because lineage cuts,
     saved models and stream checkpoints must live on storage every executor
-    can reach.  A local-mode session without one gets a fresh scratch folder.
+    can reach.  A local-mode session without one uses its warehouse folder.
     """
     try:
         sc = spark.sparkContext
@@ -38,9 +37,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at shared storage before running this job")
-        # A single-machine session has no shared storage to name; its own
-        # scratch folder is as shared as it gets.
-        configured = tempfile.mkdtemp(prefix="attrition-checkpoints-")
+        configured = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "attrition-checkpoints")
         spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -53,8 +50,13 @@ def job_folder(spark: SparkSession, name: str) -> str:
 
 
 def shared_folder(spark: SparkSession, *parts: str) -> str:
-    """A stable folder under the checkpoint folder, e.g. for a model store."""
-    return os.path.join(checkpoint_dir(spark), "attrition", *parts)
+    """A stable folder under the configured checkpoint folder, the same for every process.
+
+    The folder that a SparkContext registers for checkpoints has a random
+    part of its own, so it is used only where none is configured.
+    """
+    registered = checkpoint_dir(spark)
+    return os.path.join(spark.conf.get(CHECKPOINT_CONF, None) or registered, "attrition", *parts)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -73,23 +75,23 @@ HUGE_METHOD_CONF = "spark.sql.codegen.hugeMethodLimit"
 HUGE_METHOD_DEFAULT = "65535"
 # The JVM does not JIT-compile methods above 8000 bytes of bytecode.
 JIT_METHOD_LIMIT = "8000"
+REPEATED_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def tune_codegen(spark: SparkSession) -> None:
-    """Keep generated methods small enough to be JIT-compiled, unless the user chose a limit.
+def prepare_session(spark: SparkSession) -> None:
+    """Set the options that jobs rely on.  Every job calls this first, so their order doesn't matter.
 
-    A compiled tree model makes a whole-stage method of tens of kilobytes,
-    which the JVM would interpret.  With the limit at 8000 bytes Spark falls
-    back to per-expression code split into small methods; scoring runs
-    several times faster.
+    - Generated methods stay small enough to be JIT-compiled, unless the user
+      chose a limit: a compiled tree model makes a whole-stage method of tens
+      of kilobytes, which the JVM would interpret several times slower.
+    - The last of repeated keys in a JSON object counts.
+    - Streams keep their state in RocksDB, off the JVM heap, unless the user
+      chose another provider.
     """
     if spark.conf.get(HUGE_METHOD_CONF, HUGE_METHOD_DEFAULT) == HUGE_METHOD_DEFAULT:
         spark.conf.set(HUGE_METHOD_CONF, JIT_METHOD_LIMIT)
-
-
-def session_id(spark: SparkSession) -> str:
-    """An id of the running application, for caches that must not outlive it."""
-    try:
-        return spark.sparkContext.applicationId
-    except Exception:
-        return spark.conf.get("spark.app.id", "") or str(id(spark))
+    spark.conf.set(REPEATED_KEYS_CONF, "true")
+    if not spark.conf.get(STATE_PROVIDER_CONF, "") or "HDFSBacked" in spark.conf.get(STATE_PROVIDER_CONF):
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)

@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from attrition.session import prepare_session
+
 SUBSCRIBERS = T.StructType([
     T.StructField("User_id", T.LongType()),
     T.StructField("State", T.StringType()),
@@ -81,7 +83,11 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Load one of the retention tables from ``data_dir`` with its declared schema."""
+    """Load one of the retention tables from ``data_dir`` with its declared schema.
+
+    Jobs read their tables here first, so this also prepares the session.
+    """
+    prepare_session(spark)
     return read_parquet(spark, table_path(data_dir, name), SCHEMAS.get(name))
 
 

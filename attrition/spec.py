@@ -71,6 +71,11 @@ class FeatureSpec:
     def numeric_features(self) -> tuple[str, ...]:
         return self.flags + self.counts + self.usage_columns
 
+    @property
+    def ranged_features(self) -> tuple[str, ...]:
+        """Inputs on a continuous scale; the others are flags, counts and indicators."""
+        return tuple(f"{t}_Mins" for t in self.call_types)
+
     @property
     def area_indicators(self) -> tuple[str, ...]:
         sep = self.indicator_separator

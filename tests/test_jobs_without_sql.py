@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from attrition.functions.trees import load_model
 from attrition.operators import explain, scoring
+from attrition.operators.encode import distinct_names
 from attrition.plans import jobs
 from attrition.sources import tables
 from attrition.spec import DEFAULT_MODEL_ID
@@ -73,12 +74,12 @@ def test_baseline_and_drift_shares(spark, request, which):
 def test_discovered_encodings(spark, odd):
     out = jobs.one_hot_discovered(spark, odd)
     states = sorted(r.State for r in jobs.distinct_states(spark, odd).collect())
-    assert [c for c in out.columns if c.startswith("State_")] == [f"State_{s}" for s in states]
+    assert [c for c in out.columns if c.startswith("State_")] == distinct_names([f"State_{s}" for s in states])
     assert "State" not in out.columns and "Area_Code" not in out.columns
     assert out.count() == tables.subscribers(spark, odd).count()
     wide = jobs.usage_pivot_discovered(spark, odd)
     types = sorted(r.Call_type for r in jobs.call_type_counts(spark, odd).collect())
-    assert [c for c in wide.columns if c.endswith("_Mins")] == [f"{t}_Mins" for t in types]
+    assert [c for c in wide.columns if "_Mins" in c] == distinct_names([f"{t}_Mins" for t in types])
 
 
 def test_split_jobs(spark, sf001):

@@ -24,26 +24,31 @@ def test_sums_above_many_buckets(spark):
 
 def test_positions_are_exact_and_gap_free(spark):
     df = spark.range(1000).withColumn("h", F.xxhash64(F.lit(7), F.col("id")))
-    pos = ordered.positions(df, "h", "id", rows_per_bucket=33).collect()
+    pos = ordered.positions(df, "h", ["id"], rows_per_bucket=33).collect()
     assert sorted(r.position for r in pos) == list(range(1000))
     by_pos = sorted(pos, key=lambda r: r.position)
     keys = [(r.h, r.id) for r in by_pos]
     assert keys == sorted(keys)
 
 
-def test_split_sizes_and_partition_independence(spark):
-    base = spark.range(997).select(F.col("id").alias("User_id"), (F.col("id") % 5).alias("x"))
-    rows = ordered.with_row_ids(base)
-    a = ordered.split_train_validation(rows, 0.2, seed=3)
-    b = ordered.split_train_validation(rows.repartition(13), 0.2, seed=3)
-    va = {r.row_id for r in a.where("split = 'validation'").collect()}
-    vb = {r.row_id for r in b.where("split = 'validation'").collect()}
-    assert len(va) == math.ceil(0.2 * 997) and va == vb
-    assert a.count() == 997 and a.select("row_id").distinct().count() == 997
-    three = ordered.split_three_way(rows, seed=5)
+def test_splits_depend_on_content_only(spark):
+    base = spark.range(997).select(F.col("id").alias("User_id"), (F.col("id") % 5).alias("x"), F.lit("a").alias("State=AK"))
+    rows = base.unionByName(base.where("User_id = 3").withColumn("again", F.explode(F.sequence(F.lit(1), F.lit(500)))).drop("again"))
+    a, b = (ordered.split_train_validation(r, 0.2, seed=3).groupBy("User_id", "x", "split").count().collect()
+            for r in (rows, rows.repartition(13)))
+    assert sorted(a) == sorted(b) and sum(r["count"] for r in a) == 1497
+    assert sum(r["count"] for r in a if r.split == "validation") == math.ceil(0.2 * 1497)
+    three = ordered.split_three_way(base, seed=5)
     sizes = {r.split: r["count"] for r in three.groupBy("split").count().collect()}
     assert sizes == {"train": int(0.7 * 997), "eval": int(0.9 * 997) - int(0.7 * 997),
                      "test": 997 - int(0.9 * 997)}
+    assert ordered.split_three_way(base.where("x > 9")).count() == 0
+
+
+def test_auc_of_billions_of_rows(spark, monkeypatch):
+    counts = spark.createDataFrame([(0.9, 4 * 10 ** 9, 10 ** 9), (0.1, 10 ** 9, 5 * 10 ** 9)], "threshold double, pos long, neg long")
+    monkeypatch.setattr(metrics, "score_counts", lambda *_: counts)
+    assert math.isclose(metrics.roc_auc(counts).first().roc_auc, (1 * 2 + 5 * 4.5) / 30)
 
 
 def test_sample_exact(spark):
