@@ -16,9 +16,11 @@ with each other, in blocks of bounded size that pass on likely pairs alone.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrition.llm.components import connected_components
@@ -26,7 +28,9 @@ from attrition.llm.text import lists, mix, slices, word_shingles
 from attrition.session import materialize
 
 #: 64-bit words of the parity bitmap of a set.
-BITMAP_WORDS = 16
+BITMAP_WORDS = 64
+#: Members of a group are first compared on the bitmap folded to this many words.
+FOLDED_WORDS = 16
 #: Members of a group are compared in blocks of about this many.
 BLOCK_MEMBERS = 500
 
@@ -100,7 +104,7 @@ def signatures(hashes: np.ndarray, ends: np.ndarray, percent: int) -> tuple[np.n
 
 
 def _bitmaps(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Parity bitmap of each set: bit ``h mod 1024`` flips with every element ``h``."""
+    """Parity bitmap of each set: bit ``h mod 4096`` flips with every element ``h``."""
     bits = BITMAP_WORDS * 64
     owner = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
     at = owner * bits + (hashes % np.uint64(bits)).astype(np.int64)
@@ -170,7 +174,8 @@ def _verified(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, words: in
     possible = (F.col("n_a") + F.col("n_b")) * (100 - percent)
     sifted = materialize(pairs.join(side("a"), "a").join(side("b"), "b")
                          .where(flipped * (100 + percent) <= possible).select("a", "b", "n_a", "n_b"), "similar-pairs")
-    needed = sifted.select(F.col("a").alias("id")).union(sifted.select("b")).distinct()
+    # Written first, so that its size is known when the join is planned: texts are not shuffled for a few ids.
+    needed = materialize(sifted.select(F.col("a").alias("id")).union(sifted.select("b")).distinct(), "similar-ids")
     sets = materialize(shingle_sets(texts.join(needed, "id", "left_semi"), "id", "text", words), "shingle-sets")
     both = (sifted.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b"))
@@ -187,9 +192,12 @@ def _compared(members: DataFrame, profiles: DataFrame, percent: int) -> DataFram
     group.  A group is dealt into blocks, and each pair of blocks is one row.
     """
     blocks = F.ceil(F.col("left") / BLOCK_MEMBERS)
+    # Exclusive-or of the parts of a parity bitmap is the parity bitmap over fewer bits.
+    fold = lambda i: reduce(Column.bitwiseXOR, [F.col("bitmap")[k] for k in range(i, BITMAP_WORDS, FOLDED_WORDS)])
+    folded = profiles.select("id", "n_shingles", F.array(*[fold(i) for i in range(FOLDED_WORDS)]).alias("bitmap"))
     dealt = (members.withColumn("block", F.pmod(F.xxhash64("id"), blocks))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-             .join(profiles.select("id", "n_shingles", "bitmap"), "id"))
+             .join(folded, "id"))
     cells = (dealt.groupBy("signature", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
              .agg(F.collect_list(F.struct("id", "component", "n_shingles", "block", "bitmap")).alias("members")))
 
@@ -198,10 +206,10 @@ def _compared(members: DataFrame, profiles: DataFrame, percent: int) -> DataFram
             x, y = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             for i, cell in enumerate(batch.column(2)):
                 ids, component, size, block = (cell.values.field(k).to_numpy() for k in range(4))
-                bits = cell.values.field(4).flatten().to_numpy().reshape(-1, BITMAP_WORDS)
+                bits = cell.values.field(4).flatten().to_numpy().reshape(-1, FOLDED_WORDS)
                 one, two = np.flatnonzero(block == x[i]), np.flatnonzero(block == y[i])
                 flipped = np.zeros((len(one), len(two)), np.int64)
-                for k in range(BITMAP_WORDS):
+                for k in range(FOLDED_WORDS):
                     flipped += np.bitwise_count((bits[one, k, None] ^ bits[None, two, k]).view(np.uint64))
                 likely = flipped * (100 + percent) <= (size[one, None] + size[None, two]) * (100 - percent)
                 a, b = np.nonzero(likely & (component[one, None] != component[None, two]))
@@ -226,22 +234,27 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     profiles = materialize(_profiles(texts, words), "set-profiles")
     filled = profiles.where("n_shingles > 0 and id is not null")
     # Equal sets are one set from here on, known by its smallest id.
-    classes = materialize(filled.groupBy("set_a", "set_b").agg(F.min("id").alias("id")),
+    classes = materialize(filled.groupBy("set_a", "set_b").agg(F.min("id").alias("id"), F.max("n_shingles").alias("n")),
                           "set-classes")
     unique = filled.join(classes.select("id"), "id", "left_semi").select("id", "n_shingles", "bitmap")
-    # One exchange serves both the search for shared signatures and their members.
-    emitted = _emitted(texts.where("id is not null"), words, percent).repartition("signature")
-    shared = (emitted.groupBy("signature").agg(F.min("set_a").alias("low"), F.max("set_a").alias("high"))
-              .where("low <> high").select("signature"))
-    members = emitted.join(shared, "signature").distinct()
-    groups = materialize(members.join(classes.select("set_a", "id"), "set_a").select("signature", "id"), "signature-groups")
-    groups = groups.join(groups.groupBy("signature").agg(F.count(F.lit(1)).alias("members")), "signature")
+    # One exchange serves both the search for shared signatures and their members; a window spills where a group is large.
+    alike = Window.partitionBy("signature")
+    members = (_emitted(texts.where("id is not null"), words, percent)
+               .select("signature", "set_a", F.min("set_a").over(alike).alias("low"), F.max("set_a").over(alike).alias("high"))
+               .where("low <> high").select("signature", "set_a").distinct())
+    groups = materialize(members.join(classes.select("set_a", "id", "n"), "set_a").select("signature", "id", "n"), "signature-groups")
+    # Similar sets share many signatures; groups of the same members are one group from here on.
+    kinds = groups.groupBy("signature").agg(F.count(F.lit(1)).alias("members"), F.expr("bit_xor(xxhash64(id))").alias("who"))
+    kinds = kinds.groupBy("members", "who").agg(F.min("signature").alias("signature"), F.count(F.lit(1)).alias("times"))
+    groups = materialize(groups.join(kinds.drop("who"), "signature"), "distinct-groups")
 
     # The member with most company is compared first: copies of one text gather around it.
-    weights = groups.groupBy("id").agg(F.sum("members").alias("weight"))
+    weights = groups.groupBy("id").agg(F.sum(F.col("members") * F.col("times")).alias("weight"))
     leaders = (groups.join(weights, "id").groupBy("signature")
-               .agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("a")))
-    pairs = groups.join(leaders, "signature").where("a <> id").select("a", F.col("id").alias("b")).distinct()
+               .agg(F.max_by(F.struct(F.col("id").alias("a"), F.col("n").alias("n_a")), F.struct("weight", -F.col("id"))).alias("leader"))
+               .select("signature", "leader.*"))
+    of_like_size = F.least("n", "n_a") * 100 >= F.greatest("n", "n_a") * percent
+    pairs = groups.join(leaders, "signature").where(of_like_size).where("a <> id").select("a", F.col("id").alias("b")).distinct()
     links = materialize(_verified(pairs, unique, texts, words, percent), "set-links")
     found = connected_components(links)
     # Members that their leader did not bring together are compared with each other.
