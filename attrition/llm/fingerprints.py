@@ -95,7 +95,8 @@ def with_next(df: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
     heads = dealt.groupBy(BUCKET).agg(F.max(id_col).alias("__head"))
     order = Window.orderBy(F.desc(BUCKET))  # one row per bucket
     before = heads.select("__head", F.lag(BUCKET).over(order).alias("__before"), F.min(BUCKET).over(Window.partitionBy()).alias("__last"))
-    ends = (df.join(before, F.col(id_col).eqNullSafe(F.col("__head")))
+    # At most as many heads as buckets, so texts are not shuffled to find them.
+    ends = (df.join(F.broadcast(before), F.col(id_col).eqNullSafe(F.col("__head")))
             .withColumn(BUCKET, F.coalesce("__before", "__last")).drop("__head", "__before", "__last"))
     both = dealt.withColumn("__added", F.lit(False)).unionByName(ends.withColumn("__added", F.lit(True)))
     follow = Window.partitionBy(BUCKET).orderBy("__added", F.col(id_col).desc_nulls_last(), *columns)

@@ -17,6 +17,7 @@ from attrition.llm.mixing import mixed
 from attrition.llm.packing import pack_documents
 from attrition.llm.token_counts import count_tokens
 from attrition.llm.vector_search import top_k
+from attrition.session import materialize
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,15 +67,17 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     next smaller id.  near_edited and near_next compare a document with its
     edited text and with that next document.
     """
-    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_next(with_fingerprint(docs, "text", "own"), "doc_id", ["text", "own"])
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, data_dir, "documents").select("doc_id", F.xxhash64(text).alias("key"), text.alias("text"))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), F.length("text") - half), F.substring(F.col("next.text"), F.lit(1), half))
-    rows = with_fingerprint(rows.select("doc_id", F.length("text").cast("long").alias("n_chars"), edited.alias("edited"), "own",
-                                        F.col("next.own").alias("following")), "edited", "changed")
-    return rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), as_text(F.col("own")).alias("fingerprint"),
-                       as_text(F.col("changed")).alias("edited_fingerprint"), likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-                       likeness(F.col("own"), F.col("following")).alias("near_next"))
+    rows = with_next(docs, "doc_id", ["key", "text"]).select("doc_id", "key", "text", edited.alias("edited"))
+    rows = with_fingerprint(with_fingerprint(rows, "text", "own").withColumn("n_chars", F.length("text").cast("long")).drop("text"), "edited", "changed")
+    # Only fingerprints are needed from here on; the key orders rows of one id as before.
+    rows = materialize(rows.select("doc_id", "key", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "own", "changed"), "fingerprints")
+    return with_next(rows, "doc_id", ["key", "own"]).select(
+        "doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"), as_text(F.col("changed")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("changed")).alias("near_edited"), likeness(F.col("own"), F.col("next.own")).alias("near_next"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
