@@ -27,6 +27,8 @@ from attrition.session import materialize
 
 #: Pieces of equal size are ranked in blocks of about this many.
 RANK_BLOCK = 100_000
+#: The last round may open at most this share of the sequences that are open already.
+LAST_SHARE = 0.002
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 2, id_col: str = "doc_id",
@@ -66,44 +68,58 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: in
     return out.withColumnRenamed("id", id_col)
 
 
-def _counts(sizes: DataFrame) -> dict[int, int]:
-    """Rows per size; there are at most as many sizes as tokens in a sequence."""
-    return {r[0]: r[1] for r in sizes.groupBy("size").count().collect()}
+def _counts(left: DataFrame, gaps: DataFrame | None) -> tuple[dict[int, int], dict[int, int]]:
+    """Pieces and gaps per size; there are at most as many sizes as tokens in a sequence."""
+    sizes = left.select(F.lit(True).alias("is_piece"), "size")
+    if gaps is not None:
+        sizes = sizes.unionByName(gaps.select(F.lit(False).alias("is_piece"), F.col("free").alias("size")))
+    rows = sizes.groupBy("is_piece", "size").count().collect()
+    return {r[1]: r[2] for r in rows if r[0]}, {r[1]: r[2] for r in rows if not r[0]}
 
 
-def _ranked(rows: DataFrame) -> DataFrame:
-    """Add ``rank`` from 1 within (is_piece, size), without one task for a common size."""
-    totals = rows.groupBy("is_piece", "size").agg(F.ceil(F.count(F.lit(1)) / RANK_BLOCK).alias("blocks"))
-    dealt = (rows.join(F.broadcast(totals), ["is_piece", "size"])
-             .withColumn("block", F.pmod(F.xxhash64("key", "slot"), F.col("blocks"))))
+def _ranked(rows: DataFrame, many: bool) -> DataFrame:
+    """Add ``rank`` from 1 within (is_piece, size); rows name the ``blocks`` of their size.
+
+    ``many`` tells whether any size has more than one block, whose ranks then
+    go on from the blocks before.
+    """
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("key", "slot"), F.col("blocks")))
+    inside = Window.partitionBy("is_piece", "size", "block").orderBy("key", "slot")
+    ranked = dealt.withColumn("rank", F.row_number().over(inside))
+    if not many:
+        return ranked
     before = (dealt.groupBy("is_piece", "size", "block").agg(F.count(F.lit(1)).alias("n"))
               .withColumn("before", F.sum("n").over(Window.partitionBy("is_piece", "size").orderBy("block")) - F.col("n")))
-    inside = Window.partitionBy("is_piece", "size", "block").orderBy("key", "slot")
-    return (dealt.withColumn("rank", F.row_number().over(inside))
-            .join(before.drop("n"), ["is_piece", "size", "block"])
-            .withColumn("rank", F.col("rank") + F.col("before")).select("is_piece", "size", "key", "slot", "rank"))
+    return ranked.join(before.drop("n"), ["is_piece", "size", "block"]).withColumn("rank", F.col("rank") + F.col("before")).drop("before")
 
 
 def best_fit(pieces: DataFrame, length: int = 1024) -> DataFrame:
     """(key, sequence_id, offset) for each row of ``pieces`` (key, size), sizes from 1 to ``length``.
 
-    Keys must be unique.  Offsets of a sequence have no gaps from 0.
+    Keys must be unique.  Offsets of a sequence have no gaps from 0.  A round
+    opens as many sequences as the open pieces need by volume.  The last one,
+    when these are few, opens enough to place every piece.
     """
     spark = pieces.sparkSession
     left, gaps, opened, placed = pieces.select("key", "size"), None, 0, None
-    while wanted := _counts(left):
-        free = _counts(gaps.select(F.col("free").alias("size")).where(F.col("size") >= min(wanted))) if opened else {}
-        volume, largest = sum(s * n for s, n in wanted.items()), max(wanted)
+    while True:
+        wanted, free = _counts(left, gaps)
+        if not wanted:
+            break
+        free = {s: n for s, n in free.items() if s >= min(wanted)}
+        count, volume, largest = sum(wanted.values()), sum(s * n for s, n in wanted.items()), max(wanted)
         more = math.ceil(max(0, volume - sum(s * n for s, n in free.items())) / length)
         if not opened:  # no two of these share a sequence
             more = max(more, sum(n for s, n in wanted.items() if 2 * s > length))
         if not more and max(free, default=0) < largest:
             more = 1
+        # A large gap takes several pieces in one round, each in a slot of its own.
+        most = max(1, math.ceil(2 * count / (sum(free.values()) + more)))
+        enough = math.ceil(count / (length // largest))
+        if enough <= opened * LAST_SHARE:
+            more, most = max(more, enough), length
         new = spark.range(opened, opened + more).select(F.col("id").alias("sequence_id"), F.lit(length).cast("long").alias("free"))
         gaps, opened = gaps.unionByName(new) if opened else new, opened + more
-        # A large gap takes several pieces in one round, each in a slot of its own.
-        usable = sum(free.values()) + more
-        most = max(1, math.ceil(2 * sum(wanted.values()) / usable))
         share = lambda size: max(1, min(size // largest, most))
         slot_sizes: dict[int, int] = {}
         for size, n in [*free.items(), (length, more)]:
@@ -116,13 +132,14 @@ def best_fit(pieces: DataFrame, length: int = 1024) -> DataFrame:
         open_slots, sweep = 0, []
         for size in sorted({*wanted, *slot_sizes}, reverse=True):
             top = open_slots + slot_sizes.get(size, 0)
-            sweep.append((size, open_slots, top))
+            sweep += [(is_piece, size, open_slots, top, math.ceil(n / RANK_BLOCK))
+                      for is_piece, n in ((True, wanted.get(size, 0)), (False, slot_sizes.get(size, 0))) if n]
             open_slots = max(0, top - wanted.get(size, 0))
-        levels = F.broadcast(spark.createDataFrame(sweep, "size long, below long, top long"))
+        levels = F.broadcast(spark.createDataFrame(sweep, "is_piece boolean, size long, below long, top long, blocks long"))
         rows = slots.unionByName(left.select(F.lit(True).alias("is_piece"), "size", "key", F.lit(0).cast("long").alias("slot")))
         level = F.when(F.col("is_piece"), F.col("top") - F.col("rank") + 1).otherwise(F.col("below") + F.col("rank"))
-        ranked = materialize(_ranked(rows).join(levels, "size").withColumn("level", level).drop("below", "top", "rank"),
-                             "packing-ranks")
+        ranked = materialize(_ranked(rows.join(levels, ["is_piece", "size"]), any(r[4] > 1 for r in sweep))
+                             .select("is_piece", "size", "key", "slot", level.alias("level")), "packing-ranks")
         taken = Window.partitionBy("level").orderBy(F.desc("size"), "is_piece")
         matched = (ranked.where("level > 0")
                    .select("is_piece", "key", "size", F.lag("key").over(taken).alias("sequence_id"), F.lag("slot").over(taken).alias("slot"))
@@ -131,9 +148,8 @@ def best_fit(pieces: DataFrame, length: int = 1024) -> DataFrame:
         fitted = materialize(matched.join(gaps, "sequence_id")
                              .select("key", "sequence_id", "size", (length - F.col("free") + F.sum("size").over(within) - F.col("size")).alias("offset")),
                              "packing-places")
-        used = fitted.groupBy("sequence_id").agg(F.sum("size").alias("used"))
-        gaps = materialize(gaps.join(used, "sequence_id", "left").select("sequence_id", (F.col("free") - F.coalesce("used", F.lit(0))).alias("free"))
-                           .where("free > 0"), "packing-gaps")
+        gaps = materialize(gaps.unionByName(fitted.select("sequence_id", (-F.col("size")).alias("free")))
+                           .groupBy("sequence_id").agg(F.sum("free").alias("free")).where("free > 0"), "packing-gaps")
         left = ranked.where("is_piece and level <= 0").select("key", "size")
         fitted = fitted.select("key", "sequence_id", "offset")
         placed = fitted if placed is None else placed.unionByName(fitted)
