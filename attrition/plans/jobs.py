@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from attrition.functions.columns import keep_where, sigmoid
 from attrition.functions.trees import TreeModel, load_model, margin_column
 from attrition.operators import (
-    encode, explain, metrics, monitor, ordered, profile, requests, scoring, usage)
+    encode, explain, metrics, monitor, ordered, profile, requests, retention, scoring, usage)
 from attrition.plans import features as feat
 from attrition.plans import training
 from attrition.session import job_folder, materialize, shared_folder
@@ -582,3 +582,47 @@ def learning_curve_trained(spark: SparkSession, data_dir: str) -> DataFrame:
     validation = (spark.read.parquet(run.split_path).where(F.col("split") == "validation")
                   .withColumnRenamed("Churn", "label"))
     return scoring.learning_curve(validation, model, "label")
+
+
+# Retention work on calls, campaigns and served scores.
+
+def clean_call_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """One row per call: usable calls and, in a table of their own, rejected ones with the reason; returns both."""
+    folder = output or job_folder(spark, "clean_call_records")
+    calls = materialize(retention.clean_calls(tables.call_records(spark, data_dir), SUBSCRIBER_SPEC.call_types), "cleaned-calls")
+    usable, rejected = os.path.join(folder, "call_records.parquet"), os.path.join(folder, "rejected_calls.parquet")
+    write_parquet(calls.where("reject_reason is null").drop("reject_reason"), usable, compression="snappy")
+    write_parquet(calls.where("reject_reason is not null"), rejected, compression="snappy")
+    return (spark.read.parquet(usable).withColumn("reject_reason", F.lit(None).cast("string"))
+            .unionByName(spark.read.parquet(rejected)))
+
+
+def campaign_gain_table(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """Churners that a campaign reaches per tenth of subscribers, riskiest first."""
+    return retention.gain_table(evaluated_scores(spark, data_dir, model_id))
+
+
+def churn_reasons(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """For every active subscriber, the three inputs that raise the churn score most."""
+    model = _model(spark, data_dir, model_id)
+    active = encode.filter_active(feature_table(spark, data_dir), "Churn")
+    return retention.score_reasons(active.withColumn("Prob", sigmoid(margin_column(model))), model, SUBSCRIBER_SPEC.feature_columns,
+                                   ["User_id", "Prob"])
+
+
+def live_model_metrics(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """How well served churn scores came true, per month."""
+    reqs = tables.score_requests(spark, data_dir).dropDuplicates(["request_id"])
+    scored = serving.scored_requests(reqs, _model(spark, data_dir, model_id), SUBSCRIBER_SPEC)
+    served = materialize(keep_where(scored, F.col("error").isNull(), ["request_id", "received_at", "churn_prob"]), "served")
+    return retention.monthly_quality(served, tables.churn_outcomes(spark, data_dir))
+
+
+def stream_score_trained(spark: SparkSession, data_dir: str, folder: str | None = None,
+                         options: serving.StreamOptions = serving.StreamOptions()) -> DataFrame:
+    """Score the request table as a stream with the saved trained model; return the appended scores."""
+    folder = folder or job_folder(spark, "stream_score_trained")
+    run = training_run(spark, data_dir)
+    model = load_model(spark.read.parquet(run.tree_table_path), run.model_id)
+    serving.run_to_end(serving.start_scoring(spark, tables.table_path(data_dir, "score_requests"), model, folder, options))
+    return spark.read.parquet(os.path.join(folder, "scores"))

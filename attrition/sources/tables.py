@@ -39,6 +39,12 @@ SCORE_REQUESTS = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+CHURN_OUTCOMES = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("reported_at", T.TimestampType()),
+    T.StructField("Churn", T.StringType()),
+])
+
 TRAINING_RUNS = T.StructType([
     T.StructField("entity_id", T.LongType()),
     T.StructField("pipeline_id", T.StringType()),
@@ -64,6 +70,7 @@ SCHEMAS = {
     "subscribers": SUBSCRIBERS,
     "call_records": CALL_RECORDS,
     "score_requests": SCORE_REQUESTS,
+    "churn_outcomes": CHURN_OUTCOMES,
     "training_runs": TRAINING_RUNS,
     "tree_nodes": TREE_NODES,
 }
@@ -103,6 +110,10 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_requests")
 
 
+def churn_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "churn_outcomes")
+
+
 def training_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "training_runs")
 
