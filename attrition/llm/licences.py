@@ -1,8 +1,9 @@
 """Licence scan: known licence sentences, matched in order against licence rules.
 
-A text is cut into sentences, each is normalised to lower-case words and looked up
-among known licence sentences.  The identifiers found, in their order, are
-compared with the rules: a rule names the sentences that state a licence.
+A text is normalised to lower-case words with marks where sentences and lines end,
+and known licence sentences are looked up between these marks.  The identifiers
+found, in their order, are compared with the rules: a rule names the sentences
+that state a licence.
 Everything is a DataFrame expression over one row.
 """
 
@@ -64,11 +65,20 @@ SENTENCE_END = r"[.!?:;]+(?=\s|$)|\n\s*\n"
 
 
 def licence_sentences(text: Column, sentences: dict[str, str]) -> Column:
-    """Identifiers of the known sentences in ``text``, in order."""
+    """Identifiers of the known sentences in ``text``, in order.
+
+    A known sentence starts where a sentence or a line starts and ends where
+    one ends, and may be wrapped over lines.  So lines without end
+    punctuation before or after it don't hide it.
+    """
     cut = F.regexp_replace(F.lower(text), SENTENCE_END, "\u0001")
-    parts = F.split(F.regexp_replace(cut, "[^a-z0-9\u0001]+", " "), " ?\u0001 ?")
+    words = F.regexp_replace(cut, "[^a-z0-9\n\u0001]+", " ")
+    lines = F.trim(F.regexp_replace(F.regexp_replace(words, " ?\u0001[ \n\u0001]*+", "\u0001"), " ?\n[ \n]*+", "\n"))
+    # Longer sentences first: they may start with a shorter one.
+    any_known = "|".join(s.replace(" ", "[ \n]") for s in sorted(sentences, key=len, reverse=True))
+    found = F.regexp_extract_all(lines, F.lit(f"(?<![^\n\u0001])(?:{any_known})(?![^\n\u0001])"), F.lit(0))
     known = F.create_map(*[F.lit(x) for pair in sentences.items() for x in pair])
-    return F.array_compact(F.transform(parts, lambda s: F.try_element_at(known, F.trim(s))))
+    return F.transform(found, lambda s: F.try_element_at(known, F.translate(s, "\n", " ")))
 
 
 def document_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sentences: dict[str, str] | None = None,

@@ -58,6 +58,16 @@ def test_licences(spark):
     assert got == {1: ["Apache-2.0"], 2: ["MIT"], 3: [], 4: [], 5: [], 6: ["CC-BY-NC-4.0", "LicenseRef-all-rights-reserved"], 7: []}
 
 
+def test_licence_lines_between_lines_without_end_punctuation(spark):
+    rows = [(1, "A heading\nLicensed under the MIT License\nmore text"), (2, "Copyright 2020 X\nAll rights reserved."),
+            (3, "# A heading\n# Licensed under the\n# MIT License\n# more text"), (4, "Menu\r\nReleased under the MIT License.\r\nHome"),
+            (5, "Licensed under CC BY 4.0\nAll rights reserved"), (6, "It is not licensed under the MIT License\nbut sold")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.sentences for r in document_licences(docs).collect()}
+    assert got == {1: ["mit-notice"], 2: ["all-rights-reserved"], 3: ["mit-notice"], 4: ["mit-notice"],
+                   5: ["cc-by-notice", "all-rights-reserved"], 6: []}
+
+
 def test_conversations(spark):
     # Made-up chat turns.
     talk = [("user", "hi"), ("assistant", "hello"), ("user", "more"), ("assistant", None)]
