@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from attrition.llm.chat import rendered_conversations
-from attrition.llm.licences import document_licences
+from attrition.llm.licences import RULES, document_licences
 from attrition.llm.token_counts import PieceCounter, count_tokens, vocabulary
 
 
@@ -68,6 +68,73 @@ def test_licence_lines_between_lines_without_end_punctuation(spark):
                    5: ["cc-by-notice", "all-rights-reserved"], 6: []}
 
 
+BSD_2 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_LAST = """
+{}. Neither the name of {} nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+BSD_ADVERTISING = """
+3. All advertising materials mentioning features or use of this software must
+   display the following acknowledgement:
+     This product includes software developed by the organization.
+"""
+DISCLAIMER = '\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"\n'
+GPL = """    This program is free software{} you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation{}
+
+    This program is distributed in the hope that it will be useful,
+"""
+LATER = """ either version {} of the License, or
+    (at your option) any later version."""
+OFFICIAL = [
+    ("Apache-2.0", """   Licensed under the Apache License, Version 2.0 (the "License");
+   you may not use this file except in compliance with the License.
+   You may obtain a copy of the License at
+
+       http://www.apache.org/licenses/LICENSE-2.0
+"""),
+    ("Apache-2.0", """# Licensed to the Apache Software Foundation (ASF) under one
+# or more contributor license agreements.  See the NOTICE file
+# distributed with this work for additional information
+# regarding copyright ownership.  The ASF licenses this file
+# to you under the Apache License, Version 2.0 (the
+# "License"); you may not use this file except in compliance
+# with the License.  You may obtain a copy of the License at
+"""),
+    ("MIT", "This project is licensed under the MIT License."),
+    ("BSD-2-Clause", BSD_2 + DISCLAIMER),
+    ("BSD-3-Clause", BSD_2 + BSD_LAST.format(3, "the copyright holder") + DISCLAIMER),
+    ("BSD-3-Clause", BSD_2 + BSD_LAST.format(3, "Example Inc.") + DISCLAIMER),
+    ("BSD-4-Clause", BSD_2 + BSD_ADVERTISING + BSD_LAST.format(4, "the copyright holder") + DISCLAIMER),
+    ("GPL-3.0-only", GPL.format(":", ", version 3.")),
+    ("GPL-3.0-or-later", GPL.format(":", "," + LATER.format(3))),
+    ("GPL-2.0-or-later", GPL.format(";", ";" + LATER.format(2))),
+    ("CC-BY-4.0", "This work is licensed under the Creative Commons Attribution 4.0 International License. To view a copy of this license, visit"),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-4.0", "This work is licensed under CC BY-NC 4.0"),
+    ("LicenseRef-all-rights-reserved", "Copyright (c) 2020 X. All rights reserved."),
+]
+
+
+def test_official_notices(spark):
+    assert {name for name, _ in OFFICIAL} == {name for name, _ in RULES}
+    both = BSD_2 + DISCLAIMER + BSD_2 + BSD_LAST.format(3, "the copyright holder")
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(OFFICIAL)] + [(-1, both)], "doc_id long, text string")
+    got = {r.doc_id: r.licences for r in document_licences(docs).collect()}
+    assert got == {i: [name] for i, (name, _) in enumerate(OFFICIAL)} | {-1: ["BSD-2-Clause", "BSD-3-Clause"]}
+
+
 def test_conversations(spark):
     # Made-up chat turns.
     talk = [("user", "hi"), ("assistant", "hello"), ("user", "more"), ("assistant", None)]
