@@ -1,11 +1,11 @@
 """Removal of passages that repeat across documents, by pairwise line alignment.
 
-Lines that several documents share nominate pairs: a later document is paired
-with the first holders of its shared lines, wherever these stand in stretches
-long enough to matter.  So a group of copies costs one pair per copy, not one
-per two copies.  Each pair is aligned with patience diff, and common blocks of
-at least ``min_words`` words are deleted from the later document.  The first
-holder of a line never loses it.
+A passage is long enough to go if it holds a run of lines that just reaches
+``min_words`` words.  The first holders of such runs are the documents that a
+later one is aligned with, so a group of copies costs one pair per copy, not
+one per two copies, and no passage lacks its pair.  Each pair is aligned with
+patience diff, and common blocks of at least ``min_words`` words are deleted
+from the later document.  The first holder of a line never loses it.
 """
 
 from __future__ import annotations
@@ -17,15 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attrition.llm.text import WORD_SEPARATORS, lists, runs, slices, span_hashes
+from attrition.llm.text import WORD_SEPARATORS, lists, runs, slices, span_hashes, value_hashes
 from attrition.session import materialize
 
 #: Shorter common blocks stay: headings, licence lines and phrases repeat in clean documents.
 MIN_WORDS = 50
 
 
-def line_tables(docs: DataFrame) -> DataFrame:
-    """(id, hashes, words): per text of (id, text), the hash and the number of words of every line."""
+def line_tables(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """(id, hashes, words, runs): per text of (id, text), the hash and the number of words of every line, and the hashes of its least runs."""
     def tables(batches):
         for batch in batches:
             for first, last, data, offsets in slices(batch.column(1)):
@@ -41,17 +41,30 @@ def line_tables(docs: DataFrame) -> DataFrame:
                 begins, _, _ = runs(~WORD_SEPARATORS[data], offsets)
                 words = np.searchsorted(begins, ends) - np.searchsorted(begins, starts)
                 rows = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=last - first))])
+                hashes = span_hashes(data, starts, ends)
+                begin, end = least_runs(words, rows, min_words)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[first:last], lists(span_hashes(data, starts, ends), rows), lists(words.astype(np.int64), rows)],
-                    ["id", "hashes", "words"])
+                    [batch.column(0)[first:last], lists(hashes, rows), lists(words.astype(np.int64), rows),
+                     lists(value_hashes(hashes, begin, end), np.searchsorted(begin, rows))],
+                    ["id", "hashes", "words", "runs"])
 
-    return docs.select("id", "text").mapInArrow(tables, "id long, hashes array<long>, words array<long>")
+    return docs.select("id", "text").mapInArrow(tables, "id long, hashes array<long>, words array<long>, runs array<long>")
 
 
-def stretches(shared: np.ndarray, words: np.ndarray, min_words: int) -> list[tuple[int, int]]:
-    """Maximal runs of true lines that hold at least ``min_words`` words: [start, end)."""
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], shared, [False]]).astype(np.int8)))
-    return [(int(a), int(b)) for a, b in zip(edges[::2], edges[1::2]) if words[a:b].sum() >= min_words]
+def least_runs(words: np.ndarray, rows: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of lines that reach ``min_words`` words, but not without their last or not without their first line: (starts, ends).
+
+    ``rows`` are the offsets of the texts in ``words``; a run stays within one.
+    The runs inside a longer one cover it, but for blank lines at its edges.
+    """
+    sums = np.concatenate([[0], np.cumsum(words)])
+    filled = np.flatnonzero(words)
+    text = np.searchsorted(rows, filled, "right") - 1
+    ends = np.searchsorted(sums, sums[filled] + min_words)
+    starts = np.searchsorted(sums, sums[filled + 1] - min_words, "right") - 1
+    down, up = ends <= rows[text + 1], starts >= rows[text]
+    found = np.unique(np.concatenate([filled[down] * len(sums) + ends[down], starts[up] * len(sums) + filled[up] + 1]))
+    return found // len(sums), found % len(sums)
 
 
 def patience_blocks(old: list[int], new: list[int]) -> list[tuple[int, int, int]]:
@@ -107,45 +120,23 @@ def repeated_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     repeat an id count as one document.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    tables = materialize(line_tables(texts), "line-tables")
-    lines = tables.select("id", F.posexplode(F.arrays_zip("hashes", "words")).alias("line", "of")).select("id", "line", "of.hashes", "of.words")
-    holders = (lines.where("words > 0").groupBy("hashes").agg(F.min("id").alias("holder"), F.max("id").alias("last"))
-               .where("holder < last").drop("last"))
-    # The lines that a document has from an earlier one, gathered per document.
-    known = (lines.join(holders, "hashes").where("holder < id")
-             .groupBy("id").agg(F.collect_list(F.struct("line", "holder")).alias("known")))
-
-    def partners(batches):
-        for batch in batches:
-            ids, holders_of = [], []
-            for i, known, words in zip(*(c.to_pylist() if k == 0 else c for k, c in enumerate(batch.columns))):
-                words = words.values.to_numpy()
-                line, holder = known.values.field(0).to_numpy(), known.values.field(1).to_numpy()
-                of = np.zeros(len(words), np.int64)
-                # Blank lines between shared ones belong to the stretch.
-                shared = words == 0
-                shared[line], of[line] = True, holder
-                found = {int(h) for a, b in stretches(shared, words, min_words) for h in np.unique(of[a:b][words[a:b] > 0])}
-                ids += [i] * len(found)
-                holders_of += sorted(found)
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(holders_of, pa.int64())], ["id", "from_id"])
-
-    pairs = materialize(known.join(tables.dropDuplicates(["id"]), "id").select("id", "known", "words")
-                        .mapInArrow(partners, "id long, from_id long"), "line-pairs")
+    tables = materialize(line_tables(texts, min_words), "line-tables")
+    found = tables.select("id", F.explode("runs").alias("run"))
+    holders = found.groupBy("run").agg(F.min("id").alias("from_id"), F.max("id").alias("last")).where("from_id < last").drop("last")
+    pairs = materialize(found.join(holders, "run").where("from_id < id").select("id", "from_id").distinct(), "line-pairs")
 
     def align(batches):
         for batch in batches:
             out: list[tuple] = []
-            for i, source, new, words, old in zip(*(c if k > 1 else c.to_pylist() for k, c in enumerate(batch.columns))):
-                words = words.values.to_numpy()
-                for _, start, size in patience_blocks(old.as_py(), new.as_py()):
-                    if words[start:start + size].sum() >= min_words:
-                        out.append((i, start, start + size, source))
+            for i, source, *arrays in zip(*(c if k > 1 else c.to_pylist() for k, c in enumerate(batch.columns))):
+                new, words, old = (a.values.to_numpy() for a in arrays)
+                out += [(i, start, start + size, source) for _, start, size in patience_blocks(old.tolist(), new.tolist())
+                        if words[start:start + size].sum() >= min_words]
             columns = zip(*out) if out else [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(list(c), pa.int64()) for c in columns],
                                              ["id", "first_line", "end_line", "from_id"])
 
-    one = tables.dropDuplicates(["id"])
+    one = tables.select("id", "hashes", "words").dropDuplicates(["id"])
     return (pairs.join(one, "id").join(one.select(F.col("id").alias("from_id"), F.col("hashes").alias("old")), "from_id")
             .select("id", "from_id", "hashes", "words", "old")
             .mapInArrow(align, "id long, first_line long, end_line long, from_id long"))

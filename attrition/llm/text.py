@@ -80,15 +80,20 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
 
     ``lower`` reads A-Z as a-z.
     """
+    return value_hashes((_LOWER_VALUES if lower else _BYTE_VALUES)[data], starts, ends)
+
+
+def value_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of well-mixed 64-bit values; equal spans hash equally wherever they stand."""
     global _powers, _inverses
-    if len(_powers) < len(data):
-        size = max(len(data), SLICE_BYTES + 1)
+    if len(_powers) < len(values):
+        size = max(len(values), SLICE_BYTES + 1)
         _powers, _inverses = np.full((2, size), 1, np.uint64)
         _powers[1:], _inverses[1:] = _BASE, pow(_BASE, -1, 1 << 64)
         np.cumprod(_powers, out=_powers)
         np.cumprod(_inverses, out=_inverses)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_LOWER_VALUES if lower else _BYTE_VALUES)[data] * _powers[:len(data)], out=sums[1:])
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers[:len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _inverses[starts] + (ends - starts).astype(np.uint64))
 
 

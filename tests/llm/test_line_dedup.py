@@ -53,3 +53,14 @@ def test_later_documents_lose_repeated_passages(spark):
     assert {i for i, r in got.items() if r.removed} == {2, 3, 6}
     assert {c.from_id for c in got[6].removed} == {2, 4}
     assert without_repeats(docs.where(F.lit(False))).count() == 0
+
+
+def test_passage_whose_parts_are_in_other_documents(spark):
+    whole = passage(6).split("\n")
+    rows = [
+        (1, "\n".join(whole[:2]) + "\none"), (2, "two\n" + "\n".join(whole[2:])), (3, "three\n" + passage(6)),
+        (4, passage(6) + "\nfour"),                                   # 1 and 2 have half of the passage each, 3 has all
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = {r.doc_id: r.text for r in without_repeats(docs.repartition(3)).collect()}
+    assert texts == dict(rows) | {4: "four"}
