@@ -4,8 +4,9 @@ A passage is long enough to go if it holds a run of lines that just reaches
 ``min_words`` words.  The first holders of such runs are the documents that a
 later one is aligned with, so a group of copies costs one pair per copy, not
 one per two copies, and no passage lacks its pair.  Each pair is aligned with
-patience diff, and common blocks of at least ``min_words`` words are deleted
-from the later document.  The first holder of a line never loses it.
+patience diff, then by the runs that are left, and common blocks of at least
+``min_words`` words are deleted from the later document.  The first holder of
+a line never loses it.
 """
 
 from __future__ import annotations
@@ -113,6 +114,42 @@ def patience_blocks(old: list[int], new: list[int]) -> list[tuple[int, int, int]
     return blocks
 
 
+def common_blocks(old: np.ndarray, new: np.ndarray, words: np.ndarray, min_words: int) -> list[tuple[int, int]]:
+    """Blocks of ``new``, [start, end), that cover every passage of at least ``min_words`` words that ``old`` has too, in any order.
+
+    ``words`` counts the words of the lines of ``new``.  Patience diff finds
+    most blocks.  Passages that it leaves, being moved or made of lines that
+    repeat, are found by their least runs and grow over equal neighbours.
+    """
+    blocks = [(start, start + size) for _, start, size in patience_blocks(old.tolist(), new.tolist())
+              if words[start:start + size].sum() >= min_words]
+    covered = np.zeros(len(new), bool)
+    for start, end in blocks:
+        covered[start:end] = True
+    starts, ends = least_runs(words, np.array([0, len(new)]), min_words)
+    open_lines = np.concatenate([[0], np.cumsum(~covered)])
+    left = open_lines[ends] > open_lines[starts]
+    starts, ends = starts[left], ends[left]
+    if not len(starts):
+        return blocks
+    # Lines that only the earlier document has end every run that could be common.
+    lines, first = np.unique(new, return_index=True)
+    at = np.minimum(np.searchsorted(lines, old), len(lines) - 1)
+    old_starts, old_ends = least_runs(np.where(lines[at] == old, words[first[at]], min_words), np.array([0, len(old)]), min_words)
+    places = dict(zip(value_hashes(old.view(np.uint64), old_starts, old_ends).tolist()[::-1], old_starts.tolist()[::-1]))
+    for key, start, end in zip(value_hashes(new.view(np.uint64), starts, ends).tolist(), starts.tolist(), ends.tolist()):
+        if key not in places or covered[start:end].all():
+            continue
+        shift = places[key] - start
+        while start > 0 and start + shift > 0 and not covered[start - 1] and new[start - 1] == old[start + shift - 1]:
+            start -= 1
+        while end < len(new) and end + shift < len(old) and not covered[end] and new[end] == old[end + shift]:
+            end += 1
+        covered[start:end] = True
+        blocks.append((start, end))
+    return blocks
+
+
 def repeated_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """(id, first_line, end_line, from_id): blocks of lines that an earlier document already has.
 
@@ -130,8 +167,7 @@ def repeated_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             out: list[tuple] = []
             for i, source, *arrays in zip(*(c if k > 1 else c.to_pylist() for k, c in enumerate(batch.columns))):
                 new, words, old = (a.values.to_numpy() for a in arrays)
-                out += [(i, start, start + size, source) for _, start, size in patience_blocks(old.tolist(), new.tolist())
-                        if words[start:start + size].sum() >= min_words]
+                out += [(i, start, end, source) for start, end in common_blocks(old, new, words, min_words)]
             columns = zip(*out) if out else [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(list(c), pa.int64()) for c in columns],
                                              ["id", "first_line", "end_line", "from_id"])
