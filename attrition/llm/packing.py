@@ -27,8 +27,6 @@ from attrition.session import materialize
 
 #: Pieces of equal size are ranked in blocks of about this many.
 RANK_BLOCK = 100_000
-#: The last round may open at most this share of the sequences that are open already.
-LAST_SHARE = 0.002
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 2, id_col: str = "doc_id",
@@ -77,6 +75,22 @@ def _counts(left: DataFrame, gaps: DataFrame | None) -> tuple[dict[int, int], di
     return {r[1]: r[2] for r in rows if r[0]}, {r[1]: r[2] for r in rows if not r[0]}
 
 
+def sequences_needed(wanted: dict[int, int], free: dict[int, int], length: int) -> int:
+    """New sequences that the open pieces need at least, whatever the packing; 0 only if the largest piece fits in a gap.
+
+    Pieces from a size on fit only in gaps from that size on.  Both their
+    volume and their number can ask for more than these gaps hold.
+    """
+    sizes, counts = (np.array(list(x), np.int64) for x in (wanted.keys(), wanted.values()))
+    gaps, gap_counts = (np.array(list(x), np.int64) for x in (free.keys(), free.values()))
+    needed = 0
+    for size in wanted:
+        pieces, room = np.where(sizes >= size, counts, 0), np.where(gaps >= size, gap_counts, 0)
+        volume, number = int(pieces @ sizes - room @ gaps), int(pieces.sum() - room @ (gaps // size))
+        needed = max(needed, math.ceil(volume / length), math.ceil(number / (length // size)))
+    return needed
+
+
 def _ranked(rows: DataFrame, many: bool) -> DataFrame:
     """Add ``rank`` from 1 within (is_piece, size); rows name the ``blocks`` of their size.
 
@@ -97,8 +111,7 @@ def best_fit(pieces: DataFrame, length: int = 1024) -> DataFrame:
     """(key, sequence_id, offset) for each row of ``pieces`` (key, size), sizes from 1 to ``length``.
 
     Keys must be unique.  Offsets of a sequence have no gaps from 0.  A round
-    opens as many sequences as the open pieces need by volume.  The last one,
-    when these are few, opens enough to place every piece.
+    opens only as many sequences as the open pieces need in any packing.
     """
     spark = pieces.sparkSession
     left, gaps, opened, placed = pieces.select("key", "size"), None, 0, None
@@ -107,17 +120,10 @@ def best_fit(pieces: DataFrame, length: int = 1024) -> DataFrame:
         if not wanted:
             break
         free = {s: n for s, n in free.items() if s >= min(wanted)}
-        count, volume, largest = sum(wanted.values()), sum(s * n for s, n in wanted.items()), max(wanted)
-        more = math.ceil(max(0, volume - sum(s * n for s, n in free.items())) / length)
-        if not opened:  # no two of these share a sequence
-            more = max(more, sum(n for s, n in wanted.items() if 2 * s > length))
-        if not more and max(free, default=0) < largest:
-            more = 1
+        count, largest = sum(wanted.values()), max(wanted)
+        more = sequences_needed(wanted, free, length)
         # A large gap takes several pieces in one round, each in a slot of its own.
         most = max(1, math.ceil(2 * count / (sum(free.values()) + more)))
-        enough = math.ceil(count / (length // largest))
-        if enough <= opened * LAST_SHARE:
-            more, most = max(more, enough), length
         new = spark.range(opened, opened + more).select(F.col("id").alias("sequence_id"), F.lit(length).cast("long").alias("free"))
         gaps, opened = gaps.unionByName(new) if opened else new, opened + more
         share = lambda size: max(1, min(size // largest, most))

@@ -70,3 +70,9 @@ def test_pieces_keep_every_token(spark):
         assert r.offset == ends[r.sequence_id]
         ends[r.sequence_id] += r.length
     assert packing.pack_documents(docs.where(F.lit(False)), path).count() == 0
+
+
+def test_last_pieces_share_a_gap(spark):
+    sizes = [100] * 999 + [60, 25, 15]
+    placed = packing.best_fit(spark.createDataFrame(list(enumerate(sizes)), "key long, size long"), 100)
+    assert placed.select("sequence_id").distinct().count() == 1000
