@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrition.llm.chat import rendered_conversations
+from attrition.llm.clustering import cluster_vectors
+from attrition.llm.exact_dedup import exact_copies
 from attrition.llm.fingerprints import as_text, likeness, with_fingerprint, with_next
 from attrition.llm.jaccard_join import similar_texts
 from attrition.llm.language import identify_languages, learn_languages
@@ -99,3 +101,18 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def maximal_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """(conv_id, turns, snapshots, text): logged conversations that no longer one continues, rendered for training."""
     return rendered_conversations(_table(spark, data_dir, "conversations"))
+
+
+def exact_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, keep_id, group_size, kept, text_sha256): documents whose texts are equal but for white space.
+
+    The half with the smaller ids is the index in which the other half is looked up.
+    """
+    docs = _table(spark, data_dir, "documents")
+    middle = docs.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
+    return exact_copies(docs, F.col("id") <= F.lit(middle))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(vec_id, cluster, distance, cluster_inertia, inertia, centroid_sha256): vectors of 64 components in 16 clusters."""
+    return cluster_vectors(_table(spark, data_dir, "embeddings"))
