@@ -13,10 +13,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 #: Texts are processed in slices of about this many bytes; one longer text is a slice of its own.
 SLICE_BYTES = 2 << 20
 
+#: Patterned texts from 1024 bytes on can share a running hash, so spans of more bytes than this are hashed one by one.
+LONG_SPAN = 512
+
 _BASE = 0x9E3779B97F4A7C15 | 1
 _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
@@ -40,6 +44,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 _LOWER_VALUES = _BYTE_VALUES.copy()
 _LOWER_VALUES[ord("A"):ord("Z") + 1] = _BYTE_VALUES[ord("a"):ord("z") + 1]
+_LOWER_BYTES = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 def slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -80,11 +85,18 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
 
     ``lower`` reads A-Z as a-z.
     """
-    return value_hashes((_LOWER_VALUES if lower else _BYTE_VALUES)[data], starts, ends)
+    out = value_hashes((_LOWER_VALUES if lower else _BYTE_VALUES)[data], starts, ends)
+    for i in np.flatnonzero(ends - starts > LONG_SPAN).tolist():
+        span = data[starts[i]:ends[i]]
+        out[i] = xxhash.xxh3_64_intdigest(np.ascontiguousarray(_LOWER_BYTES[span] if lower else span))
+    return out
 
 
 def value_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of well-mixed 64-bit values; equal spans hash equally wherever they stand."""
+    """A 64-bit hash of each span of well-mixed 64-bit values; equal spans hash equally wherever they stand.
+
+    Spans should be shorter than 1024 values.
+    """
     global _powers, _inverses
     if len(_powers) < len(values):
         size = max(len(values), SLICE_BYTES + 1)

@@ -69,7 +69,12 @@ class ByteBpe:
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
-            model = json.load(file)["model"]
+            content = json.load(file)
+        model = content["model"]
+        # Strings that the vocabulary cuts out of a text before it splits words.
+        self._added = {t["content"].encode(): t["id"] for t in content["added_tokens"]}
+        if any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in content["added_tokens"]):
+            raise ValueError("added tokens that take white space along or need word bounds aren't supported")
         # Byte-level vocabularies write the unprintable bytes as characters from 256 on.
         plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         other = [b for b in range(256) if b not in plain]
@@ -80,7 +85,8 @@ class ByteBpe:
         if merged != sorted(merged):
             raise ValueError("the ids of this vocabulary don't follow the order of its merges")
         ranks = {piece: i for piece, i in ranks.items() if len(piece) == 1 or i >= merged[0]}
-        ranks.pop(b"<|endoftext|>", None)
+        ranks = {piece: i for piece, i in ranks.items() if piece not in self._added}
+        self.token_bytes = {i: piece for piece, i in ranks.items()}
         self._encoder = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._forget()
 
@@ -90,7 +96,31 @@ class ByteBpe:
         self._ids = np.zeros(0, np.uint32)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(ids of all texts, end offsets per text from 0).  Special tokens in a text are ordinary text."""
+        """(ids of all texts, end offsets per text from 0).  An added token in a text, such as an end-of-text mark, gets its own id."""
+        raw, found = data.tobytes(), []
+        for content, i in self._added.items():
+            at = raw.find(content)
+            while at >= 0:
+                # No match runs from one text into the next.
+                if np.searchsorted(offsets, at, "right") == np.searchsorted(offsets, at + len(content), "left"):
+                    found.append((at, at + len(content), i))
+                    at += len(content) - 1
+                at = raw.find(content, at + 1)
+        if not found:
+            return self.encode_plain(data, offsets)
+        # What lies between added tokens is split and encoded as a text of its own.
+        found.sort()
+        cuts = np.union1d(offsets, [x for start, end, _ in found for x in (start, end)])
+        ids, ends = self.encode_plain(data, cuts)
+        parts, counts, done = [], np.diff(ends), 0
+        for start, _, i in found:
+            k = int(np.searchsorted(cuts, start))
+            parts += [ids[done:ends[k]], np.array([i], np.uint32)]
+            counts[k], done = 1, ends[k + 1]
+        return np.concatenate([*parts, ids[done:]]), np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(cuts, offsets)]
+
+    def encode_plain(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode``, but added tokens in a text are ordinary text."""
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from attrition.llm.text import slices
+from attrition.llm.text import slices, span_hashes
 from attrition.llm.tokens import byte_bpe
 
 # Invented text with contractions, odd white space, several scripts and marks.
@@ -25,15 +25,30 @@ def tokenizer_path():
     return os.path.join(folder, "byte_bpe_50k.json")
 
 
-def test_ids_equal_the_tokenizers_library():
+@pytest.mark.parametrize("plain", [False, True])
+def test_ids_equal_the_tokenizers_library(plain):
     path = tokenizer_path()
     reference = Tokenizer.from_file(path)
-    reference.encode_special_tokens = True
+    reference.encode_special_tokens = plain
     rng = random.Random(3)
-    texts = ["", "x", " ", None] + ["".join(rng.choice(PARTS) for _ in range(rng.randint(1, 30))) for _ in range(3000)]
+    texts = ["", "x", " ", None, "<|endoftext|>", "<|endoftext|>" * 3, "<|endof", "text|>", " <|endoftext|> <|endoftext|>x"] + ["".join(rng.choice(PARTS) for _ in range(rng.randint(1, 30))) for _ in range(3000)]
     expected = [e.ids for e in reference.encode_batch([t or "" for t in texts], add_special_tokens=False)]
     got = []
     for _, _, data, offsets in slices(pa.array(texts)):
-        ids, ends = byte_bpe(path).encode(data, offsets)
+        ids, ends = (byte_bpe(path).encode_plain if plain else byte_bpe(path).encode)(data, offsets)
         got += [x.tolist() for x in np.split(ids, ends[1:-1])]
     assert got == expected
+
+
+def test_long_patterned_words_hash_apart():
+    """Thue-Morse words and their complements have equal polynomial hashes modulo 2**64, whatever the base."""
+    word = "a"
+    while len(word) < 4096:
+        word += word.translate(str.maketrans("ab", "ba"))
+    other = word.translate(str.maketrans("ab", "ba"))
+    data = np.frombuffer((word + other + word.upper()).encode(), np.uint8)
+    starts = np.array([0, 4096, 8192])
+    one, two, upper = span_hashes(data, starts, starts + 4096).tolist()
+    assert len({one, two, upper}) == 3
+    one, two, upper = span_hashes(data, starts, starts + 4096, lower=True).tolist()
+    assert one == upper != two
