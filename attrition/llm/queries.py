@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from attrition.llm.alignment import aligned_tokens
 from attrition.llm.chat import rendered_conversations
 from attrition.llm.clustering import cluster_vectors
 from attrition.llm.exact_dedup import exact_copies
@@ -116,3 +117,9 @@ def exact_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """(vec_id, cluster, distance, cluster_inertia, inertia, centroid_sha256): vectors of 64 components in 16 clusters."""
     return cluster_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """(doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256): how the tokens of two tokenizers correspond in every document."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return aligned_tokens(_table(spark, data_dir, "documents"), _tokenizer(tokenizer_dir), model)
