@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +28,15 @@ from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
 
 from attrition.llm.text import lists, runs, slices, span_hashes
-from attrition.llm.tokens import CACHED_WORDS, byte_bpe
+from attrition.llm.tokens import byte_bpe
 from attrition.session import materialize
 
 #: Token ids take this many bits in a pair.
 ID_BITS = 20
+#: Texts are aligned in slices of about this many bytes.
+ALIGNED_BYTES = 1 << 20
+#: Encoded words that a worker remembers per tokenizer before it starts afresh.
+CACHED_WORDS = 200_000
 
 
 class PieceBpe:
@@ -43,10 +48,13 @@ class PieceBpe:
         if any("▁" in p.lstrip("▁") for p in pieces):
             raise ValueError("pieces of this vocabulary go on after a space, so words can't be encoded one by one")
         self.token_bytes = [bytes([int(p[3:5], 16)]) if self._model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self._lone = [pieces.index("▁")]
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[int, np.ndarray] = {}
+        self._known: dict[int, int] = {}
+        self._ends = np.zeros(1, np.int64)
+        self._ids = np.zeros(0, np.int32)
 
     def encode_spaced(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, end offsets per text from 0) of texts that start with the space that the model adds."""
@@ -59,18 +67,19 @@ class PieceBpe:
         if len(self._known) > CACHED_WORDS:
             self._forget()
         new = [(key, i) for key, i in zip(hashes.tolist(), where.tolist()) if key not in self._known]
-        texts = [data[starts[i] + 1:ends[i]].tobytes().decode("utf-8") for _, i in new]
-        # The model adds the first space of each word itself, but not to an empty text.
-        lone = self._model.piece_to_id("▁")
-        for (key, _), text, ids in zip(new, texts, self._model.encode(texts, num_threads=1) if texts else []):
-            self._known[key] = np.array(ids if text else [lone], np.int64)
-        tokens = [self._known[key] for key in hashes.tolist()]
-        sizes = np.array([len(t) for t in tokens])
-        begins = np.concatenate([[0], np.cumsum(sizes)[:-1]])[word]
-        each = sizes[word]
+        if new:
+            texts = [data[starts[i] + 1:ends[i]].tobytes().decode("utf-8") for _, i in new]
+            # The model adds the first space of each word itself, but not to an empty text.
+            found = [ids if text else self._lone for text, ids in zip(texts, self._model.encode(texts, num_threads=1))]
+            self._known.update(zip((key for key, _ in new), range(len(self._known), len(self._known) + len(new))))
+            self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum([len(x) for x in found])])
+            self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.int32)])
+        place = np.fromiter(map(self._known.__getitem__, hashes.tolist()), np.int64, len(hashes))
+        begins = self._ends[place][word]
+        each = self._ends[place + 1][word] - begins
         out_ends = np.cumsum(each)
         source = np.repeat(begins - (out_ends - each), each) + np.arange(out_ends[-1])
-        return np.concatenate(tokens)[source], np.concatenate([[0], out_ends])[np.searchsorted(starts, offsets)]
+        return self._ids[source].astype(np.int64), np.concatenate([[0], out_ends])[np.searchsorted(starts, offsets)]
 
 
 @lru_cache(2)
@@ -250,7 +259,7 @@ def aligned_tokens(docs: DataFrame, byte_path: str, piece_path: str, id_col: str
     def align(batches):
         task, number = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for first, last, data, offsets in slices(_with_space(batch.column(1))):
+            for first, last, data, offsets in slices(_with_space(batch.column(1)), ALIGNED_BYTES):
                 found = aligned_slice(data, offsets, byte_path, piece_path)
                 number += 1
                 columns = [pa.array([(task << 32) | number]), pa.ListArray.from_arrays(pa.array([0, last - first], pa.int32()), batch.column(0)[first:last])]
