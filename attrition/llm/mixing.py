@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrition.llm.text import WORD_PATTERN
@@ -49,6 +49,20 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: i
     return table.select("source", "source_size", F.least(limit, F.col("weight") * F.lit(level)).alias("target"))
 
 
+def _copies(most: int, seed: int) -> Column:
+    """How often a row with columns ``id`` and ``source`` is taken, once it is joined with its source's targets."""
+    rate = F.least(F.lit(float(most)), F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size"))
+                   .otherwise(F.lit(0.0)))
+    # 53 bits of the hash give an even number in [0, 1).
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 11) / F.lit(float(1 << 53))
+    return (F.floor(rate) + F.when(chance < rate - F.floor(rate), 1).otherwise(0)).cast("int")
+
+
+def _with_targets(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """Rows joined with their source's targets.  One row per source: adaptive execution broadcasts it when it is small."""
+    return rows.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
+
+
 def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
           weights: Sequence[float] = WEIGHTS, most: int = MOST_REPEATS, seed: int = 11) -> DataFrame:
     """One row per row of ``docs``: id, size, source_size, target and copies.
@@ -56,31 +70,28 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
     size counts the words of the text; null and empty texts count 0 and are
     kept with rate 0 where their whole source is empty.  Null is a source of
     its own, the last in order.  Reruns agree, as the extra copy depends on the
-    seed and the id alone; rows that repeat an id share its decision.
+    seed and the id alone; rows that repeat an id, or have none, share its decision.
     """
     words = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     sizes = materialize(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), words.alias("size")),
                         "document-sizes")
     targets = source_targets(sizes, weights, most)
-    rate = F.least(F.lit(float(most)), F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size"))
-                   .otherwise(F.lit(0.0)))
-    # 53 bits of the hash give an even number in [0, 1).
-    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 11) / F.lit(float(1 << 53))
-    copies = F.floor(rate) + F.when(chance < rate - F.floor(rate), 1).otherwise(0)
-    # One row per source: adaptive execution broadcasts it when it is small.
-    joined = sizes.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-    return joined.select(F.col("id").alias(id_col), "size", "source_size", "target", copies.cast("int").alias("copies"))
+    return _with_targets(sizes, targets).select(F.col("id").alias(id_col), "size", "source_size", "target", _copies(most, seed).alias("copies"))
 
 
 def repeat_to_targets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                       weights: Sequence[float] = WEIGHTS, most: int = MOST_REPEATS, seed: int = 11) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it.
 
-    Ids must be unique.  Rows with a null id are decided as one id, and rows
-    without words stay as they are, once each: they weigh nothing in the mix.
+    Rows that repeat an id, or have none, share its decision, and each counts
+    for itself.  Rows without words stay as they are, once each: they weigh
+    nothing in the mix.  ``docs`` is read twice; its texts are shuffled only if there
+    are too many sources to broadcast.
     """
-    plan = mixed(docs, id_col, text_col, source_col, weights, most, seed)
-    plan = plan.select(F.col(id_col).alias("__id"), F.when(F.col("size") > 0, F.col("copies")).otherwise(1).alias("__copies"))
-    joined = docs.join(plan, F.col(id_col).eqNullSafe(F.col("__id")))
-    return (joined.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).where("__copies > 0")
-            .select(*[docs[c] for c in docs.columns]))
+    word = F.regexp_count(F.col(text_col), F.lit(WORD_PATTERN))
+    targets = source_targets(docs.select(F.col(source_col).alias("source"), F.coalesce(word, F.lit(0)).cast("long").alias("size")), weights, most)
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+                       F.coalesce(F.col(text_col).rlike(WORD_PATTERN), F.lit(False)).alias("counts"))
+    times = F.when(F.col("counts"), _copies(most, seed)).otherwise(1)
+    return (_with_targets(rows, targets).select("row", F.explode(F.array_repeat(F.lit(0), times)))
+            .select(*[F.col("row")[c].alias(c) for c in docs.columns]))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -60,3 +60,17 @@ def test_targets_and_repeats(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mixed(docs).count() == 0 and repeat_to_targets(docs).count() == 0
+
+
+def test_repeated_and_null_ids_come_out_as_often_as_their_copies_say(spark):
+    schema = "doc_id long, text string, source string, row string, size int, target string"
+    rows = [(None, "a b c", "x", "1", 1, None), (None, "d e f", "x", None, 2, ""), (7, "g h", "y", "3", 3, "t"), (7, "g h", "y", "3", 3, "t"),
+            (8, "i j k l m", None, "4", 4, None), (9, None, "x", "5", 5, None), (9, " ", "new", "6", 6, None)]
+    docs = spark.createDataFrame(rows, schema)
+    plan = Counter()
+    for r in mixed(docs).collect():
+        plan[r.doc_id, r.size] += r.copies if r.size else 1
+    got = Counter((r.doc_id, len((r.text or "").split())) for r in repeat_to_targets(docs).collect())
+    assert got == +plan
+    assert repeat_to_targets(docs).columns == docs.columns
+    assert repeat_to_targets(spark.createDataFrame([], schema)).count() == 0
