@@ -7,6 +7,10 @@ differ in at most ``k`` elements, so if the element domain is split into
 into three and two of the thirds agree.  Every (part, pair of thirds) becomes
 one signature, and similar sets are certain to share one.
 
+Two thirds without any element would make a signature that unrelated sets
+share.  There are a few parts more than differences need, so a set does
+without such signatures as long as no more of its parts can cause them.
+
 Sharing a signature only nominates a pair.  Pairs are then sifted with a
 parity bitmap, whose differing bits never exceed the true set difference, and
 verified on the whole sets.  Groups are not expanded into pairs: members are
@@ -44,17 +48,24 @@ def size_bands(largest: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
     first, last, at = [], [], 1
     while at <= largest:
         first.append(at)
-        last.append(max(at, at * 100 ** 3 // percent ** 3))
+        last.append(max(at, at * 100 ** 2 // percent ** 2))
         at = last[-1] + 1
     return np.array(first or [1]), np.array(last or [1])
 
 
+def spare_parts(needed: np.ndarray) -> np.ndarray:
+    """How many parts are added to those that differences need: the number of parts that a set may leave nearly empty."""
+    return np.where(needed > 1, needed // 5 + 2, 0)
+
+
 def _band_signatures(hashes: np.ndarray, ends: np.ndarray, band: np.ndarray, largest: np.ndarray,
                      percent: int) -> tuple[np.ndarray, np.ndarray]:
     """PartEnum signatures of sets (hashes ascend within a set), each as a member of ``band``."""
     sizes = np.diff(ends)
     differences = (100 - percent) * 2 * largest // (100 + percent)
-    parts = np.maximum(1, (differences + 2) // 2)
+    needed = np.maximum(1, (differences + 2) // 2)
+    spare = spare_parts(needed)
+    parts = needed + spare
     base = np.concatenate([[0], np.cumsum(parts)])
     owner = np.repeat(np.arange(len(sizes)), sizes)
     high, low = hashes >> np.uint64(32), hashes & np.uint64(0xFFFFFFFF)
@@ -62,6 +73,7 @@ def _band_signatures(hashes: np.ndarray, ends: np.ndarray, band: np.ndarray, lar
     third = (low * np.uint64(3)) >> np.uint64(32)
     cell_ends = np.concatenate([[0], np.cumsum(np.bincount(base[owner] + part, minlength=base[-1]))])
     value = mix(hashes)
+    filled = np.bincount((base[owner] + part) * 3 + third.astype(np.int64), minlength=3 * base[-1]).reshape(-1, 3) > 0
     sums = []
     for i in range(3):
         running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(np.where(third == i, value, np.uint64(0)))])
@@ -73,8 +85,13 @@ def _band_signatures(hashes: np.ndarray, ends: np.ndarray, band: np.ndarray, lar
     exact = differences[cell_set] == 0
     out = np.stack([np.where(exact, whole, whole - sums[i]) + np.uint64(i) for i in range(3)], axis=1)
     out = mix(out ^ seed[:, None])
-    used = np.ones(out.shape, bool)
-    used[exact, 1:] = False
+    # At least one part more than the spare ones has one difference at most.  If all its elements lie in one third, what
+    # agrees may be two empty thirds; a set with no more such parts than spare ones agrees in something else as well.
+    single = filled.sum(axis=1) <= 1
+    certain = np.bincount(cell_set, single & ~exact, minlength=len(sizes)) <= spare
+    empty = np.stack([~filled[:, (i + 1) % 3] & ~filled[:, (i + 2) % 3] for i in range(3)], axis=1)
+    used = ~(empty & certain[cell_set][:, None])
+    used[exact] = [True, False, False]
     return out[used], np.concatenate([[0], np.cumsum(used.sum(1))])[base]
 
 
@@ -165,15 +182,27 @@ def _emitted(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(emit, "signature long, set_a long")
 
 
+def _folded(profiles: DataFrame, words: int) -> DataFrame:
+    """The profiles with bitmaps of ``words`` words: exclusive-or of the parts of a parity bitmap is the parity bitmap over fewer bits."""
+    fold = lambda i: reduce(Column.bitwiseXOR, [F.col("bitmap")[k] for k in range(i, BITMAP_WORDS, words)])
+    return profiles.select("id", "n_shingles", F.array(*[fold(i) for i in range(words)]).alias("bitmap"))
+
+
+def _sifted(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """(a, b, n_a, n_b): the pairs whose bitmaps allow the similarity.  Short bitmaps are tried first; they rule out most small sets."""
+    for words in (FOLDED_WORDS, BITMAP_WORDS):
+        short = _folded(profiles, words)
+        side = lambda x: short.select(F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("bitmap").alias(f"bits_{x}"))
+        flipped = sum((F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(words)), F.lit(0))
+        possible = (F.col("n_a") + F.col("n_b")) * (100 - percent)
+        pairs = materialize(pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
+                            .where(flipped * (100 + percent) <= possible).select("a", "b", "n_a", "n_b"), "similar-pairs")
+    return pairs
+
+
 def _verified(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets reach the similarity."""
-    side = lambda x: profiles.select(F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"),
-                                     F.col("bitmap").alias(f"bits_{x}"))
-    flipped = sum((F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(BITMAP_WORDS)),
-                  F.lit(0))
-    possible = (F.col("n_a") + F.col("n_b")) * (100 - percent)
-    sifted = materialize(pairs.join(side("a"), "a").join(side("b"), "b")
-                         .where(flipped * (100 + percent) <= possible).select("a", "b", "n_a", "n_b"), "similar-pairs")
+    sifted = _sifted(pairs, profiles, percent)
     # Written first, so that its size is known when the join is planned: texts are not shuffled for a few ids.
     needed = materialize(sifted.select(F.col("a").alias("id")).union(sifted.select("b")).distinct(), "similar-ids")
     sets = materialize(shingle_sets(texts.join(needed, "id", "left_semi"), "id", "text", words), "shingle-sets")
@@ -192,12 +221,9 @@ def _compared(members: DataFrame, profiles: DataFrame, percent: int) -> DataFram
     group.  A group is dealt into blocks, and each pair of blocks is one row.
     """
     blocks = F.ceil(F.col("left") / BLOCK_MEMBERS)
-    # Exclusive-or of the parts of a parity bitmap is the parity bitmap over fewer bits.
-    fold = lambda i: reduce(Column.bitwiseXOR, [F.col("bitmap")[k] for k in range(i, BITMAP_WORDS, FOLDED_WORDS)])
-    folded = profiles.select("id", "n_shingles", F.array(*[fold(i) for i in range(FOLDED_WORDS)]).alias("bitmap"))
     dealt = (members.withColumn("block", F.pmod(F.xxhash64("id"), blocks))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-             .join(folded, "id"))
+             .join(_folded(profiles, FOLDED_WORDS), "id"))
     cells = (dealt.groupBy("signature", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
              .agg(F.collect_list(F.struct("id", "component", "n_shingles", "block", "bitmap")).alias("members")))
 
