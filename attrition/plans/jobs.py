@@ -11,17 +11,19 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attrition.functions.columns import keep_where, sigmoid
 from attrition.functions.trees import TreeModel, load_model, margin_column
 from attrition.operators import (
-    encode, explain, metrics, monitor, ordered, profile, requests, retention, scoring, usage)
+    encode, explain, iterations, metrics, monitor, ordered, profile, requests, retention, scoring, usage)
 from attrition.plans import features as feat
 from attrition.plans import training
 from attrition.session import job_folder, materialize, shared_folder
@@ -458,10 +460,10 @@ def train_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_score_trained(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score active subscribers with the saved trained model, write CSV, return the written rows."""
     run = training_run(spark, data_dir)
-    model = training.load_pipeline(run.model_path)
+    model = load_model(spark.read.parquet(run.tree_table_path), run.model_id)
     active = encode.filter_active(feature_table(spark, data_dir), "Churn")
     path = output or job_folder(spark, "batch_score_trained")
-    write_csv(training.mllib_probability(model, active, ["User_id"]), path)
+    write_csv(scoring.score(active, model, ["User_id"]), path)
     return read_csv(spark, path, SCORES_SCHEMA)
 
 
@@ -626,3 +628,31 @@ def stream_score_trained(spark: SparkSession, data_dir: str, folder: str | None
     model = load_model(spark.read.parquet(run.tree_table_path), run.model_id)
     serving.run_to_end(serving.start_scoring(spark, tables.table_path(data_dir, "score_requests"), model, folder, options))
     return spark.read.parquet(os.path.join(folder, "scores"))
+
+
+def metrics_by_iteration(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID,
+                         chosen: Sequence[iterations.RowMetric | iterations.CutoffMetric] = iterations.TRAINING_METRICS) -> DataFrame:
+    """Each metric of ``chosen`` after each tree of the model, over all feature rows."""
+    feats = feature_table(spark, data_dir).withColumnRenamed("Churn", "label")
+    return iterations.metrics_by_iteration(feats, _model(spark, data_dir, model_id), chosen)
+
+
+def scoring_run_report(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID, output: str | None = None) -> DataFrame:
+    """Score and write all active subscribers as CSV; return one row that sums up the rows written.
+
+    The figures are observed while the rows are written, so the scores are
+    neither computed nor read a second time.
+    """
+    active = encode.filter_active(feature_table(spark, data_dir), "Churn")
+    usage_inputs = SUBSCRIBER_SPEC.usage_columns
+    scored = scoring.score(active, _model(spark, data_dir, model_id), ["User_id", *usage_inputs])
+    seen = Observation("written scores")
+    idle = reduce(Column.__and__, [F.col(c) == 0 for c in usage_inputs])
+    observed = scored.observe(seen, F.count(F.lit(1)).alias("written"), F.count(F.when(idle, 1)).alias("without_usage"),
+                              F.count(F.when(F.col("Prob") > 0.5, 1)).alias("likely_churners"), F.min("Prob").alias("min_prob"),
+                              F.avg("Prob").alias("mean_prob"), F.max("Prob").alias("max_prob"))
+    write_csv(observed.select("User_id", "Prob"), output or job_folder(spark, "scoring_run_report"))
+    # Spark may drop the observation from a plan that it finds to be empty.
+    figures = seen.get or {"written": 0, "without_usage": 0, "likely_churners": 0}
+    schema = "written long, without_usage long, likely_churners long, min_prob double, mean_prob double, max_prob double"
+    return spark.createDataFrame([tuple(figures.get(f.split()[0]) for f in schema.split(", "))], schema)
