@@ -35,6 +35,10 @@ from attrition.session import materialize
 BITMAP_WORDS = 64
 #: Members of a group are first compared on the bitmap folded to this many words.
 FOLDED_WORDS = 16
+#: Pairs that a task remembers, so as to pass them on once.
+REMEMBERED_PAIRS = 1_000_000
+#: Bytes that count the elements of a large set, for which the folded bitmap is too full.
+COUNTERS = 512
 #: Members of a group are compared in blocks of about this many.
 BLOCK_MEMBERS = 500
 
@@ -129,6 +133,22 @@ def _bitmaps(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.packbits(odd, bitorder="little").view(np.uint64)
 
 
+def _counted_from(percent: int) -> int:
+    """The set size from which counters are kept.  Folded bitmaps of unrelated sets differ in half their bits, which must be too many."""
+    return FOLDED_WORDS * 64 // 2 * (100 + percent) // (200 - 2 * percent) * 3 // 4 * percent // 100
+
+
+def _counters(hashes: np.ndarray, ends: np.ndarray, chosen: np.ndarray) -> pa.Array:
+    """For each chosen set, how many elements have each hash modulo ``COUNTERS``, at most 255; null for the others."""
+    values, own = _select(hashes, ends, chosen)
+    owner = np.repeat(np.arange(len(own) - 1), np.diff(own))
+    counts = np.bincount(owner * COUNTERS + (values % np.uint64(COUNTERS)).astype(np.int64), minlength=(len(own) - 1) * COUNTERS)
+    flat = np.minimum(counts, 255).astype(np.uint8).tobytes()
+    out = np.full(len(chosen), None, object)
+    out[chosen] = [flat[i:i + COUNTERS] for i in range(0, len(flat), COUNTERS)]
+    return pa.array(out, pa.binary())
+
+
 def shingle_sets(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
     """(id, shingles): the distinct shingle hashes of each text."""
     def sets(batches):
@@ -148,8 +168,8 @@ def _set_hashes(hashes: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
     return (sums[ends[1:]] - sums[ends[:-1]]).view(np.int64)
 
 
-def _profiles(docs: DataFrame, words: int) -> DataFrame:
-    """Per text: set size, 128-bit set hash and parity bitmap."""
+def _profiles(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Per text: set size, 128-bit set hash, parity bitmap and, of large sets, counters."""
     def profile(batches):
         for batch in batches:
             for first, last, data, offsets in slices(batch.column(1)):
@@ -157,10 +177,11 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
                 whole = [pa.array(_set_hashes(hashes, ends, i)) for i in (1, 2)]
                 step = np.arange(last - first + 1) * BITMAP_WORDS
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[first:last], pa.array(np.diff(ends)), *whole, lists(_bitmaps(hashes, ends), step)],
-                    ["id", "n_shingles", "set_a", "set_b", "bitmap"])
+                    [batch.column(0)[first:last], pa.array(np.diff(ends)), *whole, lists(_bitmaps(hashes, ends), step),
+                     _counters(hashes, ends, np.diff(ends) >= _counted_from(percent))],
+                    ["id", "n_shingles", "set_a", "set_b", "bitmap", "counters"])
 
-    return docs.mapInArrow(profile, "id long, n_shingles long, set_a long, set_b long, bitmap array<long>")
+    return docs.mapInArrow(profile, "id long, n_shingles long, set_a long, set_b long, bitmap array<long>, counters binary")
 
 
 def _emitted(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -182,10 +203,10 @@ def _emitted(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(emit, "signature long, set_a long")
 
 
-def _folded(profiles: DataFrame, words: int) -> DataFrame:
+def _folded(profiles: DataFrame, words: int, *more: str) -> DataFrame:
     """The profiles with bitmaps of ``words`` words: exclusive-or of the parts of a parity bitmap is the parity bitmap over fewer bits."""
     fold = lambda i: reduce(Column.bitwiseXOR, [F.col("bitmap")[k] for k in range(i, BITMAP_WORDS, words)])
-    return profiles.select("id", "n_shingles", F.array(*[fold(i) for i in range(words)]).alias("bitmap"))
+    return profiles.select("id", "n_shingles", F.array(*[fold(i) for i in range(words)]).alias("bitmap"), *more)
 
 
 def _sifted(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
@@ -215,7 +236,7 @@ def _verified(pairs: DataFrame, profiles: DataFrame, texts: DataFrame, words: in
 
 
 def _compared(members: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of one signature but different components whose bitmaps allow the similarity.
+    """Pairs (a, b) of one signature but different components whose bitmaps and counters allow the similarity.
 
     ``members`` has signature, id, component and ``left``, the members of the
     group.  A group is dealt into blocks, and each pair of blocks is one row.
@@ -223,11 +244,12 @@ def _compared(members: DataFrame, profiles: DataFrame, percent: int) -> DataFram
     blocks = F.ceil(F.col("left") / BLOCK_MEMBERS)
     dealt = (members.withColumn("block", F.pmod(F.xxhash64("id"), blocks))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-             .join(_folded(profiles, FOLDED_WORDS), "id"))
+             .join(_folded(profiles, FOLDED_WORDS, "counters"), "id"))
     cells = (dealt.groupBy("signature", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
-             .agg(F.collect_list(F.struct("id", "component", "n_shingles", "block", "bitmap")).alias("members")))
+             .agg(F.collect_list(F.struct("id", "component", "n_shingles", "block", "bitmap", "counters")).alias("members")))
 
     def compare(batches):
+        passed_on: set[tuple[int, int]] = set()  # likely pairs share many signatures
         for batch in batches:
             x, y = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             for i, cell in enumerate(batch.column(2)):
@@ -239,8 +261,22 @@ def _compared(members: DataFrame, profiles: DataFrame, percent: int) -> DataFram
                     flipped += np.bitwise_count((bits[one, k, None] ^ bits[None, two, k]).view(np.uint64))
                 likely = flipped * (100 + percent) <= (size[one, None] + size[None, two]) * (100 - percent)
                 a, b = np.nonzero(likely & (component[one, None] != component[None, two]))
-                a, b = ids[one[a]], ids[two[b]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+                a, b = one[a], two[b]
+                # Sets of one element more differ in one count by one, so counts never differ by more than the sets do.
+                counters = cell.values.field(5)
+                counted = counters.is_valid().to_numpy(zero_copy_only=False)
+                counts = np.frombuffer(b"".join(counters.drop_null().to_pylist()), np.uint8).reshape(-1, COUNTERS).astype(np.int16)
+                place = np.cumsum(counted) - 1
+                both = np.flatnonzero(counted[a] & counted[b])
+                for some in np.array_split(both, len(both) // 4096 + 1):
+                    apart = np.abs(counts[place[a[some]]] - counts[place[b[some]]]).sum(axis=1)
+                    a[some[apart * (100 + percent) > (size[a[some]] + size[b[some]]) * (100 - percent)]] = -1
+                a, b = ids[a[a >= 0]], ids[b[a >= 0]]
+                pairs = set(zip(np.minimum(a, b).tolist(), np.maximum(a, b).tolist())) - passed_on
+                if len(passed_on) > REMEMBERED_PAIRS:
+                    passed_on.clear()
+                passed_on |= pairs
+                yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     return cells.select("x", "y", "members").mapInArrow(compare, "a long, b long")
 
@@ -257,12 +293,12 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Other columns of ``docs`` are not read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    profiles = materialize(_profiles(texts, words), "set-profiles")
+    profiles = materialize(_profiles(texts, words, percent), "set-profiles")
     filled = profiles.where("n_shingles > 0 and id is not null")
     # Equal sets are one set from here on, known by its smallest id.
     classes = materialize(filled.groupBy("set_a", "set_b").agg(F.min("id").alias("id"), F.max("n_shingles").alias("n")),
                           "set-classes")
-    unique = filled.join(classes.select("id"), "id", "left_semi").select("id", "n_shingles", "bitmap")
+    unique = filled.join(classes.select("id"), "id", "left_semi").select("id", "n_shingles", "bitmap", "counters")
     # One exchange serves both the search for shared signatures and their members; a window spills where a group is large.
     alike = Window.partitionBy("signature")
     members = (_emitted(texts.where("id is not null"), words, percent)
