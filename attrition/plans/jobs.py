@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from attrition.functions.columns import keep_where, sigmoid
+from attrition.functions.columns import keep_where, ratio_or_null, sigmoid
 from attrition.functions.trees import TreeModel, load_model, margin_column
 from attrition.operators import (
-    encode, explain, iterations, metrics, monitor, ordered, profile, requests, retention, scoring, usage)
+    background, cutoffs, encode, encoding, explain, iterations, metrics, monitor, ordered, profile, requests, retention, scoring, usage)
 from attrition.plans import features as feat
 from attrition.plans import training
 from attrition.session import job_folder, materialize, shared_folder
@@ -656,3 +656,46 @@ def scoring_run_report(spark: SparkSession, data_dir: str, model_id: int = DEFAU
     figures = seen.get or {"written": 0, "without_usage": 0, "likely_churners": 0}
     schema = "written long, without_usage long, likely_churners long, min_prob double, mean_prob double, max_prob double"
     return spark.createDataFrame([tuple(figures.get(f.split()[0]) for f in schema.split(", "))], schema)
+
+
+def explain_requests(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """(request_id, churn_prob, base_value, shap): how much every input moves a served score from the subscribers' average."""
+    model = _model(spark, data_dir, model_id)
+    reqs = tables.score_requests(spark, data_dir).dropDuplicates(["request_id"])
+    scored = serving.scored_requests(reqs, model, SUBSCRIBER_SPEC)
+    served = materialize(keep_where(scored, F.col("error").isNull(), ["request_id", "churn_prob", "features"]), "served")
+    return background.explain_against(served, "features", feature_table(spark, data_dir), model, SUBSCRIBER_SPEC.feature_columns).drop("features")
+
+
+def encode_requests(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
+    """(request_id, features): valid requests with one indicator per area code and state that subscribers have.
+
+    The encoding is learned from the subscribers, saved in the folder ``saved`` and read back from there.
+    """
+    saved = saved or job_folder(spark, "encode_requests")
+    subs = encode.fill_missing(tables.subscribers(spark, data_dir).select("Area_Code", "State"))
+    write_parquet(encoding.learn_encoding(subs, ["Area_Code", "State"]), saved, compression="snappy")
+    return encoded_requests(spark, data_dir, saved)
+
+
+def encoded_requests(spark: SparkSession, data_dir: str, saved: str) -> DataFrame:
+    """(request_id, features): valid requests in the encoding saved in the folder ``saved``."""
+    reqs = tables.score_requests(spark, data_dir).dropDuplicates(["request_id"])
+    parsed = requests.parse_requests(reqs, SUBSCRIBER_SPEC, keep_categories=True)
+    valid = keep_where(parsed, F.col("error").isNull(), ["request_id", "features", "area", "state"])
+    numeric = F.slice("features", 1, len(SUBSCRIBER_SPEC.numeric_features))
+    known = encoding.indicators(spark.read.parquet(saved), {"Area_Code": F.col("area"), "State": F.col("state")})
+    return valid.select("request_id", F.concat(numeric, known).alias("features"))
+
+
+def retention_cutoffs(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID, chart: str | None = None) -> DataFrame:
+    """The score cut-offs that are best for a campaign, each with the range of churner values for which it is.
+
+    The ROC curve is written to the folder ``chart``, without points on straight lines.
+    """
+    table = materialize(cutoffs.rounded_table(evaluated_scores(spark, data_dir, model_id)), "threshold-table")
+    curve = cutoffs.curve_corners(table).select("threshold", ratio_or_null(F.col("fp"), F.col("fp") + F.col("tn")).alias("fpr"),
+                                                ratio_or_null(F.col("tp"), F.col("tp") + F.col("fn")).alias("tpr"))
+    origin = spark.range(1).selectExpr("cast(null as double) as threshold", "0d as fpr", "0d as tpr")
+    write_parquet(curve.unionByName(origin), chart or job_folder(spark, "roc_chart"), compression="snappy")
+    return cutoffs.best_cutoffs(table)
