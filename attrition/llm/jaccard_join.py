@@ -36,7 +36,7 @@ BITMAP_WORDS = 64
 #: Members of a group are first compared on the bitmap folded to this many words.
 FOLDED_WORDS = 16
 #: Pairs that a task remembers, so as to pass them on once.
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_PAIRS = 100_000
 #: Bytes that count the elements of a large set, for which the folded bitmap is too full.
 COUNTERS = 512
 #: Members of a group are compared in blocks of about this many.

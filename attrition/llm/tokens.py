@@ -21,7 +21,7 @@ from attrition.llm.text import span_hashes
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Encoded words that a worker remembers before it starts afresh.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 
 LETTER, NUMBER, SPACE, OTHER = range(4)
 
