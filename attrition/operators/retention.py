@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +17,15 @@ from attrition.operators.metrics import classification_metrics, ranking_metrics,
 from attrition.operators.ordered import sums_above
 
 
+def call_quality(call_types: Sequence[str]) -> tuple[Column, Column]:
+    """The listed spelling of a call's type (null if it is none of ``call_types``), and why the call is unusable (null if it isn't)."""
+    plain = F.lower(F.trim("Call_type"))
+    listed = F.coalesce(*[F.when(plain == name.lower(), F.lit(name)) for name in call_types])
+    duration = F.col("Duration")
+    unusable = duration.isNull() | F.isnan(duration) | (duration < 0) | (duration == float("inf"))
+    return listed, F.when(listed.isNull(), F.lit("call_type")).when(unusable, F.lit("duration"))
+
+
 def clean_calls(calls: DataFrame, call_types: Sequence[str]) -> DataFrame:
     """One row per Call_id, the call type in its listed spelling, and ``reject_reason``.
 
@@ -31,11 +40,7 @@ def clean_calls(calls: DataFrame, call_types: Sequence[str]) -> DataFrame:
         order += [F.col(name).isNull().alias(f"n{i}"), F.col(name)]
     kept = (calls.groupBy("Call_id").agg(F.min(F.struct(*order, "Loaded_at")).alias("r"))
             .select("Call_id", *[f"r.{c}" for c in calls.columns if c != "Call_id"]))
-    plain = F.lower(F.trim("Call_type"))
-    listed = F.coalesce(*[F.when(plain == name.lower(), F.lit(name)) for name in call_types])
-    duration = F.col("Duration")
-    unusable = duration.isNull() | F.isnan(duration) | (duration < 0) | (duration == float("inf"))
-    reason = F.when(listed.isNull(), F.lit("call_type")).when(unusable, F.lit("duration"))
+    listed, reason = call_quality(call_types)
     return (kept.withColumn("reject_reason", reason).withColumn("Call_type", F.coalesce(listed, "Call_type"))
             .select(*calls.columns, "reject_reason"))
 
