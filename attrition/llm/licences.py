@@ -62,6 +62,27 @@ SENTENCES = {
     "this work is licensed under the creative commons attribution noncommercial 4 0 international license": "cc-by-nc-notice",
     "this work is licensed under cc by nc 4 0": "cc-by-nc-notice",
     "all rights reserved": "all-rights-reserved",
+    "this software is licensed under the mit license": "mit-notice",
+    "this software is released under the mit license": "mit-notice",
+    "this project is released under the mit license": "mit-notice",
+    "this code is released under the mit license": "mit-notice",
+    "distributed under the mit license": "mit-notice",
+    "this software is licensed under the apache license version 2 0": "apache-notice",
+    "this project is licensed under the apache license version 2 0": "apache-notice",
+    "this project is licensed under the apache license 2 0": "apache-notice",
+    "this code is released under the apache license 2 0": "apache-notice",
+    "licensed under the apache license 2 0": "apache-notice",
+    "distributed under the apache license 2 0": "apache-notice",
+    "spdx license identifier apache 2 0": "apache-notice",
+    "spdx license identifier mit": "mit-notice",
+    "spdx license identifier bsd 2 clause": "bsd-2-identifier",
+    "spdx license identifier bsd 3 clause": "bsd-3-identifier",
+    "spdx license identifier gpl 2 0 or later": "gpl-2-grant",
+    "spdx license identifier gpl 3 0 only": "gpl-3-notice",
+    "spdx license identifier gpl 3 0 or later": "gpl-3-grant",
+    "spdx license identifier cc by 4 0": "cc-by-notice",
+    "spdx license identifier cc by sa 4 0": "cc-by-sa-notice",
+    "spdx license identifier cc by nc 4 0": "cc-by-nc-notice",
 }
 
 #: Licences by the sentences that state them, in this order and next to each other among the licence sentences of a text.
@@ -73,6 +94,8 @@ RULES = [
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement"]),
     ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-endorsement"]),
+    ("BSD-2-Clause", ["bsd-2-identifier"]),
+    ("BSD-3-Clause", ["bsd-3-identifier"]),
     ("GPL-3.0-only", ["gpl-3-notice"]),
     ("GPL-3.0-or-later", ["gpl-3-grant"]),
     ("GPL-2.0-or-later", ["gpl-2-grant"]),

@@ -135,6 +135,15 @@ def test_official_notices(spark):
     assert got == {i: [name] for i, (name, _) in enumerate(OFFICIAL)} | {-1: ["BSD-2-Clause", "BSD-3-Clause"]}
 
 
+def test_one_line_statements(spark):
+    rows = [("This software is licensed under the MIT License.", ["MIT"]), ("// SPDX-License-Identifier: Apache-2.0\nint x;", ["Apache-2.0"]),
+            ("This code is released under the Apache License 2.0.", ["Apache-2.0"]), ("Distributed under the MIT license.", ["MIT"]),
+            ("# SPDX-License-Identifier: BSD-3-Clause", ["BSD-3-Clause"]), ("/* SPDX-License-Identifier: GPL-3.0-or-later */", ["GPL-3.0-or-later"]),
+            ("This software is not licensed under the MIT License.", []), ("SPDX-License-Identifier: MIT-0", [])]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id long, text string")
+    assert {r.doc_id: r.licences for r in document_licences(docs).collect()} == {i: names for i, (_, names) in enumerate(rows)}
+
+
 def test_conversations(spark):
     # Made-up chat turns.
     talk = [("user", "hi"), ("assistant", "hello"), ("user", "more"), ("assistant", None)]
