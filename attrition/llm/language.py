@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,11 +24,13 @@ from attrition.llm.text import slices
 BINS = 1 << 16
 #: Log-likelihood that one more language costs, per natural logarithm of the number of 3-grams.
 PENALTY = 6.0
-#: Steps of expectation maximisation for each set of languages.
-STEPS = 6
+#: Expectation maximisation ends when no share of a text changes by more than this.
+SETTLED = 0.002
 UNDETERMINED = "und"
 #: At most about this many (3-gram, language) likelihoods are held at once, unless one text has more.
-CELLS = 4 << 20
+CELLS = 1 << 18
+#: 3-grams of a long text are counted in blocks of this many bytes.
+BLOCK = 1 << 20
 
 # A-Z count as a-z, other ASCII characters as a space; bytes of other letters stay as they are.
 _FOLDED = np.full(256, 0x20, np.uint8)
@@ -50,6 +53,24 @@ def letter_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return bins[keep].astype(np.int64), counts[np.minimum(offsets, len(gram))]
 
 
+def gram_counts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct 3-gram bins of each text: (bins, how often each occurs, end offsets per text from 0).
+
+    A text has at most ``BINS`` of them, however long it is.
+    """
+    if len(offsets) == 2:
+        totals = np.zeros(BINS, np.int64)
+        for first in range(0, len(data), BLOCK):
+            block = data[first:first + BLOCK + 2]
+            totals += np.bincount(letter_grams(block, np.array([0, len(block)]))[0], minlength=BINS)
+        bins = np.flatnonzero(totals)
+        return bins, totals[bins], np.array([0, len(bins)])
+    bins, ends = letter_grams(data, offsets)
+    texts = np.repeat(np.arange(len(offsets) - 1), np.diff(ends))
+    keys, counts = np.unique(texts * BINS + bins, return_counts=True)
+    return keys % BINS, counts, np.searchsorted(keys, np.arange(len(offsets)) * BINS)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Log-likelihood of every 3-gram bin in every language."""
@@ -57,8 +78,8 @@ class LanguageModel:
     languages: list[str]
     log_likelihood: np.ndarray  # bins x languages
 
-    def shares(self, bins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Share of each language per text (texts x languages); zeros for a text without 3-grams."""
+    def shares(self, bins: np.ndarray, counts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Share of each language per text (texts x languages) from ``gram_counts``; zeros for a text without 3-grams."""
         out = np.zeros((len(ends) - 1, len(self.languages)))
         first = 0
         while first < len(out):
@@ -67,30 +88,32 @@ class LanguageModel:
             sizes = np.diff(ends[first:last + 1])
             rows = first + np.flatnonzero(sizes)
             if len(rows):
-                out[rows] = self._mixtures(bins[ends[first]:ends[last]], sizes[sizes > 0])
+                group = slice(ends[first], ends[last])
+                out[rows] = self._mixtures(bins[group], counts[group], sizes[sizes > 0])
             first = last
         return out
 
-    def _mixtures(self, bins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        logs = self.log_likelihood[bins]
-        alone = np.add.reduceat(logs, np.cumsum(sizes) - sizes, axis=0)
-        likelihood = np.exp(logs - logs.max(axis=1, keepdims=True)).astype(np.float32)
-        top = logs.max(axis=1).astype(np.float64)
-        base = np.add.reduceat(top, np.cumsum(sizes) - sizes)
-        full, _ = _maximise(likelihood, sizes, np.full(alone.shape, 1 / alone.shape[1]))
+    def _mixtures(self, bins: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        starts = np.cumsum(sizes) - sizes
+        logs = self.log_likelihood[bins].astype(np.float64)
+        top = logs.max(axis=1)
+        alone = np.add.reduceat((logs - top[:, None]) * counts[:, None], starts, axis=0)
+        likelihood = np.exp(logs - top[:, None])
+        grams = np.add.reduceat(counts, starts)
+        full, _ = _maximise(likelihood, counts, sizes, np.full(alone.shape, 1 / alone.shape[1]))
         # The best single language leads; the others follow by their share in the full mixture.
         order = full + (alone == alone.max(axis=1, keepdims=True))
         rank = np.argsort(np.argsort(-order, axis=1, kind="stable"), axis=1)
         best = (rank == 0).astype(float)
-        score = alone.max(axis=1) - base
+        score = alone.max(axis=1)
         open_texts = np.arange(len(sizes))
         for size in range(2, len(self.languages) + 1):
             mine = np.zeros(len(sizes), bool)
             mine[open_texts] = True
-            rows = likelihood if mine.all() else likelihood[np.repeat(mine, sizes)]
+            rows = np.repeat(mine, sizes)
             start = (rank[open_texts] < size) * (full[open_texts] + 0.01)
-            found, gained = _maximise(rows, sizes[open_texts], start / start.sum(axis=1, keepdims=True))
-            better = gained - score[open_texts] > PENALTY * np.log(sizes[open_texts] + 1)
+            found, gained = _maximise(likelihood[rows], counts[rows], sizes[open_texts], start / start.sum(axis=1, keepdims=True))
+            better = gained - score[open_texts] > PENALTY * np.log(grams[open_texts] + 1)
             open_texts, found, gained = open_texts[better], found[better], gained[better]
             if not len(open_texts):
                 break
@@ -98,15 +121,22 @@ class LanguageModel:
         return best
 
 
-def _maximise(likelihood: np.ndarray, sizes: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Expectation maximisation of each text's shares: (shares, log-likelihood of the last step's start)."""
-    starts = np.cumsum(sizes) - sizes
-    for _ in range(STEPS):
-        part = likelihood * np.repeat(shares.astype(np.float32), sizes, axis=0)
-        whole = np.maximum(part.sum(axis=1), np.float32(1e-30))
-        part /= whole[:, None]
-        shares = np.add.reduceat(part, starts, axis=0, dtype=np.float64) / sizes[:, None]
-    return shares, np.add.reduceat(np.log(whole), starts, dtype=np.float64)
+def _maximise(likelihood: np.ndarray, counts: np.ndarray, sizes: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Expectation maximisation of each text's shares until they settle: (shares, log-likelihood of the last step's start)."""
+    shares, scores = shares.copy(), np.zeros(len(sizes))
+    moving = np.arange(len(sizes))
+    while len(moving):
+        starts = np.cumsum(sizes) - sizes
+        now = shares[moving]
+        whole = np.maximum(np.einsum("ij,ij->i", likelihood, np.repeat(now, sizes, axis=0)), 1e-30)
+        pull = np.add.reduceat(likelihood * (counts / whole)[:, None], starts, axis=0)
+        shares[moving] = now * pull / np.add.reduceat(counts, starts)[:, None]
+        scores[moving] = np.add.reduceat(counts * np.log(whole), starts)
+        still = np.abs(shares[moving] - now).max(axis=1) > SETTLED
+        if not still.all():
+            rows = np.repeat(still, sizes)
+            likelihood, counts, sizes, moving = likelihood[rows], counts[rows], sizes[still], moving[still]
+    return shares, scores
 
 
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
@@ -120,11 +150,11 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
         for batch in batches:
             langs = np.array(batch.column(1).to_pylist(), object)
             for first, last, data, offsets in slices(batch.column(0)):
-                bins, ends = letter_grams(data, offsets)
+                bins, counts, ends = gram_counts(data, offsets)
                 for lang in set(langs[first:last]):
                     own = np.repeat(langs[first:last] == lang, np.diff(ends))
                     totals.setdefault(lang, np.zeros(BINS, np.int64))
-                    totals[lang] += np.bincount(bins[own], minlength=BINS)
+                    totals[lang] += np.bincount(bins[own], counts[own], minlength=BINS).astype(np.int64)
         for lang, counts in totals.items():
             used = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used), pa.string()), pa.array(used), pa.array(counts[used])],
@@ -139,8 +169,9 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     return LanguageModel(names, np.log(counts / counts.sum(axis=0)).astype(np.float32))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: id, lang_pred, score, languages, and the whole row as the struct ``row``.
+def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text",
+                       with_row: bool = False) -> DataFrame:
+    """One row per row of ``docs``: id, lang_pred, score, languages and, if asked for, the whole row as the struct ``row``.
 
     ``languages`` lists the languages found with their shares, largest first;
     lang_pred is the first and score its share.  A null text or one without a
@@ -149,10 +180,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     """
     def identify(batches):
         for batch in batches:
-            letters = batch.column(2).to_numpy(zero_copy_only=False)
-            for first, last, data, offsets in slices(batch.column(1)):
+            letters = batch.column(1).to_numpy(zero_copy_only=False)
+            for first, last, data, offsets in slices(pc.struct_field(batch.column(2), text_col)):
                 preds, scores, names, shares, ends = [], [], [], [], [0]
-                found = model.shares(*letter_grams(data, offsets)) if model.languages else np.zeros((last - first, 0))
+                found = model.shares(*gram_counts(data, offsets)) if model.languages else np.zeros((last - first, 0))
                 for row, has_letter in zip(found, letters[first:last]):
                     order = [i for i in np.argsort(-row, kind="stable") if row[i] > 0] if has_letter else []
                     names += [model.languages[i] for i in order]
@@ -161,14 +192,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
                     scores.append(min(1.0, float(row[order[0]])) if order else 0.0)
                     preds.append(UNDETERMINED if not has_letter else model.languages[order[0] if order else 0] if model.languages else None)
                 mix = pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(shares, pa.float64())], ["lang", "share"])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[first:last], pa.array(preds, pa.string()), pa.array(scores, pa.float64()),
-                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), mix), batch.column(3)[first:last]],
-                    ["id", "lang_pred", "score", "languages", "row"])
+                columns = {"id": batch.column(0)[first:last], "lang_pred": pa.array(preds, pa.string()), "score": pa.array(scores, pa.float64()),
+                           "languages": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), mix)}
+                yield pa.RecordBatch.from_pydict(columns | ({"row": batch.column(2)[first:last]} if with_row else {}))
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                       F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("letters"), F.struct("*").alias("row"))
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("letters"),
+                       F.struct("*" if with_row else text_col).alias("row"))
     mixture = T.ArrayType(T.StructType().add("lang", "string").add("share", "double"))
     schema = (T.StructType().add("id", docs.schema[id_col].dataType).add("lang_pred", "string").add("score", "double")
-              .add("languages", mixture).add("row", rows.schema["row"].dataType))
+              .add("languages", mixture))
+    if with_row:
+        schema = schema.add("row", rows.schema["row"].dataType)
     return rows.mapInArrow(identify, schema).withColumnRenamed("id", id_col)

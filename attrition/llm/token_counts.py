@@ -10,6 +10,7 @@ characters are one token.
 
 from __future__ import annotations
 
+from collections import deque
 from functools import lru_cache
 
 import ahocorasick
@@ -43,28 +44,33 @@ class PieceCounter:
         for piece, score in pieces:
             self._matches.add_word(piece, (len(piece), score))
         self._matches.make_automaton()
+        self._longest = max(len(piece) for piece, _ in pieces)
         self._unknown = min(score for _, score in pieces) - UNKNOWN_PENALTY
         self._known: dict[int, int] = {}
 
     def count(self, word: str) -> int:
-        found: list[list[tuple[int, float]]] = [[] for _ in word]
-        for end, match in self._matches.iter(word):
-            found[end].append(match)
-        scores, counts, unknown = [0.0], [0], [False]
-        for end, matches in enumerate(found, 1):
-            best, start, single = None, 0, False
-            for length, score in sorted(matches, reverse=True):
+        """Pieces of the best segmentation.  Only as many ends as the longest piece has characters are kept."""
+        matches = self._matches.iter(word)
+        end, match = next(matches, (-1, None))
+        # (score, pieces, whether the last one is unknown) of the best path to each of the last ends
+        paths = deque([(0.0, 0, False)], self._longest)
+        for place in range(len(word)):
+            found = []
+            while end == place:
+                found.append(match)
+                end, match = next(matches, (-1, None))
+            best, start, single = None, None, False
+            for length, score in sorted(found, reverse=True):
                 single |= length == 1
-                total = score + scores[end - length]
+                total = score + paths[-length][0]
                 if best is None or total > best:
-                    best, start = total, end - length
-            is_unknown = not single and (best is None or self._unknown + scores[end - 1] > best)
+                    best, start = total, paths[-length]
+            before = paths[-1]
+            is_unknown = not single and (best is None or self._unknown + before[0] > best)
             if is_unknown:
-                best, start = self._unknown + scores[end - 1], end - 1
-            scores.append(best)
-            counts.append(counts[start] + (not (is_unknown and unknown[start])))
-            unknown.append(is_unknown)
-        return counts[-1]
+                best, start = self._unknown + before[0], before
+            paths.append((best, start[1] + (not (is_unknown and start[2])), is_unknown))
+        return paths[-1][1]
 
     def count_texts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Tokens per text.  Every space starts a word, and so does the text."""

@@ -22,7 +22,8 @@ from attrition.session import materialize
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no language (no text, or no letter in it); fill in missing language labels."""
-    found = identify_languages(docs, learn_languages(docs)).where(F.coalesce(F.col("lang_pred") != UNDETERMINED, F.lit(True)))
+    found = identify_languages(docs, learn_languages(docs), with_row=True)
+    found = found.where(F.coalesce(F.col("lang_pred") != UNDETERMINED, F.lit(True)))
     return found.select(*[F.coalesce("row.lang", "lang_pred").alias("lang") if c == "lang" else F.col(f"row.{c}") for c in docs.columns])
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,6 +32,19 @@ def test_best_path_and_ties_equal_the_tokenizers_library():
             assert counter.count(word) == len(reference.encode(word, add_special_tokens=False).ids), (pieces, word)
 
 
+def test_long_words_take_little_more_memory_than_their_text():
+    rng = random.Random(7)
+    pieces = [("ab", -1.0), ("c", -2.0), ("abca", -2.5), ("▁a", -1.0), ("bb", -3.0)]
+    word = "".join(rng.choices("abcd", k=300_000))
+    counter = PieceCounter(pieces)
+    tracemalloc.start()
+    found = counter.count(word)
+    assert tracemalloc.get_traced_memory()[1] < 5 * len(word)
+    tracemalloc.stop()
+    reference = Tokenizer(models.Unigram([("<unk>", -3.0), *pieces], 0))
+    assert found == len(reference.encode(word, add_special_tokens=False).ids)
+
+
 def test_document_counts(spark):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
