@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
@@ -132,20 +134,39 @@ def split_by_position(df: DataFrame, cuts: Sequence[float], names: Sequence[str]
     With n rows, slice i ends at ``ceil(cuts[i] * n)`` (or ``int(...)`` when
     ``round_up_first`` is false).  The order is a hash of the row's content,
     so the result depends neither on partitioning nor on where rows are
-    stored.  Identical rows are interchangeable; they are counted first and
-    ordered as one, so a record repeated millions of times is one row there.
-    ``df`` holds numbers and text.
+    stored.  Only hashes are shuffled, to find those at which slices end; the
+    rows are then labelled where they lie.  Rows that share such a hash are
+    nearly always identical and so interchangeable; they are counted, not
+    ordered one by one.  ``df`` holds numbers and text.
     """
     cols = [F.col(f"`{c}`") for c in df.columns]
-    same = materialize(df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__rows")), "distinct-rows")
-    distinct, n = same.agg(F.count(F.lit(1)), F.coalesce(F.sum("__rows"), F.lit(0))).first()
-    ranked = positions(same.withColumn("__order", content_hash(df, seed)), "__order", df.columns, n_rows=distinct, weight="__rows")
-    ends = [0, *[(math.ceil(c * n) if round_up_first else int(c * n)) for c in cuts], n]
-    first, last = F.col("position"), F.col("position") + F.col("__rows")
-    slices = F.array(*[F.struct(F.lit(name).alias(column), (F.least(last, F.lit(b)) - F.greatest(first, F.lit(a))).cast("int").alias("__copies"))
-                       for name, a, b in zip(names, ends, ends[1:])])
-    return (ranked.select(*cols, F.inline(F.filter(slices, lambda x: x["__copies"] > 0)))
-            .select(*cols, column, F.explode(F.array_repeat(F.lit(1), F.col("__copies"))).alias("__copy")).drop("__copy"))
+    order, position, copies = F.col("__order"), F.col("position"), F.col("__rows")
+    rows = materialize(df.withColumn("__order", content_hash(df, seed)), "hashed-rows")
+    hashes = materialize(rows.groupBy("__order").agg(F.count(F.lit(1)).alias("__rows")), "row-hashes")
+    distinct, n = hashes.agg(F.count(F.lit(1)), F.coalesce(F.sum("__rows"), F.lit(0))).first()
+    ends = [(math.ceil(c * n) if round_up_first else int(c * n)) for c in cuts]
+    at_end = [(position <= e) & (position + copies > e) for e in ends]
+    edges = positions(hashes, "__order", [], n_rows=distinct, weight="__rows").where(reduce(or_, at_end)).collect()
+
+    name = F.lit(names[-1])
+    for end, slice_name in reversed(list(zip(ends, names))):
+        # The first hash that isn't wholly before the end; none if the slice reaches the last row.
+        edge = next((r["__order"] for r in edges if r.position <= end < r.position + r["__rows"]), None)
+        name = F.lit(slice_name) if edge is None else F.when(order < edge, slice_name).otherwise(name)
+    divided = {r["__order"]: r.position for r in edges if any(r.position < e < r.position + r["__rows"] for e in ends)}
+    whole = rows.where(~order.isin(*divided)) if divided else rows
+    out = whole.select(*cols, name.alias(column))
+    if not divided:
+        return out
+    same = rows.where(order.isin(*divided)).groupBy("__order", *cols).agg(F.count(F.lit(1)).alias("__rows"))
+    start = F.coalesce(*[F.when(order == h, F.lit(p)) for h, p in divided.items()])
+    last = start + F.sum("__rows").over(Window.partitionBy("__order").orderBy(*cols))
+    bounds = [0, *ends, n]
+    slices = F.array(*[F.struct(F.lit(slice_name).alias(column), (F.least("__last", F.lit(b)) - F.greatest(F.col("__last") - copies, F.lit(a)))
+                                .cast("int").alias("__copies")) for slice_name, a, b in zip(names, bounds, bounds[1:])])
+    parts = (same.withColumn("__last", last).select(*cols, F.inline(F.filter(slices, lambda x: x["__copies"] > 0)))
+             .select(*cols, column, F.explode(F.array_repeat(F.lit(1), F.col("__copies"))).alias("__copy")).drop("__copy"))
+    return out.unionByName(parts)
 
 
 def split_train_validation(df: DataFrame, validation_fraction: float = 0.2, seed: int = 1729) -> DataFrame:

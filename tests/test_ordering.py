@@ -45,6 +45,22 @@ def test_splits_depend_on_content_only(spark):
     assert ordered.split_three_way(base.where("x > 9")).count() == 0
 
 
+def test_a_repeated_row_is_divided_at_every_end(spark):
+    one = spark.range(1000).select(F.lit(7).alias("User_id"), F.lit(None).cast("string").alias("State"))
+    sizes = {r.split: r["count"] for r in ordered.split_three_way(one).groupBy("split").count().collect()}
+    assert sizes == {"train": 700, "eval": 200, "test": 100}
+    tiny = ordered.split_train_validation(one.limit(1)).collect()
+    assert [r.split for r in tiny] == ["validation"]
+
+
+def test_slices_follow_the_order_of_hashes(spark):
+    base = spark.range(500).select((F.col("id") % 150).alias("User_id"), F.lit("a").alias("State"))
+    got = ordered.split_three_way(base, seed=9)
+    ranked = got.withColumn("h", ordered.content_hash(base, 9)).select("h", "split").collect()
+    place = {"train": 0, "eval": 1, "test": 2}
+    assert [place[r.split] for r in sorted(ranked, key=lambda r: (r.h, place[r.split]))] == [0] * 350 + [1] * 100 + [2] * 50
+
+
 def test_auc_of_billions_of_rows(spark, monkeypatch):
     counts = spark.createDataFrame([(0.9, 4 * 10 ** 9, 10 ** 9), (0.1, 10 ** 9, 5 * 10 ** 9)], "threshold double, pos long, neg long")
     monkeypatch.setattr(metrics, "score_counts", lambda *_: counts)
