@@ -25,7 +25,7 @@ from math import factorial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,16 +119,18 @@ def shap_matrix(x: np.ndarray, paths: Sequence[LeafPath]) -> np.ndarray:
 
 
 def shap_values(df: DataFrame, model: TreeModel, feature_names: Sequence[str],
-                key: str = "User_id") -> DataFrame:
+                key: str = "User_id", chosen: Sequence[str] | None = None) -> DataFrame:
     """Long-form SHAP values: one row per input row and model input (key, feature, value, shap).
 
     Inputs the model never splits on get 0.  Class-0 values are the negatives.
+    With ``chosen`` only these inputs are returned.
     """
     names = list(feature_names)
     paths = leaf_paths(model, names)
     key_type = df.schema[key].dataType.simpleString()
     schema = f"{key} {key_type}, feature string, value double, shap double"
-    feat_arr = np.array(names, dtype=object)
+    kept = [i for i, name in enumerate(names) if chosen is None or name in chosen]
+    kept_names = np.array([names[i] for i in kept], dtype=object)
 
     def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -136,34 +138,66 @@ def shap_values(df: DataFrame, model: TreeModel, feature_names: Sequence[str],
                 continue
             x = pdf[names].to_numpy(dtype=np.float64)
             phi = shap_matrix(x, paths)
-            n, m = x.shape
             yield pd.DataFrame({
-                key: np.repeat(pdf[key].to_numpy(), m),
-                "feature": np.tile(feat_arr, n),
-                "value": x.reshape(-1),
-                "shap": phi.reshape(-1),
+                key: np.repeat(pdf[key].to_numpy(), len(kept)),
+                "feature": np.tile(kept_names, len(x)),
+                "value": x[:, kept].reshape(-1),
+                "shap": phi[:, kept].reshape(-1),
             })
 
     cols = [F.col(key)] + [F.col(f"`{c}`").cast(T.DoubleType()) for c in names]
     return df.select(*cols).mapInPandas(explain, schema)
 
 
-def global_importance(shap: DataFrame) -> DataFrame:
-    """Per class and feature: mean |SHAP| and the Pearson correlation of SHAP with the value.
+def shap_moments(df: DataFrame, model: TreeModel, feature_names: Sequence[str]) -> DataFrame:
+    """Sums over SHAP values, one row per model input and Arrow batch of ``df``.
 
-    One aggregation per feature; the correlation is null when either side is
-    constant.  Class 0 has the same importance and the negated correlation.
+    ``n`` and ``size`` count rows and add up |SHAP|.  The rest is over rows
+    whose input isn't null: their number ``pairs``, means ``ms`` and ``mv`` of
+    SHAP and input, sums of squared and multiplied deviations from these means
+    (``ss``, ``vv``, ``sv``), and the least and greatest of both.
     """
-    s, v = F.col("shap"), F.col("value")
-    per = (shap.groupBy("feature")
-           .agg(F.avg(F.abs(s)).alias("importance"), F.covar_pop(s, v).alias("cov"),
-                F.var_pop(s).alias("vs"), F.var_pop(v).alias("vv")))
-    corr = F.when((F.col("vs") > 0) & (F.col("vv") > 0),
-                  F.col("cov") / F.sqrt(F.col("vs") * F.col("vv")))
-    one = per.select(F.lit(1).alias("class_label"), "feature", "importance", corr.alias("correlation"))
-    zero = one.select(F.lit(0).alias("class_label"), "feature", "importance",
-                      (-F.col("correlation")).alias("correlation"))
-    return one.unionByName(zero)
+    names = list(feature_names)
+    paths = leaf_paths(model, names)
+    columns = ["size", "ms", "mv", "ss", "vv", "sv", "least_s", "most_s", "least_v", "most_v"]
+
+    def moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            v = pdf.to_numpy(dtype=np.float64)
+            s = shap_matrix(v, paths)
+            known = ~np.isnan(v)
+            pairs = known.sum(axis=0)
+            ms, mv = (np.where(known, x, 0).sum(axis=0) / np.maximum(pairs, 1) for x in (s, v))
+            ds, dv = np.where(known, s - ms, 0), np.where(known, v - mv, 0)
+            ends = [f(np.where(known, x, empty), axis=0) for x in (s, v) for f, empty in ((np.min, np.inf), (np.max, -np.inf))]
+            sums = [np.abs(s).sum(axis=0), ms, mv, (ds * ds).sum(axis=0), (dv * dv).sum(axis=0), (ds * dv).sum(axis=0), *ends]
+            yield pd.DataFrame({"feature": names, "n": len(v), "pairs": pairs} | dict(zip(columns, sums)))
+
+    schema = "feature string, n long, pairs long, " + ", ".join(f"{c} double" for c in columns)
+    return df.select(*[F.col(f"`{c}`").cast(T.DoubleType()) for c in names]).mapInPandas(moments, schema)
+
+
+def global_importance(moments: DataFrame) -> DataFrame:
+    """Per class and feature, from ``shap_moments``: mean |SHAP| and the Pearson correlation of SHAP with the value.
+
+    The correlation is null when either side is constant.  Class 0 has the
+    same importance and the negated correlation.
+    """
+    pairs = F.sum("pairs")
+
+    def deviations(within: str, a: str, b: str) -> Column:
+        between = F.sum(F.col("pairs") * F.col(a) * F.col(b)) - F.sum(F.col("pairs") * F.col(a)) * F.sum(F.col("pairs") * F.col(b)) / pairs
+        return F.sum(within) + between
+
+    varied = (F.max("most_s") > F.min("least_s")) & (F.max("most_v") > F.min("least_v"))
+    spread = F.greatest(deviations("ss", "ms", "ms") * deviations("vv", "mv", "mv"), F.lit(0.0))
+    corr = F.when(varied, F.try_divide(deviations("sv", "ms", "mv"), F.sqrt(spread)))
+    one = moments.groupBy("feature").agg((F.sum("size") / F.sum("n")).alias("importance"), corr.alias("correlation"))
+    classes = F.explode(F.array(F.lit(1), F.lit(0))).alias("class_label")
+    return (one.select(classes, "feature", "importance", "correlation")
+            .withColumn("correlation", F.when(F.col("class_label") == 1, F.col("correlation")).otherwise(-F.col("correlation"))))
 
 
 def top_features(importance: DataFrame, k: int = 10, class_label: int = 1) -> DataFrame:

@@ -330,7 +330,8 @@ def shap_values(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODE
 
 def global_importance(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
     """Mean |SHAP| and SHAP-value correlation per class and feature."""
-    return explain.global_importance(shap_values(spark, data_dir, model_id))
+    moments = explain.shap_moments(feature_table(spark, data_dir), _model(spark, data_dir, model_id), SUBSCRIBER_SPEC.feature_columns)
+    return explain.global_importance(moments)
 
 
 def top_features(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
@@ -340,8 +341,9 @@ def top_features(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MOD
 
 def shap_summary_points(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
     """SHAP and input values of the ten most important features, per row."""
-    shap = materialize(shap_values(spark, data_dir, model_id), "shap-values")
-    top = materialize(explain.top_features(explain.global_importance(shap), 10), "top-features")
+    top = materialize(top_features(spark, data_dir, model_id), "top-features")
+    chosen = [r.feature for r in top.collect()]
+    shap = explain.shap_values(feature_table(spark, data_dir), _model(spark, data_dir, model_id), SUBSCRIBER_SPEC.feature_columns, chosen=chosen)
     return explain.summary_points(shap, top)
 
 
