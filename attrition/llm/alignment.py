@@ -1,7 +1,7 @@
 """Links between the tokens that two tokenizers give the same text, by products of sparse incidence matrices.
 
 Both tokenizers cut the same bytes.  A matrix with one row per token and one
-column per byte says which bytes a token covers; the product of one
+column per stretch of bytes that neither cuts says what a token covers; the product of one
 tokenizer's matrix with the other's transpose links tokens that overlap.  Where
 the links change on both sides at once, tokens of both end, and a group of
 tokens ends there too.  Matrices with one row per group and one column per
@@ -28,19 +28,17 @@ from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
 
 from attrition.llm.text import lists, runs, slices, span_hashes
-from attrition.llm.tokens import byte_bpe
+from attrition.llm.tokens import byte_bpe, joined_words
 from attrition.session import materialize
 
 #: Token ids take this many bits in a pair.
 ID_BITS = 20
 #: Texts are aligned in slices of about this many bytes.
-ALIGNED_BYTES = 1 << 20
-#: Encoded words that a worker remembers per tokenizer before it starts afresh.
-CACHED_WORDS = 200_000
+ALIGNED_BYTES = 1 << 19
 
 
 class PieceBpe:
-    """Encodes slices of texts with a sentencepiece BPE model, each distinct word once per Python worker."""
+    """Encodes slices of texts with a sentencepiece BPE model, each distinct word of a slice once."""
 
     def __init__(self, path: str):
         self._model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -49,12 +47,6 @@ class PieceBpe:
             raise ValueError("pieces of this vocabulary go on after a space, so words can't be encoded one by one")
         self.token_bytes = [bytes([int(p[3:5], 16)]) if self._model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self._lone = [pieces.index("▁")]
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known: dict[int, int] = {}
-        self._ends = np.zeros(1, np.int64)
-        self._ids = np.zeros(0, np.int32)
 
     def encode_spaced(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, end offsets per text from 0) of texts that start with the space that the model adds."""
@@ -63,23 +55,20 @@ class PieceBpe:
         # A word starts where spaces start; pieces never reach across.
         starts, _, _ = runs(data == 0x20, offsets)
         ends = np.append(starts[1:], len(data))
-        hashes, where, word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self._known) > CACHED_WORDS:
-            self._forget()
-        new = [(key, i) for key, i in zip(hashes.tolist(), where.tolist()) if key not in self._known]
-        if new:
-            texts = [data[starts[i] + 1:ends[i]].tobytes().decode("utf-8") for _, i in new]
-            # The model adds the first space of each word itself, but not to an empty text.
-            found = [ids if text else self._lone for text, ids in zip(texts, self._model.encode(texts, num_threads=1))]
-            self._known.update(zip((key for key, _ in new), range(len(self._known), len(self._known) + len(new))))
-            self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum([len(x) for x in found])])
-            self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.int32)])
-        place = np.fromiter(map(self._known.__getitem__, hashes.tolist()), np.int64, len(hashes))
-        begins = self._ends[place][word]
-        each = self._ends[place + 1][word] - begins
+        _, where, word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        first, last = starts[where] + 1, ends[where]
+        if data.all():
+            texts = joined_words(data, first, last).split("\0")[:-1]
+        else:
+            texts = [data[a:b].tobytes().decode("utf-8") for a, b in zip(first, last)]
+        # The model adds the first space of each word itself, but not to an empty text.
+        found = [ids if text else self._lone for text, ids in zip(texts, self._model.encode(texts, num_threads=1))]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        ids = np.fromiter(chain.from_iterable(found), np.int64, sizes.sum())
+        begins, each = (np.cumsum(sizes) - sizes)[word], sizes[word]
         out_ends = np.cumsum(each)
         source = np.repeat(begins - (out_ends - each), each) + np.arange(out_ends[-1])
-        return self._ids[source].astype(np.int64), np.concatenate([[0], out_ends])[np.searchsorted(starts, offsets)]
+        return ids[source], np.concatenate([[0], out_ends])[np.searchsorted(starts, offsets)]
 
 
 @lru_cache(2)
@@ -126,14 +115,15 @@ def _summed(major: np.ndarray, minor: np.ndarray, values: np.ndarray, bits: int)
 
 def overlap_links(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(A token, B token) of every overlap, in text order, of two cuts of the same bytes into tokens of these sizes."""
-    n = int(a_sizes.sum())
-    a_rows = np.concatenate([[0], np.cumsum(a_sizes)])
+    starts = np.zeros((2, int(a_sizes.sum())), bool)
+    for own, sizes in zip(starts, (a_sizes, b_sizes)):
+        own[np.cumsum(sizes) - sizes] = True
+    # No token ends inside a stretch, so each lies in one token of A and in one of B.
+    starts = starts[:, starts.any(axis=0)]
+    n = starts.shape[1]
     one = np.ones(n, np.int8)
-    # Transposed, B's matrix has one row per byte, and each byte lies in one token.
-    a, b, _ = product(a_rows, np.arange(n), one, np.arange(n + 1), np.repeat(np.arange(len(b_sizes)), b_sizes), one)
-    new = np.ones(n, bool)
-    new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
-    return a[new], b[new]
+    a, b, _ = product(np.append(np.flatnonzero(starts[0]), n), np.arange(n), one, np.arange(n + 1), np.cumsum(starts[1]) - 1, one)
+    return a, b
 
 
 def token_groups(a: np.ndarray, b: np.ndarray, n_a: int, n_b: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -231,17 +221,28 @@ def aligned_slice(data: np.ndarray, offsets: np.ndarray, byte_path: str, piece_p
     pairs, code = np.unique(pair, return_inverse=True)
     text = np.searchsorted(text_groups, group, "right") - 1
     text, code, times = _summed(text, code, times, 32)
-    rows = np.searchsorted(text, np.arange(len(offsets)))
+    ends = np.searchsorted(text, np.arange(len(offsets)))
     return {"n_a": np.diff(a_ends), "n_b": np.diff(b_ends), "n_groups": np.diff(text_groups), "groups_sha256": shas,
-            "pairs": pairs, "documents": np.bincount(code, minlength=len(pairs)), "rows": rows, "codes": code, "times": times}
+            "pairs": pairs, "documents": np.bincount(code, minlength=len(pairs)), "ends": ends, "codes": code, "times": times}
 
 
-_SLICE = ("slice long, ids array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, groups_sha256 array<string>, "
-          "pairs array<long>, documents array<long>, rows array<long>, codes array<long>, times array<long>")
+#: A row per text.  ``codes`` are places in the id pairs of its slice, which the slice's first row holds.
+_ALIGNED = ("slice long, id long, n_a long, n_b long, n_groups long, groups_sha256 string, codes array<long>, times array<long>, "
+            "pairs array<long>, documents array<long>")
+_TOTALS = "id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
-def _one(values, kind: pa.DataType = pa.int64()) -> pa.Array:
-    return pa.array([values], pa.list_(kind))
+def _total(texts: pa.Table, counts: pa.Table) -> pa.Table:
+    """The texts of one slice with the counts of their links."""
+    count, best = np.zeros((2, counts.num_rows), np.int64)
+    code = counts["code"].to_numpy()
+    count[code], best[code] = counts["count"].to_numpy(), counts["best"].to_numpy()
+    codes, times = (texts[name].combine_chunks() for name in ("codes", "times"))
+    ends = np.concatenate([[0], np.cumsum(codes.value_lengths().to_numpy())])
+    codes, times = codes.flatten().to_numpy(), times.flatten().to_numpy()
+    sums = [np.diff(np.concatenate([[0], np.cumsum(x)])[ends]) for x in (times, times * best[codes], times * count[codes])]
+    names = ["id", "n_a", "n_b", "n_groups"]
+    return pa.table([*[texts[n] for n in names], *map(pa.array, sums), texts["groups_sha256"]], [*names, "n_links", "n_best", "count_sum", "groups_sha256"])
 
 
 def aligned_tokens(docs: DataFrame, byte_path: str, piece_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -259,37 +260,24 @@ def aligned_tokens(docs: DataFrame, byte_path: str, piece_path: str, id_col: str
     def align(batches):
         task, number = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for first, last, data, offsets in slices(_with_space(batch.column(1)), ALIGNED_BYTES):
+            for first, last, _, _ in slices(batch.column(1), ALIGNED_BYTES):
+                _, n, data, offsets = next(slices(_with_space(batch.column(1)[first:last]), 1 << 62))
                 found = aligned_slice(data, offsets, byte_path, piece_path)
                 number += 1
-                columns = [pa.array([(task << 32) | number]), pa.ListArray.from_arrays(pa.array([0, last - first], pa.int32()), batch.column(0)[first:last])]
-                columns += [_one(found[n], pa.string() if n == "groups_sha256" else pa.int64()) for n in
-                            ("n_a", "n_b", "n_groups", "groups_sha256", "pairs", "documents", "rows", "codes", "times")]
-                yield pa.RecordBatch.from_arrays(columns, ["slice", "ids", "n_a", "n_b", "n_groups", "groups_sha256", "pairs", "documents", "rows", "codes", "times"])
+                per_slice = np.append(0, np.full(n, len(found["pairs"])))
+                yield pa.RecordBatch.from_pydict({
+                    "slice": np.full(n, (task << 32) | number), "id": batch.column(0)[first:last],
+                    **{name: found[name] for name in ("n_a", "n_b", "n_groups", "groups_sha256")},
+                    **{name: lists(found[name], found["ends"]) for name in ("codes", "times")},
+                    **{name: lists(found[name], per_slice) for name in ("pairs", "documents")}})
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    aligned = materialize(texts.mapInArrow(align, _SLICE), "aligned-tokens")
+    aligned = materialize(texts.mapInArrow(align, _ALIGNED), "aligned-tokens")
     held = aligned.select("slice", F.posexplode(F.arrays_zip("pairs", "documents")).alias("code", "x")).select("slice", "code", "x.*")
     counts = held.groupBy(F.col("pairs").alias("pair")).agg(F.sum("documents").alias("count"))
     counts = materialize(counts.withColumn("a", F.shiftright("pair", ID_BITS)), "pair-counts")
     # Rows per A id are bounded by the other vocabulary.
     counts = counts.join(counts.groupBy("a").agg(F.max("count").alias("highest")), "a").select("pair", "count", (F.col("count") == F.col("highest")).alias("best"))
-    back = (held.select("slice", "code", F.col("pairs").alias("pair")).join(counts, "pair").groupBy("slice")
-            .agg(F.sort_array(F.collect_list(F.struct("code", "count", "best"))).alias("counts")))
-
-    def total(batches):
-        for batch in batches:
-            for i in range(batch.num_rows):
-                column = lambda name: batch.column(name)[i].values
-                rows, codes, times = (column(n).to_numpy() for n in ("rows", "codes", "times"))
-                counts = batch.column("counts")[i]
-                count, best = ((counts.values.field(k).to_numpy(zero_copy_only=False) for k in (1, 2)) if counts.is_valid
-                               else (np.zeros(0, np.int64), np.zeros(0, bool)))
-                sums = [np.concatenate([[0], np.cumsum(x)]) for x in (times, times * best[codes], times * count[codes])]
-                yield pa.RecordBatch.from_arrays(
-                    [column("ids"), *[column(n) for n in ("n_a", "n_b", "n_groups")], *[pa.array(np.diff(s[rows]).astype(np.int64)) for s in sums], column("groups_sha256")],
-                    ["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
-
-    return (aligned.drop("pairs", "documents").join(back, "slice", "left")
-            .mapInArrow(total, "id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
+    back = held.select("slice", "code", F.col("pairs").alias("pair")).join(counts, "pair").select(F.col("slice").alias("of"), "code", "count", "best")
+    return (aligned.drop("pairs", "documents").groupBy("slice").cogroup(back.groupBy("of")).applyInArrow(_total, _TOTALS)
             .withColumnRenamed("id", id_col))

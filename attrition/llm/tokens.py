@@ -2,13 +2,13 @@
 
 A tokenizer file of the ``tokenizers`` library names the vocabulary.  Texts
 are split as its byte-level pre-tokenizer splits them, but for a whole slice
-of texts at once, and each distinct word is encoded once per Python worker.
+of texts at once, and each distinct word of a slice is encoded once.
 """
 
 from __future__ import annotations
 
 import json
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -20,8 +20,6 @@ from attrition.llm.text import span_hashes
 #: How byte-level BPE vocabularies split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-#: Encoded words that a worker remembers before it starts afresh.
-CACHED_WORDS = 250_000
 
 LETTER, NUMBER, SPACE, OTHER = range(4)
 
@@ -64,6 +62,15 @@ def _word_starts(points: np.ndarray, texts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(start[:n])
 
 
+def joined_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> str:
+    """The words at these places, each followed by a zero byte."""
+    sizes = ends - starts + 1
+    stops = np.cumsum(sizes)
+    joined = np.append(data, np.uint8(0))[np.repeat(starts - (stops - sizes), sizes) + np.arange(stops[-1])]
+    joined[stops - 1] = 0
+    return joined.tobytes().decode("utf-8")
+
+
 class ByteBpe:
     """Encodes slices of texts with the vocabulary of one tokenizer file."""
 
@@ -87,13 +94,25 @@ class ByteBpe:
         ranks = {piece: i for piece, i in ranks.items() if len(piece) == 1 or i >= merged[0]}
         ranks = {piece: i for piece, i in ranks.items() if piece not in self._added}
         self.token_bytes = {i: piece for piece, i in ranks.items()}
-        self._encoder = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known: dict[int, int] = {}
-        self._ends = np.zeros(1, np.int64)
-        self._ids = np.zeros(0, np.uint32)
+        self._ranks, self._zero = ranks, ranks[b"\0"]
+        # Cuts joined words apart again, so that one call encodes them all.
+        self._encoder = tiktoken.Encoding("joined words", pat_str=r"[^\x00]+|\x00", mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def _word_encoder(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
+
+    def _encode_words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(ids, where each word's ids begin, their number) of the words at these places."""
+        if data.all():
+            ids = self._encoder.encode_to_numpy(joined_words(data, starts, ends))
+            stops = np.flatnonzero(ids == self._zero)
+            begins = np.concatenate([[0], stops[:-1] + 1])
+            return ids, begins, stops - begins
+        # Zero bytes in the texts can't be told from those between words.
+        found = [self._word_encoder.encode_ordinary(data[a:b].tobytes().decode("utf-8")) for a, b in zip(starts, ends)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.cumsum(sizes) - sizes, sizes
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, end offsets per text from 0).  An added token in a text, such as an end-of-text mark, gets its own id."""
@@ -128,23 +147,12 @@ class ByteBpe:
         starts = at[_word_starts(points, np.searchsorted(at, offsets))]
         ends = np.append(starts[1:], len(data))
         hashes, where, word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        if len(self._known) > CACHED_WORDS:
-            self._forget()
-        known, place, new = self._known, np.zeros(len(hashes), np.int64), []
-        for i, key in enumerate(hashes.tolist()):
-            if (k := known.get(key)) is None:
-                k = known[key] = len(known)
-                new.append(self._encoder.encode_ordinary(data[starts[where[i]]:ends[where[i]]].tobytes().decode("utf-8")))
-            place[i] = k
-        if new:
-            self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum([len(x) for x in new])])
-            self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(new), np.uint32)])
-        begins = self._ends[place][word]
-        each = self._ends[place + 1][word] - begins
+        ids, begins, sizes = self._encode_words(data, starts[where], ends[where])
+        begins, each = begins[word], sizes[word]
         out_ends = np.cumsum(each)
         source = np.repeat(begins - (out_ends - each), each) + np.arange(out_ends[-1])
         per_text = np.concatenate([[0], out_ends])[np.searchsorted(starts, offsets)]
-        return self._ids[source], per_text
+        return ids[source], per_text
 
 
 @lru_cache(2)

@@ -5,13 +5,15 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from attrition.llm.alignment import aligned_tokens
+from attrition.llm.alignment import aligned_slice, aligned_tokens
 
 # Invented text with odd white space, several scripts, special tokens' strings and runs of one letter.
 PARTS = ["hello", " world", " the", " token", "isation", "  ", "\n", "\n\n ", " \t", "123", " 3.14", "é", "ünï", "漢字", "Привет", "🙂", " ", "!",
@@ -85,3 +87,19 @@ def test_empty_table_and_clashing_columns(spark):
     assert aligned_tokens(spark.createDataFrame([], schema), *paths()).count() == 0
     got = aligned_tokens(spark.createDataFrame([(7, "hi", None, 1, 2, "x")], schema), *paths()).first()
     assert (got.doc_id, got.n_links >= 1, got.n_best) == (7, True, got.n_links)
+
+
+def test_workers_keep_nothing_of_the_texts():
+    # Invented words, all different.
+    def align(first):
+        data = "".join(f" w{i:x}q" for i in range(first, first + 20_000)).encode()
+        aligned_slice(np.frombuffer(data, np.uint8), np.array([0, len(data)]), *paths())
+
+    align(0)
+    tracemalloc.start()
+    try:
+        for first in range(20_000, 100_000, 20_000):
+            align(first)
+        assert tracemalloc.get_traced_memory()[0] < 1 << 20
+    finally:
+        tracemalloc.stop()
